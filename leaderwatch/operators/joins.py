@@ -4,9 +4,9 @@
 ``max_rows`` rows; beyond that the join stays a shuffle join and adaptive
 execution picks the strategy from runtime sizes.
 
-``left_join_keyed`` splits rows whose join key is null away from the join:
-they can never match, and shuffling them would send every one of them to
-the single partition that hashes null.
+``left_join_keyed`` salts rows whose join key is null: they can never
+match, and shuffling them unsalted would send every one of them to the
+single partition that hashes null.
 """
 
 from __future__ import annotations
@@ -32,23 +32,28 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
 def left_join_keyed(left: DataFrame, right: DataFrame, left_key: Column,
                     right_key: Column, right_columns: Sequence[str],
-                    key_name: str = "_jk") -> DataFrame:
-    """Left equi-join on ``left_key == right_key`` that never shuffles null keys.
+                    key_name: str = "_jk", broadcast_right: bool = False) -> DataFrame:
+    """Left equi-join on ``left_key == right_key`` that spreads null keys.
 
     Returns all left columns plus ``right_columns``; left rows whose key is
     null (or without a match) get nulls there. Duplicate right keys multiply
-    left rows, as a SQL left join does.
+    left rows, as a SQL left join does. A null key can never match, so such
+    rows carry a salt (a hash of the row) in a second join key: they are
+    spread over all partitions instead of meeting in the one that hashes
+    null, and the salt is deterministic so a retried task places them alike.
+    ``broadcast_right`` broadcasts the right side; pass it only when the
+    caller has proven that side small (see ``row_count_at_most``).
     """
-    lk, rk = f"{key_name}_l", f"{key_name}_r"
-    keyed = left.withColumn(lk, left_key)
-    right_side = right.select(right_key.alias(rk), *right_columns).filter(F.col(rk).isNotNull())
-    right_types = {f.name: f.dataType for f in right_side.schema.fields}
-    matched = (keyed.filter(F.col(lk).isNotNull())
-               .join(right_side, F.col(lk) == F.col(rk), "left")
-               .drop(lk, rk))
-    unmatched = keyed.filter(F.col(lk).isNull()).drop(lk).select(
-        *left.columns, *[F.lit(None).cast(right_types[c]).alias(c) for c in right_columns])
-    return matched.unionByName(unmatched)
+    lk, rk, ls, rs = f"{key_name}_l", f"{key_name}_r", f"{key_name}_ls", f"{key_name}_rs"
+    salt = F.when(F.col(lk).isNull(), F.xxhash64(*[F.col(c) for c in left.columns])).otherwise(
+        F.lit(0).cast("bigint"))
+    keyed = left.withColumn(lk, left_key).withColumn(ls, salt)
+    right_side = (right.select(right_key.alias(rk), *right_columns)
+                  .filter(F.col(rk).isNotNull()).withColumn(rs, F.lit(0).cast("bigint")))
+    if broadcast_right:
+        right_side = F.broadcast(right_side)
+    return (keyed.join(right_side, (F.col(lk) == F.col(rk)) & (F.col(ls) == F.col(rs)), "left")
+            .drop(lk, rk, ls, rs))
 
 
 def first_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
