@@ -54,7 +54,7 @@ def latest_run_id(pulls: DataFrame) -> int:
 def run_pulls(pulls: DataFrame, run_id: int) -> DataFrame:
     """The pulls of one run: pull_id, scope, feed, week_start, week_end."""
     return (pulls.filter(F.col("run_id") == F.lit(run_id))
-            .select("pull_id", "run_id", "scope", "feed", "week_start", "week_end"))
+            .select("pull_id", "run_id", "scope", "feed", "week_start", "week_end", "requested_at"))
 
 
 def latest_pulls(pulls: DataFrame, with_count: bool = True) -> DataFrame:
