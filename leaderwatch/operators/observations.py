@@ -21,6 +21,11 @@ CURATED_COLUMNS = ["obs_id", "feed", "week_start", "pull_id", "questionnaire_id"
                    "observer_name", "observed_employee_id", "site_code", "work_group", "task",
                    "crew_size", "safe_count", "at_risk_count", "comments", "answers",
                    "pull_copies"]
+# Columns that break remaining ties between copies of one observation.
+TIE_BREAK_COLUMNS = ["source_file", "questionnaire_id", "observation_type", "observed_at",
+                     "observer_employee_id", "observer_name", "observed_employee_id",
+                     "site_code", "work_group", "task", "crew_size", "safe_count",
+                     "at_risk_count", "answers"]
 # The only observation type the exports should carry.
 EXPECTED_OBSERVATION_TYPE = "employee-performing-observation"
 
@@ -29,7 +34,8 @@ def curate_observations(obs: DataFrame, pulls: DataFrame) -> DataFrame:
     """One row per obs_id, taken from the latest pull that contains it.
 
     Latest means largest run_id, then pull_id. Within that pull, the row with
-    the latest submitted_at wins, then the smallest comments (nulls last).
+    the latest submitted_at wins, then the smallest comments (nulls last),
+    then the copy with the fewest nulls and the smallest remaining values.
     pull_copies counts the obs_id's rows over all pulls, repeats included.
     feed, week_start and scope come from the chosen pull.
     """
@@ -37,6 +43,12 @@ def curate_observations(obs: DataFrame, pulls: DataFrame) -> DataFrame:
     tagged = obs.join(tags, "pull_id", "left")
     order = [F.col("run_id").isNull(), -F.col("run_id"), -F.col("pull_id"),
              -F.unix_micros("submitted_at"), F.col("comments").isNull(), F.col("comments")]
+    # Copies still tied differ only in other columns: keep the most complete
+    # copy, then the smallest values in a fixed column order (nulls last).
+    nulls = sum(F.col(c).isNull().cast("int") for c in TIE_BREAK_COLUMNS)
+    order.append(nulls)
+    for c in TIE_BREAK_COLUMNS:
+        order += [F.col(c).isNull(), F.col(c)]
     values = [c for c in OBSERVATION_COLUMNS if c != "obs_id"] + ["feed", "week_start", "scope"]
     chosen = first_by_order(tagged, ["obs_id"], order, values, count_alias="pull_copies")
     return chosen.select(*CURATED_COLUMNS, "scope")
