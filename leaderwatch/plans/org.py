@@ -80,3 +80,139 @@ def org_subtree_activity(spark: SparkSession, folder: str) -> DataFrame:
     counts = (cur.filter(F.col("observer_employee_id").isNotNull())
               .groupBy("observer_employee_id").agg(F.count(F.lit(1)).alias("n")))
     return hierarchy.subtree_activity(spark, tables.org_people, tables.org_linked, counts)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the same results, tables registered as views.
+
+
+def _title_sql(c: str) -> str:
+    runs = f"regexp_extract_all({c}, '(\\p{{L}}+|\\P{{L}}+)')"
+    cased = (f"list_transform({runs}, lambda x: CASE WHEN regexp_matches(x, '^\\p{{L}}') "
+             "THEN upper(x[1]) || lower(x[2:]) ELSE x END)")
+    return f"CASE WHEN {c} IS NOT NULL THEN array_to_string({cased}, '') END"
+
+
+_FLAGGED = f"""
+  SELECT *, CASE WHEN titled_name IS NULL THEN false
+                 ELSE count(*) OVER (PARTITION BY titled_name) > 1 END AS dup_name,
+         CASE WHEN titled_name IS NOT NULL THEN CAST(row_number() OVER (
+           PARTITION BY titled_name ORDER BY user_id ASC NULLS LAST, row_pos, source_file) - 1
+           AS INTEGER) END AS dup_ordinal
+  FROM (SELECT *, {_title_sql('name')} AS titled_name FROM org_people)"""
+
+_NAMED = f"""
+  SELECT source_file, row_pos, level, user_id, name,
+         CASE WHEN dup_name THEN name || CAST(dup_ordinal + 1 AS VARCHAR) ELSE name END AS name2,
+         supervisor_user_id, title
+  FROM ({_FLAGGED})"""
+
+FLAG_DUPLICATE_NAMES_SQL = f"""
+SELECT source_file, row_pos, user_id, titled_name, dup_name, dup_ordinal FROM ({_FLAGGED})
+"""
+
+DISAMBIGUATE_ORG_NAMES_SQL = _NAMED
+
+NAME_SUFFIX_COLLISIONS_SQL = f"""
+SELECT name2, count(*) AS rows FROM ({_NAMED}) WHERE name2 IS NOT NULL
+GROUP BY name2 HAVING count(*) >= 2
+"""
+
+TITLE_CASE_NAMES_SQL = f"""
+SELECT name, {_title_sql('name')} AS titled
+FROM (SELECT DISTINCT name FROM roster_export WHERE name IS NOT NULL)
+"""
+
+DISAMBIGUATE_ADJACENT_NAMES_SQL = """
+WITH o AS (
+  SELECT source_file, row_pos, name, lower(name) AS k,
+         lag(lower(name)) OVER w AS pk, lead(lower(name)) OVER w AS nk,
+         row_number() OVER w AS seq
+  FROM org_people WINDOW w AS (PARTITION BY source_file ORDER BY row_pos)),
+s AS (
+  SELECT *, coalesce(k = pk, false) AS same_prev, coalesce(k = nk, false) AS same_next,
+         max(CASE WHEN NOT coalesce(k = pk, false) THEN seq END) OVER (
+           PARTITION BY source_file ORDER BY row_pos
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS start_seq
+  FROM o)
+SELECT source_file, row_pos, name, CAST(seq - start_seq + 1 AS INTEGER) AS qty,
+       CASE WHEN same_prev OR same_next THEN 'Y' ELSE 'N' END AS dup,
+       CASE WHEN same_prev OR same_next THEN name || CAST(seq - start_seq + 1 AS VARCHAR)
+            ELSE name END AS name2
+FROM s
+"""
+
+_PARENT = """
+  SELECT c.source_file, c.row_pos, p.source_file AS p_file, p.row_pos AS p_pos
+  FROM org_people c LEFT JOIN (
+    SELECT * FROM (SELECT source_file, row_pos, lower(user_id) AS k,
+                          row_number() OVER (PARTITION BY lower(user_id)
+                                             ORDER BY row_pos, source_file) AS rk
+                   FROM org_people WHERE user_id IS NOT NULL) WHERE rk = 1) p
+    ON lower(c.supervisor_user_id) = p.k"""
+
+DIRECT_SUPERVISOR_NAMES_SQL = f"""
+WITH named AS ({_NAMED}), par AS ({_PARENT})
+SELECT o.source_file, o.row_pos, o.user_id, s.name2 AS supervisor_name2,
+       g.name2 AS grand_supervisor_name2
+FROM org_people o
+JOIN par a ON a.source_file = o.source_file AND a.row_pos = o.row_pos
+LEFT JOIN named s ON s.source_file = a.p_file AND s.row_pos = a.p_pos
+LEFT JOIN par b ON b.source_file = a.p_file AND b.row_pos = a.p_pos
+LEFT JOIN named g ON g.source_file = b.p_file AND g.row_pos = b.p_pos
+"""
+
+FLATTEN_ORG_HIERARCHY_SQL = f"""
+WITH RECURSIVE named AS ({_NAMED}), par AS ({_PARENT}),
+chain(source_file, row_pos, step, a_file, a_pos) AS (
+  SELECT source_file, row_pos, 1, p_file, p_pos FROM par WHERE p_file IS NOT NULL
+  UNION ALL
+  SELECT c.source_file, c.row_pos, c.step + 1, p.p_file, p.p_pos
+  FROM chain c JOIN par p ON p.source_file = c.a_file AND p.row_pos = c.a_pos
+  WHERE p.p_file IS NOT NULL AND c.step < 9),
+names AS (
+  SELECT c.source_file, c.row_pos, c.step, n.name2
+  FROM chain c JOIN named n ON n.source_file = c.a_file AND n.row_pos = c.a_pos),
+base AS (SELECT source_file, row_pos, user_id, level,
+                least(greatest(level, 0), 9) AS lv FROM org_people),
+cells AS (
+  SELECT b.source_file, b.row_pos, b.user_id, b.level, k.k,
+         CASE WHEN k.k > b.lv THEN '' ELSE n.name2 END AS v
+  FROM base b CROSS JOIN (SELECT unnest(range(1, 10)) AS k) k
+  LEFT JOIN names n ON n.source_file = b.source_file AND n.row_pos = b.row_pos
+                   AND n.step = b.lv - k.k + 1)
+SELECT source_file, row_pos, user_id, level,
+       max(v) FILTER (WHERE k = 1) AS level1_supv, max(v) FILTER (WHERE k = 2) AS level2_supv,
+       max(v) FILTER (WHERE k = 3) AS level3_supv, max(v) FILTER (WHERE k = 4) AS level4_supv,
+       max(v) FILTER (WHERE k = 5) AS level5_supv, max(v) FILTER (WHERE k = 6) AS level6_supv,
+       max(v) FILTER (WHERE k = 7) AS level7_supv, max(v) FILTER (WHERE k = 8) AS level8_supv,
+       max(v) FILTER (WHERE k = 9) AS level9_supv
+FROM cells GROUP BY source_file, row_pos, user_id, level
+"""
+
+ORG_NAME_LOOKUP_SQL = """
+SELECT o.source_file, o.row_pos, o.user_id,
+       CASE WHEN l.org_name IS NULL OR l.org_name = '' THEN '' ELSE l.org_name END
+         AS organization_name
+FROM org_people o LEFT JOIN (
+  SELECT * FROM (SELECT lower(user_id) AS k, org_name,
+                        row_number() OVER (PARTITION BY lower(user_id) ORDER BY row_pos) AS rk
+                 FROM org_lookup WHERE user_id IS NOT NULL) WHERE rk = 1) l
+  ON lower(o.user_id) = l.k
+"""
+
+ORG_LOOKUP_CONFLICTS_SQL = """
+SELECT user_key, count(*) AS rows, count(DISTINCT coalesce(org_name, '')) AS names,
+       arg_min(org_name, row_pos) AS first_org_name
+FROM (SELECT lower(user_id) AS user_key, org_name, row_pos FROM org_lookup
+      WHERE user_id IS NOT NULL)
+GROUP BY user_key HAVING count(*) >= 2
+"""
+
+SUPERVISOR_SPAN_OF_CONTROL_SQL = """
+SELECT r.supervisor_key, r.direct_reports, p.k IS NOT NULL AS resolved
+FROM (SELECT upper(supervisor_user_id) AS supervisor_key, count(*) AS direct_reports
+      FROM org_people WHERE supervisor_user_id IS NOT NULL GROUP BY 1) r
+LEFT JOIN (SELECT DISTINCT upper(user_id) AS k FROM org_people WHERE user_id IS NOT NULL) p
+  ON p.k = r.supervisor_key
+"""
