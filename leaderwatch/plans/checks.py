@@ -95,7 +95,11 @@ def compliance_by_director(spark: SparkSession, folder: str) -> DataFrame:
     comp = reporting.latest_selection(tables).filter(F.col("feed") == "compliance")
     rows = cleaning.normalize_roster(tables.roster_export, comp)
     from ..operators.joins import first_by_order
-    order = [-F.col("completed"), F.col("name").isNull(), F.col("name")]
+    # Largest completed, then smallest name; rows still tied keep the higher
+    # compliance flag, then the smallest director and title (nulls last).
+    order = [-F.col("completed"), F.col("name").isNull(), F.col("name"),
+             -F.col("leader_compliance"), F.col("director").isNull(), F.col("director"),
+             F.col("title").isNull(), F.col("title")]
     per_leader = first_by_order(rows, ["week_start", "sap_id"], order,
                                 ["director", "title", "leader_compliance"])
     return quality.compliance_by_director(per_leader)
@@ -297,3 +301,225 @@ def publish_audit(spark: SparkSession, folder: str, run_id: int | None = None,
     audit = publish.publish_audit(spark, before, counts, publish.read_published(spark, target))
     publish.enforce_audit(audit)
     return audit
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the same results, tables registered as views.
+
+_RUN = "(SELECT max(run_id) FROM export_pulls)"
+_LABEL = ("strftime({d}, '%-m/%-d/%Y') || ' - ' || "
+          "strftime(CAST({d} AS DATE) + INTERVAL 6 DAY, '%-m/%-d/%Y')")
+
+LATEST_HISTORY_RECORD_SQL = """
+SELECT scope, record_count, date_time, period, week_offset FROM (
+  SELECT *, row_number() OVER (PARTITION BY scope ORDER BY date_time DESC, week_offset DESC,
+                                                          record_count DESC, period DESC) AS rk
+  FROM compliance_history) WHERE rk = 1
+"""
+
+HISTORY_DRIFT_SERIES_SQL = """
+SELECT scope, period, date_time, prev_count, record_count,
+       CASE WHEN prev_count <> 0 THEN abs(prev_count - record_count) / prev_count END AS drift,
+       coalesce(CASE WHEN prev_count <> 0
+                     THEN abs(prev_count - record_count) / prev_count END > 0.10, false)
+         AS over_threshold
+FROM (SELECT *, lag(record_count) OVER (PARTITION BY scope, period
+                                        ORDER BY date_time, week_offset, record_count)
+                  AS prev_count
+      FROM (SELECT DISTINCT * FROM compliance_history))
+WHERE prev_count IS NOT NULL
+"""
+
+ROSTER_DRIFT_CHECK_SQL = f"""
+WITH raw AS (
+  SELECT p.scope, p.week_start, count(x.pull_id) AS raw_count
+  FROM export_pulls p LEFT JOIN roster_export x ON x.pull_id = p.pull_id
+  WHERE p.run_id = {_RUN} AND p.feed = 'compliance' GROUP BY p.pull_id, p.scope, p.week_start),
+base AS ({LATEST_HISTORY_RECORD_SQL}),
+j AS (
+  SELECT r.scope, r.week_start, r.raw_count, b.record_count AS baseline_count,
+         CASE WHEN b.record_count <> 0
+              THEN abs(b.record_count - r.raw_count) / b.record_count END AS drift
+  FROM raw r LEFT JOIN base b ON b.scope IS NOT DISTINCT FROM r.scope)
+SELECT scope, week_start, raw_count, baseline_count, drift, round_even(drift * 100, 2) AS drift_pct,
+       CASE WHEN baseline_count IS NULL THEN 'no_baseline'
+            WHEN baseline_count = 0 THEN CASE WHEN raw_count = 0 THEN 'pass' ELSE 'fail' END
+            WHEN drift > 0.10 THEN 'fail' ELSE 'pass' END AS status
+FROM j
+"""
+
+PUBLISHED_WEEK_OVER_WEEK_SQL = """
+WITH w AS (SELECT sap_id, week_start, CAST(sum(paired) AS BIGINT) AS paired,
+                  CAST(sum(pandemic) AS BIGINT) AS pandemic
+           FROM published_compliance WHERE sap_id IS NOT NULL GROUP BY ALL)
+SELECT c.sap_id, c.week_start, p.paired AS prev_paired, c.paired, c.paired - p.paired,
+       p.pandemic AS prev_pandemic, c.pandemic, c.pandemic - p.pandemic
+FROM w c JOIN w p ON p.sap_id = c.sap_id AND p.week_start = c.week_start - INTERVAL 7 DAY
+"""
+
+_LATEST = """
+  SELECT * FROM (
+    SELECT p.*, row_number() OVER (PARTITION BY scope, feed, week_start
+                                   ORDER BY run_id DESC, pull_id DESC) AS rk
+    FROM export_pulls p) WHERE rk = 1"""
+
+_CLEAN_CURRENT = f"""
+  SELECT x.*, p.week_start, p.run_id,
+         CASE x.leader_compliance WHEN '100%' THEN 1 ELSE 0 END AS flag
+  FROM roster_export x JOIN ({_LATEST}) p ON x.pull_id = p.pull_id
+  WHERE p.feed = 'compliance' AND x.sap_id IS NOT NULL
+    AND x.leader_compliance IN ('100%', '0%', 'Indeterminate')
+    AND x.actual_weeks_compliant IS NOT NULL AND x.expected_weeks_compliant IS NOT NULL"""
+
+COMPLIANCE_BY_DIRECTOR_SQL = f"""
+WITH one AS (
+  SELECT * FROM (SELECT *, row_number() OVER (
+      PARTITION BY week_start, sap_id
+      ORDER BY actual_weeks_compliant DESC, name ASC NULLS LAST, flag DESC,
+               director ASC NULLS LAST, title ASC NULLS LAST) AS rk2
+    FROM ({_CLEAN_CURRENT})) WHERE rk2 = 1)
+SELECT week_start, director, title, grouping(title) = 1 AS is_total, count(*) AS leaders,
+       count(*) FILTER (WHERE flag = 1) AS compliant,
+       count(*) FILTER (WHERE flag = 1) / count(*) AS rate
+FROM one GROUP BY GROUPING SETS ((week_start, director, title), (week_start, director),
+                                 (week_start))
+"""
+
+_PAIR = """
+  SELECT x.*, s.scope, s.week_start, s.side FROM roster_export x JOIN (
+    SELECT pull_id, scope, week_start, CASE WHEN rk = 1 THEN 'l' ELSE 'r' END AS side FROM (
+      SELECT pull_id, scope, week_start,
+             row_number() OVER (PARTITION BY scope, week_start
+                                ORDER BY run_id DESC, pull_id DESC) AS rk,
+             count(*) OVER (PARTITION BY scope, week_start) AS n
+      FROM export_pulls WHERE feed = 'compliance') WHERE n >= 2 AND rk <= 2) s
+  ON x.pull_id = s.pull_id"""
+
+_COLS = ("name, sap_id, email, title, direct_supervisor, director, extra, "
+         "expected_observations_per_week, actual_weeks_compliant, expected_weeks_compliant, "
+         "leader_compliance")
+
+_MATCHED = f"""
+  SELECT coalesce(l.scope, r.scope) AS scope, coalesce(l.week_start, r.week_start) AS week_start,
+         CASE WHEN l.n IS NOT NULL THEN l.sap_id ELSE r.sap_id END AS sap_id,
+         CASE WHEN l.n IS NOT NULL THEN l.name ELSE r.name END AS name,
+         CASE WHEN l.n IS NOT NULL THEN l.leader_compliance ELSE r.leader_compliance END
+           AS leader_compliance, l.n AS nl, r.n AS nr
+  FROM (SELECT scope, week_start, {_COLS}, count(*) AS n FROM ({_PAIR}) WHERE side = 'l'
+        GROUP BY ALL) l
+  FULL JOIN (SELECT scope, week_start, {_COLS}, count(*) AS n FROM ({_PAIR}) WHERE side = 'r'
+             GROUP BY ALL) r
+  ON {" AND ".join(f"l.{c} IS NOT DISTINCT FROM r.{c}" for c in
+                   ["scope", "week_start"] + [x.strip() for x in _COLS.split(",")])}"""
+
+ROSTER_PULL_OUTER_DIFF_SQL = f"""
+SELECT scope, week_start, CASE WHEN nr IS NULL THEN 'left_only' ELSE 'right_only' END AS side,
+       sap_id, name, leader_compliance
+FROM ({_MATCHED}) m, range(CAST(coalesce(nl, nr) AS BIGINT)) t
+WHERE nl IS NULL OR nr IS NULL
+"""
+
+ROSTER_PULL_SINGLETONS_SQL = f"""
+SELECT scope, week_start, sap_id, name, leader_compliance FROM (
+  SELECT scope, week_start, {_COLS}, count(*) AS n FROM ({_PAIR}) GROUP BY ALL)
+WHERE n = 1
+"""
+
+_CELL_COLS = [x.strip() for x in _COLS.split(",")]
+
+ROSTER_PULL_CELL_DIFF_SQL = f"""
+WITH n AS (
+  SELECT *, row_number() OVER (PARTITION BY scope, week_start, side, sap_id
+                               ORDER BY {", ".join(c + " ASC NULLS FIRST" for c in _CELL_COLS)})
+           AS k
+  FROM ({_PAIR}) WHERE sap_id IS NOT NULL),
+p AS (
+  SELECT l.scope, l.week_start, l.sap_id,
+         {", ".join(f"l.{c} AS l_{c}, r.{c} AS r_{c}" for c in _CELL_COLS)}
+  FROM n l JOIN n r ON l.side = 'l' AND r.side = 'r' AND l.scope IS NOT DISTINCT FROM r.scope
+   AND l.week_start = r.week_start AND l.sap_id = r.sap_id AND l.k = r.k)
+{" UNION ALL ".join(
+    f"SELECT scope, week_start, sap_id, '{c}' AS column_name, CAST(l_{c} AS VARCHAR), "
+    f"CAST(r_{c} AS VARCHAR) FROM p WHERE l_{c} IS DISTINCT FROM r_{c}" for c in _CELL_COLS)}
+"""
+
+ROSTER_PULL_RECONCILE_SQL = f"""
+WITH m AS ({_MATCHED}),
+s AS (
+  SELECT scope, week_start, CAST(sum(coalesce(nl, 0)) AS BIGINT) AS left_rows,
+         CAST(sum(coalesce(nr, 0)) AS BIGINT) AS right_rows,
+         CAST(sum(CASE WHEN nl IS NULL OR nr IS NULL THEN coalesce(nl, 0) + coalesce(nr, 0)
+                       ELSE 0 END) AS BIGINT) AS outer_diff_rows,
+         count(*) FILTER (WHERE coalesce(nl, 0) + coalesce(nr, 0) = 1) AS singleton_rows,
+         count(*) FILTER (WHERE coalesce(nl, 0) <> coalesce(nr, 0)) = 0 AS equal
+  FROM m GROUP BY ALL),
+c AS (SELECT scope, week_start, count(*) AS changed_cells FROM ({ROSTER_PULL_CELL_DIFF_SQL})
+      GROUP BY ALL),
+ids AS (SELECT scope, week_start, max(pull_id) FILTER (WHERE side = 'l') AS left_pull_id,
+               max(pull_id) FILTER (WHERE side = 'r') AS right_pull_id
+        FROM (SELECT DISTINCT scope, week_start, side, pull_id FROM ({_PAIR})) GROUP BY ALL)
+SELECT i.scope, i.week_start, i.left_pull_id, i.right_pull_id,
+       coalesce(s.left_rows, 0), coalesce(s.right_rows, 0), coalesce(s.outer_diff_rows, 0),
+       coalesce(s.singleton_rows, 0), coalesce(c.changed_cells, 0), coalesce(s.equal, true)
+FROM ids i LEFT JOIN s ON s.scope IS NOT DISTINCT FROM i.scope AND s.week_start = i.week_start
+LEFT JOIN c ON c.scope IS NOT DISTINCT FROM i.scope AND c.week_start = i.week_start
+"""
+
+SCHEMA_COLUMN_DIFF_SQL = """
+WITH l AS (SELECT column_name FROM (DESCRIBE published_compliance)),
+r AS (SELECT column_name FROM (DESCRIBE roster_export))
+SELECT column_name, 'left_only' AS side FROM l WHERE column_name NOT IN (SELECT * FROM r)
+UNION ALL
+SELECT column_name, 'right_only' FROM r WHERE column_name NOT IN (SELECT * FROM l)
+"""
+
+LEADER_SOURCE_SQL = f"""
+  SELECT x.sap_id, x.name, x.email, x.title, x.direct_supervisor, x.director,
+         p.week_start, p.run_id
+  FROM roster_export x JOIN ({_LATEST}) p ON x.pull_id = p.pull_id
+  WHERE p.feed = 'compliance' AND x.sap_id IS NOT NULL
+    AND x.leader_compliance IN ('100%', '0%', 'Indeterminate')
+    AND x.actual_weeks_compliant IS NOT NULL AND x.expected_weeks_compliant IS NOT NULL"""
+
+LEADER_DIMENSION_UPSERT_SQL = f"""
+WITH s AS ({LEADER_SOURCE_SQL}),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (
+      PARTITION BY sap_id ORDER BY week_start DESC, run_id DESC, email ASC NULLS LAST,
+                                   name ASC NULLS LAST) AS rk FROM s) WHERE rk = 1),
+w AS (SELECT sap_id, min(week_start) AS first_week, max(week_start) AS last_week,
+             count(DISTINCT week_start) AS weeks_seen FROM s GROUP BY sap_id)
+SELECT l.sap_id, l.name, l.email, l.title, l.direct_supervisor, l.director,
+       w.first_week, w.last_week, w.weeks_seen
+FROM latest l JOIN w USING (sap_id)
+"""
+
+LEADER_ATTRIBUTE_HISTORY_SQL = f"""
+WITH s AS ({LEADER_SOURCE_SQL}),
+wk AS (
+  SELECT * FROM (SELECT *, row_number() OVER (
+      PARTITION BY sap_id, week_start ORDER BY run_id DESC, email ASC NULLS LAST,
+                                              name ASC NULLS LAST) AS rk FROM s) WHERE rk = 1),
+f AS (
+  SELECT *, CASE WHEN lag(week_start) OVER w IS NULL THEN true
+                 ELSE (title, direct_supervisor, director) IS DISTINCT FROM
+                      (lag(title) OVER w, lag(direct_supervisor) OVER w, lag(director) OVER w)
+            END AS change
+  FROM wk WINDOW w AS (PARTITION BY sap_id ORDER BY week_start)),
+v AS (SELECT sap_id, title, direct_supervisor, director, week_start AS valid_from FROM f
+      WHERE change)
+SELECT sap_id, title, direct_supervisor, director, valid_from,
+       CAST(lead(valid_from) OVER (PARTITION BY sap_id ORDER BY valid_from) - INTERVAL 7 DAY
+            AS DATE) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY sap_id ORDER BY valid_from) IS NULL AS is_current
+FROM v
+"""
+
+TABLES_EQUAL_CHECK_SQL = """
+WITH d AS (
+  SELECT count(*) AS bad FROM (
+    (SELECT * FROM published_compliance EXCEPT ALL SELECT * FROM published_compliance)
+    UNION ALL
+    (SELECT * FROM published_compliance EXCEPT ALL SELECT * FROM published_compliance)))
+SELECT true AS same_columns, bad = 0 AS same_rows, bad = 0 AS equal FROM d
+"""
