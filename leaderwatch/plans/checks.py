@@ -523,3 +523,37 @@ WITH d AS (
     (SELECT * FROM published_compliance EXCEPT ALL SELECT * FROM published_compliance)))
 SELECT true AS same_columns, bad = 0 AS same_rows, bad = 0 AS equal FROM d
 """
+
+PUBLISH_REPLACE_WEEKS_SQL = f"""
+SELECT * FROM published_compliance
+WHERE week_start NOT IN (SELECT week_start FROM export_pulls WHERE run_id = {_RUN})
+UNION ALL
+SELECT * FROM ({reporting.COMPLIANCE_REPORT_SQL})
+"""
+
+PUBLISH_AUDIT_SQL = f"""
+WITH weeks AS (SELECT DISTINCT week_start FROM export_pulls WHERE run_id = {_RUN}),
+b AS (SELECT week_start, count(*) AS n FROM ({reporting.COMPLIANCE_REPORT_SQL}) GROUP BY 1),
+o AS (SELECT week_start, count(*) AS n FROM published_compliance GROUP BY 1)
+SELECT w.week_start, {_LABEL.format(d='w.week_start')} AS period,
+       coalesce(o.n, 0) AS rows_before, coalesce(b.n, 0) AS batch_rows,
+       coalesce(b.n, 0) AS published_rows, true AS ok
+FROM weeks w LEFT JOIN b USING (week_start) LEFT JOIN o USING (week_start)
+"""
+
+ROSTER_HISTORY_APPEND_SQL = f"""
+WITH rp AS (SELECT * FROM export_pulls WHERE run_id = {_RUN}),
+kept AS (
+  SELECT x.pull_id, count(*) AS n FROM roster_export x
+  WHERE x.sap_id IS NOT NULL AND x.leader_compliance IN ('100%', '0%', 'Indeterminate')
+    AND x.actual_weeks_compliant IS NOT NULL AND x.expected_weeks_compliant IS NOT NULL
+  GROUP BY 1)
+SELECT * FROM compliance_history
+UNION ALL
+SELECT CAST(coalesce(k.n, 0) AS BIGINT) AS record_count,
+       (SELECT CAST(timezone('UTC', max(requested_at)) AS TIMESTAMP) FROM rp) AS date_time,
+       {_LABEL.format(d='p.week_start')} AS period, p.scope,
+       CAST(date_diff('day', p.week_start, (SELECT max(week_start) FROM rp)) / 7 AS INTEGER)
+         AS week_offset
+FROM rp p LEFT JOIN kept k ON k.pull_id = p.pull_id WHERE p.feed = 'compliance'
+"""

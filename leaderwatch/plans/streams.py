@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import work_path
+from . import activity, reporting
 from ..sources.tables import Tables, table_path
 from ..streaming import observer_counts, refresh
 from ..streaming.landing import single_file_glob
@@ -33,3 +34,14 @@ def observer_weekly_counts_stream(spark: SparkSession, folder: str,
     return observer_counts.observer_weekly_counts_stream(
         spark, single_file_glob(table_path(folder, "observations")), tables.export_pulls,
         work or work_path(spark, "observer_counts_stream"), base_path=folder)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Once all input is consumed the streams equal these batch statements (DuckDB).
+
+REFRESH_STREAM_SQL = reporting.COMPLIANCE_REPORT_ALL_WEEKS_SQL
+
+OBSERVER_WEEKLY_COUNTS_STREAM_SQL = f"""
+SELECT observer_employee_id, feed, week_start, count(*) AS observations
+FROM ({activity.CURATED_SQL}) WHERE observer_employee_id IS NOT NULL GROUP BY ALL
+"""
