@@ -140,20 +140,46 @@ def volume_anomalies(weekly_counts: DataFrame, min_weeks: int = 4,
                     ((F.col("observations") - F.col("mean")) / F.col("stddev")).alias("z")))
 
 
+# Groups whose sketch estimate is at most this are recounted exactly.
+EXACT_BELOW = 64
+
+
+def approx_distinct(df: DataFrame, keys: list[str], value: str, alias: str,
+                    rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Distinct ``value`` per ``keys``: a mergeable HLL sketch, exact for small groups.
+
+    Groups whose estimate is at most ``exact_below`` are recounted from their
+    distinct (keys, value) pairs, which partial aggregation dedups map-side,
+    so small counts are exact and large ones keep the sketch's bounded error.
+    """
+    rows = df.select(*keys, value).filter(F.col(value).isNotNull())
+    est = rows.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
+    small = est.filter(F.col("_est") <= exact_below).select(*keys)
+    exact = (rows.join(small, keys, "left_semi").distinct()
+             .groupBy(*keys).agg(F.count(F.lit(1)).alias("_exact")))
+    return (est.join(exact, keys, "left")
+            .select(*keys, F.coalesce("_exact", "_est").cast("bigint").alias(alias)))
+
+
 def distinct_workers_approx(curated: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct observed employees per (observer, week), a mergeable sketch."""
-    return (curated.filter(F.col("observer_employee_id").isNotNull()
-                           & F.col("observed_employee_id").isNotNull())
-            .groupBy("observer_employee_id", "week_start")
-            .agg(F.approx_count_distinct("observed_employee_id", rsd).alias("distinct_workers")))
+    """Estimated distinct observed employees per (observer, week)."""
+    rows = curated.filter(F.col("observer_employee_id").isNotNull()
+                          & F.col("observed_employee_id").isNotNull())
+    return approx_distinct(rows, ["observer_employee_id", "week_start"], "observed_employee_id",
+                           "distinct_workers", rsd)
 
 
 def active_observers_approx(obs: DataFrame, pulls: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct observers per (scope, week) over raw landed rows."""
     tags = broadcast_if_small(pulls.select("pull_id", "scope", "week_start"))
-    return (obs.select("pull_id", "observer_employee_id").join(tags, "pull_id")
-            .groupBy("scope", "week_start")
-            .agg(F.approx_count_distinct("observer_employee_id", rsd).alias("active_observers")))
+    rows = obs.select("pull_id", "observer_employee_id").join(tags, "pull_id")
+    keys = ["scope", "week_start"]
+    est = approx_distinct(rows, keys, "observer_employee_id", "active_observers", rsd)
+    groups = rows.select(*keys).distinct()
+    return (groups.join(est, [groups[k].eqNullSafe(est[k]) for k in keys], "left")
+            .select(*[groups[k] for k in keys],
+                    F.coalesce("active_observers", F.lit(0)).cast("bigint")
+                    .alias("active_observers")))
 
 
 def lag_quantiles_approx(curated: DataFrame, accuracy: int = 10_000) -> DataFrame:
