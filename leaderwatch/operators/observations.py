@@ -7,13 +7,13 @@ the copy from the latest pull; later jobs read that table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import utc_wallclock_as_instant
 from ..sources.manifest import FEED_QUESTIONNAIRE
 from ..sources.tables import SCHEMAS
-from .joins import broadcast_if_small, first_by_order
+from .joins import broadcast_if_small
 
 OBSERVATION_COLUMNS = [f.name for f in SCHEMAS["observations"].fields]
 CURATED_COLUMNS = ["obs_id", "feed", "week_start", "pull_id", "questionnaire_id",
@@ -41,17 +41,18 @@ def curate_observations(obs: DataFrame, pulls: DataFrame) -> DataFrame:
     """
     tags = broadcast_if_small(pulls.select("pull_id", "run_id", "feed", "week_start", "scope"))
     tagged = obs.join(tags, "pull_id", "left")
-    order = [F.col("run_id").isNull(), -F.col("run_id"), -F.col("pull_id"),
-             -F.unix_micros("submitted_at"), F.col("comments").isNull(), F.col("comments")]
+    order = [F.desc_nulls_last("run_id"), F.desc("pull_id"), F.desc("submitted_at"),
+             F.asc_nulls_last("comments")]
     # Copies still tied differ only in other columns: keep the most complete
     # copy, then the smallest values in a fixed column order (nulls last).
     nulls = sum(F.col(c).isNull().cast("int") for c in TIE_BREAK_COLUMNS)
-    order.append(nulls)
-    for c in TIE_BREAK_COLUMNS:
-        order += [F.col(c).isNull(), F.col(c)]
-    values = [c for c in OBSERVATION_COLUMNS if c != "obs_id"] + ["feed", "week_start", "scope"]
-    chosen = first_by_order(tagged, ["obs_id"], order, values, count_alias="pull_copies")
-    return chosen.select(*CURATED_COLUMNS, "scope")
+    order += [F.asc(nulls)] + [F.asc_nulls_last(c) for c in TIE_BREAK_COLUMNS]
+    # A row_number filter lets Spark keep one row per obs_id within each map
+    # task before the shuffle; obs_id groups are a handful of copies.
+    w = Window.partitionBy("obs_id").orderBy(*order)
+    chosen = tagged.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+    copies = obs.groupBy("obs_id").agg(F.count(F.lit(1)).alias("pull_copies"))
+    return chosen.join(copies, "obs_id").select(*CURATED_COLUMNS, "scope")
 
 
 def observation_quarantine(obs: DataFrame, pulls: DataFrame) -> DataFrame:

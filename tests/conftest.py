@@ -23,10 +23,8 @@ def spark(tmp_path_factory):
                             extra={"spark.ui.showConsoleProgress": "false",
                                    "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        ck = str(tmp_path_factory.mktemp("checkpoints"))
-        session.conf.set("spark.checkpoint.dir", ck)
-        session.sparkContext.setCheckpointDir(ck)
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
 
