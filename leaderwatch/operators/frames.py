@@ -1,0 +1,132 @@
+"""General DataFrame building blocks the cleaning and reporting steps are made of.
+
+They keep the positional conventions of spreadsheet exports (rename the
+n-th column, insert a column at a position, keep the first n columns)
+while staying plain projections that Catalyst can prune and push down.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Remove rows with a null (or NaN) value in any key column."""
+    return df.dropna(subset=list(keys))
+
+
+def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Drop named columns; an unknown name is an error (Spark would ignore it)."""
+    missing = [n for n in names if n not in df.columns]
+    if missing:
+        raise KeyError(f"columns not found: {missing}")
+    return df.drop(*names)
+
+
+def rename_at(df: DataFrame, position: int, name: str) -> DataFrame:
+    """Rename the column at a zero-based position."""
+    cols = list(df.columns)
+    cols[position] = name
+    return df.toDF(*cols)
+
+
+def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Rename columns by name; names not present are ignored."""
+    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
+
+
+def insert_column(df: DataFrame, position: int, name: str, expr: Column) -> DataFrame:
+    """Add a column at a zero-based position."""
+    cols = [F.col(c) for c in df.columns]
+    return df.select(*cols[:position], expr.alias(name), *cols[position:])
+
+
+def recode_values(df: DataFrame, column: str, mapping: Mapping[str, object]) -> DataFrame:
+    """Replace exact values by their mapped value; other values pass through."""
+    out = F.col(column)
+    for src, dst in mapping.items():
+        out = F.when(F.col(column) == F.lit(src), F.lit(dst)).otherwise(out)
+    return df.withColumn(column, out)
+
+
+class CastError(ValueError):
+    """A value that must be a whole number is missing or not numeric."""
+
+
+def strict_cast(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Cast columns to integer types, failing on missing or non-numeric values.
+
+    Numeric text such as '1.0' is read through a decimal first; fractions
+    are truncated as integer conversion does.
+    """
+    out = df
+    for column, dtype in types.items():
+        parsed = F.col(column).cast("string").try_cast(T.DecimalType(38, 10)).cast(dtype)
+        bad = F.col(column).isNull() | parsed.isNull()
+        out = out.withColumn(column, F.when(bad, F.raise_error(
+            F.concat(F.lit(f"column {column} holds a missing or non-numeric value: "),
+                     F.coalesce(F.col(column).cast("string"), F.lit("NULL"))))).otherwise(parsed))
+    return out
+
+
+def slice_columns(df: DataFrame, start: int | None = None, stop: int | None = None) -> DataFrame:
+    """Keep the columns df.columns[start:stop] (e.g. the first 19, or all but the last 3)."""
+    return df.select(*df.columns[start:stop])
+
+
+def nan_to_null(df: DataFrame) -> DataFrame:
+    """Turn floating NaN into NULL before publishing."""
+    floats = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType,
+                                                                          T.FloatType))}
+    return df.select(*[F.when(~F.isnan(c), F.col(c)).alias(c) if c in floats else F.col(c)
+                       for c in df.columns])
+
+
+def period_filter(df: DataFrame, pattern: str, column: str = "period") -> DataFrame:
+    """Rows whose period label matches a LIKE pattern (labels hold no wildcards)."""
+    return df.filter(F.col(column).like(pattern))
+
+
+def project(df: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
+    """Fix the output columns, their order and aliases."""
+    return df.select(*columns)
+
+
+def union_all(*dfs: DataFrame) -> DataFrame:
+    """Stack tables by column name, filling columns one side lacks with nulls."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
+def sort_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ascending sort with missing values last."""
+    return df.orderBy(*[F.asc_nulls_last(k) for k in keys])
+
+
+def latest_record(df: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The newest row overall (top-1) or per group of ``by``."""
+    if not by:
+        return df.orderBy(*[F.desc(c) for c in order]).limit(1)
+    pick = F.max_by(F.struct(*df.columns), F.struct(*order))
+    return df.groupBy(*by).agg(pick.alias("_r")).select("_r.*")
+
+
+def batch_periods(df: DataFrame, column: str = "week_start") -> DataFrame:
+    """The periods a batch holds."""
+    return df.select(column).distinct()
+
+
+def row_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Row counts, overall or per group."""
+    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def json_field(c: Column, name: str) -> Column:
+    """One top-level field of a JSON text; null when absent or not JSON."""
+    return F.get_json_object(c, f"$.{name}")
