@@ -100,7 +100,9 @@ def walk_up(spark: SparkSession, org: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns ``(pairs, ends)``: pairs holds (_id, _anc) for every ancestor
     reached, the row itself never included; ends holds one row per org row
     with _depth (steps to the top, null in a cycle), _top (the last row
-    reached) and _cycle.
+    reached) and _cycle. Each round's frontier and the pairs so far are
+    checkpointed; the pieces of ``ends`` only read those, so their lineage
+    stays one round long.
     """
     checkpoint_root(spark)
     nodes = parent_edges(org).select("_id", "_pid").checkpoint()
@@ -116,8 +118,7 @@ def walk_up(spark: SparkSession, org: DataFrame) -> tuple[DataFrame, DataFrame]:
         repeat = (moved.filter(F.col("_cur") == F.col("_id"))
                   .unionByName(moved.join(seen, ["_id", "_cur"], "left_semi")))
         ended.append(repeat.select("_id", F.lit(None).cast("int").alias("_depth"),
-                                   F.col("_cur").alias("_top"), F.lit(True).alias("_cycle"))
-                     .checkpoint())
+                                   F.col("_cur").alias("_top"), F.lit(True).alias("_cycle")))
         frontier = (moved.filter(F.col("_cur") != F.col("_id"))
                     .join(seen, ["_id", "_cur"], "left_anti").checkpoint())
         if frontier.limit(1).count() == 0:
@@ -127,7 +128,7 @@ def walk_up(spark: SparkSession, org: DataFrame) -> tuple[DataFrame, DataFrame]:
         nxt = frontier.join(step_lookup, F.col("_cur") == F.col("_lid"))
         ended.append(nxt.filter(F.col("_lpid").isNull()).select(
             "_id", F.col("_step").alias("_depth"), F.col("_cur").alias("_top"),
-            F.lit(False).alias("_cycle")).checkpoint())
+            F.lit(False).alias("_cycle")))
         moved = nxt.filter(F.col("_lpid").isNotNull()).select(
             "_id", F.col("_lpid").alias("_cur"), (F.col("_step") + 1).alias("_step"))
     ends = ended[0]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, dimension, quality, reconcile
-from ..session import work_path
+from ..session import checkpoint_root, work_path
 from ..sinks import history as history_sink
 from ..sinks import publish
 from ..sources import manifest
@@ -214,7 +214,9 @@ def tables_equal_check(spark: SparkSession, folder: str, edit: str | None = None
 def reconcile_published_report(spark: SparkSession, folder: str) -> DataFrame:
     """The published table against a fresh backfill for the weeks both hold."""
     tables = Tables(spark, folder)
-    fresh = reporting.report_for_pulls(tables, reporting.latest_selection(tables))
+    # The fresh backfill feeds four comparisons; compute it once.
+    checkpoint_root(spark)
+    fresh = reporting.report_for_pulls(tables, reporting.latest_selection(tables)).checkpoint()
     published = tables.published_compliance
     weeks = (fresh.select("week_start").distinct()
              .join(published.select("week_start").distinct(), "week_start"))
