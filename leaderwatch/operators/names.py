@@ -9,35 +9,37 @@ within each run of neighbours.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import suffix_if, title_case
+from .ranking import HOT_GROUP_ROWS, number_within_groups
 from .sequence import DEFAULT_BUCKET_ROWS, run_positions
 
 
-def flag_duplicate_names(org: DataFrame) -> DataFrame:
+def flag_duplicate_names(org: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Adds titled_name, dup_name and the zero-based dup_ordinal by user id.
 
-    Null names are kept apart from the windows: they are never repeated and
-    would otherwise all meet in one task.
+    Null names are kept apart: they are never repeated and would otherwise
+    all meet in one task. A name shared by more than ``hot_rows`` rows is
+    numbered across many tasks (see ``ranking.number_within_groups``).
     """
     titled = org.withColumn("titled_name", title_case("name"))
-    named = titled.filter(F.col("titled_name").isNotNull())
-    w = Window.partitionBy("titled_name")
-    order = Window.partitionBy("titled_name").orderBy(
-        F.asc_nulls_last("user_id"), F.asc("row_pos"), F.asc("source_file"))
-    named = (named.withColumn("dup_name", F.count(F.lit(1)).over(w) > 1)
-             .withColumn("dup_ordinal", (F.row_number().over(order) - 1).cast("int")))
+    named = number_within_groups(titled.filter(F.col("titled_name").isNotNull()),
+                                 ["titled_name"], ["user_id", "row_pos", "source_file"],
+                                 hot_rows=hot_rows)
+    named = (named.withColumn("dup_name", F.col("_size") > 1)
+             .withColumn("dup_ordinal", (F.col("_pos") - 1).cast("int"))
+             .drop("_size", "_pos"))
     unnamed = (titled.filter(F.col("titled_name").isNull())
                .withColumn("dup_name", F.lit(False))
                .withColumn("dup_ordinal", F.lit(None).cast("int")))
     return named.unionByName(unnamed)
 
 
-def disambiguate_names(org: DataFrame) -> DataFrame:
+def disambiguate_names(org: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """All org columns plus name2, the name made unique by the global rule."""
-    flagged = flag_duplicate_names(org)
+    flagged = flag_duplicate_names(org, hot_rows)
     name2 = suffix_if(F.col("dup_name"), F.col("name"), F.col("dup_ordinal") + 1)
     cols = list(org.columns)
     at = cols.index("name") + 1 if "name" in cols else len(cols)

@@ -174,3 +174,30 @@ def test_lag_quantiles_rank_error(spark, folders):
         for q, got in ((0.5, r.p50_lag_hours), (0.9, r.p90_lag_hours), (0.99, r.p99_lag_hours)):
             rank = sum(v <= got for v in values)
             assert abs(rank - q * len(values)) <= 0.01 * len(values) + 1
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["x", "y", "z"]), st.sampled_from(["a", "b", None]),
+                          st.integers(0, 5)), min_size=1, max_size=40),
+       st.integers(1, 6))
+def test_hot_group_numbering_equals_single_window(spark, rows, hot):
+    from leaderwatch.operators.ranking import number_within_groups
+    data = [(g, u, p, i) for i, (g, u, p) in enumerate(rows)]
+    df = spark.createDataFrame(data, "g string, u string, p bigint, id bigint")
+    got = {r.id: (r._pos, r._size) for r in
+           number_within_groups(df, ["g"], ["u", "p", "id"], hot_rows=hot, partitions=3)
+           .collect()}
+    want = {}
+    for g in {r[0] for r in data}:
+        members = sorted((r for r in data if r[0] == g),
+                         key=lambda r: (r[1] is None, r[1] or "", r[2], r[3]))
+        for pos, r in enumerate(members, start=1):
+            want[r[3]] = (pos, len(members))
+    assert got == want
+
+
+def test_names_with_a_hot_group_match_the_plain_numbering(spark, folders):
+    from leaderwatch.operators import names as name_ops
+    org = Tables(spark, folders["odd"]).org_people
+    base = rows_of(name_ops.disambiguate_names(org))
+    assert rows_of(name_ops.disambiguate_names(org, hot_rows=1)) == base
