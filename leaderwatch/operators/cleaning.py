@@ -57,7 +57,12 @@ def tag_with_pulls(roster: DataFrame, pulls: DataFrame, how: str = "inner") -> D
 def normalize_rows(tagged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Clean roster rows already tagged with ``week_start``; repeats are kept."""
     check_export_order(tagged)
-    ok = tagged.filter(rejection_reason(tagged).isNull())
+    # The same rules as rejection_reason, written as a conjunction so the
+    # null checks and the value list reach the Parquet scan.
+    ok = tagged.filter(F.col("sap_id").isNotNull()
+                       & F.col("leader_compliance").isin(*COMPLIANCE_CODES)
+                       & F.col("actual_weeks_compliant").isNotNull()
+                       & F.col("expected_weeks_compliant").isNotNull())
     return ok.select(
         "name", "sap_id", "email", "title", "direct_supervisor", "director",
         F.col("extra").alias("unknown"),

@@ -7,7 +7,7 @@ session's checkpoint folder and return the table read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, report
@@ -33,10 +33,27 @@ def cleaned_roster(tables: Tables, pulls: DataFrame, keep=()) -> DataFrame:
     return cleaning.normalize_roster(tables.roster_export, comp, keep)
 
 
+def pull_id_bounds(pulls: DataFrame) -> Column | None:
+    """A pushable range filter on pull_id covering the selected pulls.
+
+    Pull ids grow with time, so one run's pulls span a narrow id range and
+    the landed tables' row groups outside it are skipped at the scan. The
+    exact selection is still applied by the join with ``pulls``.
+    """
+    lo, hi = pulls.agg(F.min("pull_id"), F.max("pull_id")).first()
+    if lo is None:
+        return None
+    return F.col("pull_id").between(F.lit(lo), F.lit(hi))
+
+
 def report_for_pulls(tables: Tables, pulls: DataFrame, fanout: str = "multiply") -> DataFrame:
-    roster = cleaned_roster(tables, pulls)
-    return report.build_report(roster, tables.observations, pulls, tables.org_linked,
-                               tables.target_master, fanout)
+    bounds = pull_id_bounds(pulls)
+    roster, obs = tables.roster_export, tables.observations
+    if bounds is not None:
+        roster, obs = roster.filter(bounds), obs.filter(bounds)
+    clean = cleaning.normalize_roster(roster, pulls.filter(F.col("feed") == "compliance"))
+    return report.build_report(clean, obs, pulls, tables.org_linked, tables.target_master,
+                               fanout)
 
 
 # ---------------------------------------------------------------- queries
