@@ -106,3 +106,39 @@ def attribute_history(rows: DataFrame) -> DataFrame:
     return versions.select("sap_id", *VERSIONED, "valid_from",
                            F.date_sub(nxt, 7).alias("valid_to"),
                            nxt.isNull().alias("is_current"))
+
+
+class DimensionStore:
+    """A dimension table kept as immutable versions under one folder.
+
+    Each merge writes ``v=<n+1>`` from the current version and the new rows;
+    readers take the highest complete version, so a merge that stops midway
+    leaves the previous version current.
+    """
+
+    def __init__(self, spark, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _versions(self) -> list[int]:
+        from pyspark.sql.utils import AnalysisException
+        try:
+            done = self.spark.read.parquet(f"{self.root}/_versions")
+        except AnalysisException:
+            return []
+        return sorted(int(r.v) for r in done.collect())
+
+    def current(self) -> DataFrame | None:
+        versions = self._versions()
+        if not versions:
+            return None
+        return self.spark.read.parquet(f"{self.root}/v={versions[-1]}")
+
+    def merge(self, rows: DataFrame) -> int:
+        versions = self._versions()
+        nxt = (versions[-1] + 1) if versions else 1
+        merged = merge_dimension(self.current(), rows)
+        merged.write.mode("overwrite").parquet(f"{self.root}/v={nxt}")
+        (self.spark.createDataFrame([(nxt,)], "v int")
+         .write.mode("append").parquet(f"{self.root}/_versions"))
+        return nxt

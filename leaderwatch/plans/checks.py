@@ -250,17 +250,16 @@ def leader_source_rows(tables: Tables) -> DataFrame:
 
 def leader_dimension_upsert(spark: SparkSession, folder: str,
                             output: str | None = None) -> DataFrame:
-    """Merge every week's current roster into the leader dimension, week by week.
+    """Merge every week's current roster rows into the stored leader dimension.
 
-    The stored dimension is rewritten as a new version after each merge;
-    merging a week again changes nothing.
+    The dimension at ``output`` (empty when new) is merged with the rows and
+    written as a new version; merging the same weeks again changes nothing.
     """
     tables = Tables(spark, folder)
     rows = leader_source_rows(tables)
-    target = output or work_path(spark, "leader_dimension")
-    merged = dimension.merge_dimension(None, rows)
-    merged.write.mode("overwrite").parquet(target)
-    return dimension.dimension_view(spark.read.parquet(target))
+    store = dimension.DimensionStore(spark, output or work_path(spark, "leader_dimension"))
+    store.merge(rows)
+    return dimension.dimension_view(store.current())
 
 
 def leader_attribute_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,9 @@ def latest_selection(tables: Tables) -> DataFrame:
 
 def cleaned_roster(tables: Tables, pulls: DataFrame, keep=()) -> DataFrame:
     comp = pulls.filter(F.col("feed") == "compliance")
-    return cleaning.normalize_roster(tables.roster_export, comp, keep)
+    bounds = pull_id_bounds(comp)
+    roster = tables.roster_export if bounds is None else tables.roster_export.filter(bounds)
+    return cleaning.normalize_roster(roster, comp, keep)
 
 
 def pull_id_bounds(pulls: DataFrame) -> Column | None:
@@ -58,10 +60,27 @@ def report_for_pulls(tables: Tables, pulls: DataFrame, fanout: str = "multiply")
 
 # ---------------------------------------------------------------- queries
 
-def compliance_report(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
-    """Each leader's paired and pandemic counts for every week of one run."""
+def write_run_quarantine(spark: SparkSession, tables: Tables, pulls: DataFrame,
+                         output: str | None = None) -> str:
+    """Write the rejected roster rows of the given pulls to a quarantine table."""
+    comp = pulls.filter(F.col("feed") == "compliance").select("pull_id", "week_start")
+    rows = cleaning.roster_quarantine(tables.roster_export.join(comp.select("pull_id"), "pull_id",
+                                                                "left_semi"), comp)
+    target = output or work_path(spark, "roster_quarantine")
+    rows.write.mode("overwrite").parquet(target)
+    return target
+
+
+def compliance_report(spark: SparkSession, folder: str, run_id: int | None = None,
+                      quarantine: str | None = None) -> DataFrame:
+    """Each leader's paired and pandemic counts for every week of one run.
+
+    Roster rows failing validation are left out of the report and written to
+    a quarantine table (``quarantine``, default a fresh folder).
+    """
     tables = Tables(spark, folder)
     _, pulls = run_selection(tables, run_id)
+    write_run_quarantine(spark, tables, pulls, quarantine)
     return report_for_pulls(tables, pulls)
 
 
@@ -107,9 +126,19 @@ def latest_pulls(spark: SparkSession, folder: str) -> DataFrame:
     return manifest.latest_pulls(Tables(spark, folder).export_pulls)
 
 
-def export_manifest_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Each pull's envelope resolved to its landed file, with a usability status."""
-    return manifest.export_manifest_scan(Tables(spark, folder).export_pulls)
+def export_manifest_scan(spark: SparkSession, folder: str,
+                         quarantine: str | None = None) -> DataFrame:
+    """Each pull's envelope resolved to its landed file, with a usability status.
+
+    Unusable envelopes (status other than 'ok') are also written, with the
+    raw envelope, to a quarantine table (``quarantine``, default a fresh folder).
+    """
+    pulls = Tables(spark, folder).export_pulls
+    scan = manifest.export_manifest_scan(pulls)
+    bad = (scan.filter(F.col("status") != "ok")
+           .join(pulls.select("pull_id", "envelope"), "pull_id"))
+    bad.write.mode("overwrite").parquet(quarantine or work_path(spark, "envelope_quarantine"))
+    return scan
 
 
 def run_periods(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,3 +88,19 @@ def test_stream_resumes_when_more_files_land(spark, folders, tmp_path):
     resumed = observer_counts.observer_weekly_counts_stream(
         spark, str(src / "p*"), tables.export_pulls, work, max_files_per_trigger=1)
     assert rows_of(resumed) == want
+
+
+def test_dimension_merges_week_by_week_equal_one_merge_and_repeat_safely(spark, folders,
+                                                                         tmp_path):
+    from leaderwatch.operators import dimension
+    from leaderwatch.plans import checks
+    rows = checks.leader_source_rows(Tables(spark, folders["sf0.001"]))
+    weeks = sorted(r.week_start for r in rows.select("week_start").distinct().collect())
+    once = dimension.DimensionStore(spark, str(tmp_path / "once"))
+    once.merge(rows)
+    want = rows_of(dimension.dimension_view(once.current()))
+    stepwise = dimension.DimensionStore(spark, str(tmp_path / "steps"))
+    for w in reversed(weeks):
+        stepwise.merge(rows.filter(F.col("week_start") == w))
+    stepwise.merge(rows.filter(F.col("week_start") == weeks[-1]))
+    assert rows_of(dimension.dimension_view(stepwise.current())) == want
