@@ -417,3 +417,27 @@ SELECT pull_id, source_file, problem FROM (
     END AS problem FROM j)
 WHERE problem IS NOT NULL
 """
+
+PULL_COMPLETENESS_SQL = """
+WITH runs AS (SELECT run_id, max(week_start) AS newest FROM export_pulls GROUP BY run_id),
+scopes AS (SELECT DISTINCT scope FROM export_pulls),
+cells AS (
+  SELECT r.run_id, s.scope, f.feed, CAST(r.newest - INTERVAL (7 * k.k) DAY AS DATE) AS week_start
+  FROM runs r CROSS JOIN scopes s
+  CROSS JOIN (SELECT unnest(['compliance', 'paired', 'pandemic']) AS feed) f
+  CROSS JOIN (SELECT unnest([0, 1, 2]) AS k) k),
+landed AS (SELECT pull_id, count(*) AS n FROM (
+  SELECT pull_id FROM roster_export UNION ALL SELECT pull_id FROM observations) GROUP BY 1),
+p AS (
+  SELECT run_id, scope, feed, week_start,
+         bool_or(CASE WHEN json_valid(envelope)
+                      THEN json_extract_string(envelope, '$.url') END IS NOT NULL) AS ok,
+         bool_or(coalesce(l.n, 0) > 0) AS has_rows
+  FROM export_pulls e LEFT JOIN landed l USING (pull_id) GROUP BY ALL)
+SELECT c.run_id, c.scope, c.feed, c.week_start,
+       CASE WHEN p.run_id IS NULL THEN 'missing' WHEN NOT p.ok THEN 'bad_envelope'
+            WHEN NOT p.has_rows THEN 'empty' END AS problem
+FROM cells c LEFT JOIN p ON p.run_id = c.run_id AND p.scope IS NOT DISTINCT FROM c.scope
+                        AND p.feed = c.feed AND p.week_start = c.week_start
+WHERE p.run_id IS NULL OR NOT p.ok OR NOT p.has_rows
+"""

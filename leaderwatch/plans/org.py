@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import hierarchy, names, observations
 from ..sources.tables import Tables
+from . import activity
 
 
 def named_org(tables: Tables) -> DataFrame:
@@ -216,3 +217,59 @@ FROM (SELECT upper(supervisor_user_id) AS supervisor_key, count(*) AS direct_rep
 LEFT JOIN (SELECT DISTINCT upper(user_id) AS k FROM org_people WHERE user_id IS NOT NULL) p
   ON p.k = r.supervisor_key
 """
+
+_WALK = f"""
+  par AS ({_PARENT}),
+  walk(source_file, row_pos, cur_file, cur_pos, step, seen, cyc) AS (
+    SELECT source_file, row_pos, source_file, row_pos, 0,
+           [struct_pack(f := source_file, p := row_pos)], false FROM org_people
+    UNION ALL
+    SELECT w.source_file, w.row_pos, p.p_file, p.p_pos, w.step + 1,
+           list_append(w.seen, struct_pack(f := p.p_file, p := p.p_pos)),
+           list_contains(w.seen, struct_pack(f := p.p_file, p := p.p_pos))
+    FROM walk w JOIN par p ON p.source_file = w.cur_file AND p.row_pos = w.cur_pos
+    WHERE p.p_file IS NOT NULL AND NOT w.cyc)"""
+
+ORG_DEPTH_CHECK_SQL = f"""
+WITH RECURSIVE {_WALK},
+ends AS (
+  SELECT source_file, row_pos, bool_or(cyc) AS cyc, max(step) AS depth,
+         arg_max(cur_file, step) AS top_file, arg_max(cur_pos, step) AS top_pos
+  FROM walk GROUP BY source_file, row_pos)
+SELECT o.source_file, o.row_pos, o.user_id, o.level,
+       CASE WHEN e.cyc THEN NULL ELSE CAST(e.depth AS INTEGER) END AS true_depth,
+       CASE WHEN e.cyc THEN 'cycle' WHEN t.supervisor_user_id IS NOT NULL THEN 'broken'
+            ELSE 'ok' END AS status,
+       coalesce(o.level = CASE WHEN e.cyc THEN NULL ELSE e.depth END, false) AS level_matches
+FROM org_people o JOIN ends e ON e.source_file = o.source_file AND e.row_pos = o.row_pos
+LEFT JOIN org_people t ON t.source_file = e.top_file AND t.row_pos = e.top_pos
+"""
+
+ORG_SUBTREE_ACTIVITY_SQL = f"""
+WITH RECURSIVE {_WALK},
+anc AS (
+  SELECT DISTINCT source_file, row_pos, cur_file AS a_file, cur_pos AS a_pos FROM walk
+  WHERE step > 0 AND NOT (cur_file = source_file AND cur_pos = row_pos)),
+cur AS ({activity.CURATED_SQL}),
+obs AS (SELECT observer_employee_id, count(*) AS n FROM cur
+        WHERE observer_employee_id IS NOT NULL GROUP BY 1),
+mapped AS (
+  SELECT DISTINCT g.sapid AS observer, o.source_file, o.row_pos
+  FROM org_linked g JOIN org_people o ON lower(g.user_id) = lower(o.user_id)
+  WHERE g.user_id IS NOT NULL),
+reach AS (
+  SELECT DISTINCT observer, a_file, a_pos FROM (
+    SELECT observer, source_file AS a_file, row_pos AS a_pos FROM mapped
+    UNION ALL
+    SELECT m.observer, a.a_file, a.a_pos FROM mapped m
+    JOIN anc a ON a.source_file = m.source_file AND a.row_pos = m.row_pos)),
+act AS (
+  SELECT r.a_file, r.a_pos, sum(b.n) AS n FROM reach r
+  JOIN obs b ON b.observer_employee_id = r.observer GROUP BY 1, 2),
+des AS (SELECT a_file, a_pos, count(*) AS n FROM anc GROUP BY 1, 2)
+SELECT o.source_file, o.row_pos, o.user_id, CAST(coalesce(d.n, 0) AS BIGINT) AS descendants,
+       CAST(coalesce(a.n, 0) AS BIGINT) AS subtree_observations
+FROM org_people o
+LEFT JOIN des d ON d.a_file = o.source_file AND d.a_pos = o.row_pos
+LEFT JOIN act a ON a.a_file = o.source_file AND a.a_pos = o.row_pos
+"""

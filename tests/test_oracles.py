@@ -59,6 +59,9 @@ CASES = {
     "org_lookup_conflicts": (org.org_lookup_conflicts, org.ORG_LOOKUP_CONFLICTS_SQL),
     "supervisor_span_of_control": (org.supervisor_span_of_control,
                                    org.SUPERVISOR_SPAN_OF_CONTROL_SQL),
+    "org_depth_check": (org.org_depth_check, org.ORG_DEPTH_CHECK_SQL),
+    "org_subtree_activity": (org.org_subtree_activity, org.ORG_SUBTREE_ACTIVITY_SQL),
+    "pull_completeness": (activity.pull_completeness, activity.PULL_COMPLETENESS_SQL),
     "latest_history_record": (checks.latest_history_record, checks.LATEST_HISTORY_RECORD_SQL),
     "history_drift_series": (checks.history_drift_series, checks.HISTORY_DRIFT_SERIES_SQL),
     "roster_drift_check": (checks.roster_drift_check, checks.ROSTER_DRIFT_CHECK_SQL),
