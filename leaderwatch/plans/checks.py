@@ -558,3 +558,49 @@ SELECT CAST(coalesce(k.n, 0) AS BIGINT) AS record_count,
          AS week_offset
 FROM rp p LEFT JOIN kept k ON k.pull_id = p.pull_id WHERE p.feed = 'compliance'
 """
+
+_REPORT_COLS = ["name", "sap_id", "email", "title", "direct_supervisor", "director", "unknown",
+                "period", "completed", "expected", "leader_compliance", "paired", "pandemic",
+                "covid_requirement", "do_elevated", "july2020_requirement", "dec2020_requirement"]
+_PAIR_KEYS = ["sap_id", "covid_requirement", "do_elevated", "july2020_requirement",
+              "dec2020_requirement"]
+
+
+def _reconcile_published_sql() -> str:
+    cols = ", ".join(_REPORT_COLS)
+    same = " AND ".join(f"l.{c} IS NOT DISTINCT FROM r.{c}" for c in ["week_start", *_REPORT_COLS])
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c in _REPORT_COLS)
+    part = ", ".join(["week_start", *_PAIR_KEYS])
+    pair = " AND ".join(f"l.{c} IS NOT DISTINCT FROM r.{c}" for c in ["week_start", *_PAIR_KEYS])
+    cells = " + ".join(f"CAST(l.{c} IS DISTINCT FROM r.{c} AS INTEGER)" for c in _REPORT_COLS)
+    return f"""
+WITH fresh AS ({reporting.COMPLIANCE_REPORT_ALL_WEEKS_SQL}),
+weeks AS (SELECT DISTINCT week_start FROM fresh
+          INTERSECT SELECT DISTINCT week_start FROM published_compliance),
+lt AS (SELECT * FROM published_compliance WHERE week_start IN (SELECT week_start FROM weeks)),
+rt AS (SELECT * FROM fresh WHERE week_start IN (SELECT week_start FROM weeks)),
+lc AS (SELECT week_start, {cols}, count(*) AS n FROM lt GROUP BY ALL),
+rc AS (SELECT week_start, {cols}, count(*) AS n FROM rt GROUP BY ALL),
+m AS (SELECT coalesce(l.week_start, r.week_start) AS week_start, l.n AS nl, r.n AS nr
+      FROM lc l FULL JOIN rc r ON {same}),
+s AS (
+  SELECT week_start, CAST(sum(coalesce(nl, 0)) AS BIGINT) AS left_rows,
+         CAST(sum(coalesce(nr, 0)) AS BIGINT) AS right_rows,
+         CAST(sum(CASE WHEN nl IS NULL OR nr IS NULL THEN coalesce(nl, 0) + coalesce(nr, 0)
+                       ELSE 0 END) AS BIGINT) AS outer_diff_rows,
+         count(*) FILTER (WHERE coalesce(nl, 0) + coalesce(nr, 0) = 1) AS singleton_rows,
+         count(*) FILTER (WHERE coalesce(nl, 0) <> coalesce(nr, 0)) = 0 AS tables_equal
+  FROM m GROUP BY week_start),
+ln AS (SELECT *, row_number() OVER (PARTITION BY {part} ORDER BY {order}) AS k FROM lt),
+rn AS (SELECT *, row_number() OVER (PARTITION BY {part} ORDER BY {order}) AS k FROM rt),
+c AS (SELECT l.week_start, sum({cells}) AS changed_cells
+      FROM ln l JOIN rn r ON {pair} AND l.k = r.k GROUP BY l.week_start)
+SELECT w.week_start, coalesce(s.left_rows, 0), coalesce(s.right_rows, 0),
+       coalesce(s.outer_diff_rows, 0), coalesce(s.singleton_rows, 0),
+       CAST([] AS VARCHAR[]) AS column_diff, CAST(coalesce(c.changed_cells, 0) AS BIGINT),
+       coalesce(s.tables_equal, true)
+FROM weeks w LEFT JOIN s USING (week_start) LEFT JOIN c USING (week_start)
+"""
+
+
+RECONCILE_PUBLISHED_REPORT_SQL = _reconcile_published_sql()

@@ -80,6 +80,8 @@ CASES = {
     "tables_equal_check": (checks.tables_equal_check, checks.TABLES_EQUAL_CHECK_SQL),
     "publish_replace_weeks": (checks.publish_replace_weeks, checks.PUBLISH_REPLACE_WEEKS_SQL),
     "publish_audit": (checks.publish_audit, checks.PUBLISH_AUDIT_SQL),
+    "reconcile_published_report": (checks.reconcile_published_report,
+                                   checks.RECONCILE_PUBLISHED_REPORT_SQL),
     "roster_history_append": (checks.roster_history_append, checks.ROSTER_HISTORY_APPEND_SQL),
     "refresh_stream": (streams.refresh_stream, streams.REFRESH_STREAM_SQL),
     "observer_weekly_counts_stream": (streams.observer_weekly_counts_stream,
