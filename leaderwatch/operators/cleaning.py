@@ -49,9 +49,10 @@ def rejection_reason(df: DataFrame) -> Column:
             .when(F.col("expected_weeks_compliant").isNull(), "null_expected"))
 
 
-def tag_with_pulls(roster: DataFrame, pulls: DataFrame, how: str = "inner") -> DataFrame:
+def tag_with_pulls(roster: DataFrame, pulls: DataFrame, how: str = "inner",
+                   small: bool | None = None) -> DataFrame:
     """Attach each roster row's pull attributes (week_start, scope, run_id...)."""
-    return roster.join(broadcast_if_small(pulls), "pull_id", how)
+    return roster.join(broadcast_if_small(pulls, small=small), "pull_id", how)
 
 
 def normalize_rows(tagged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -74,7 +75,7 @@ def normalize_rows(tagged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def normalize_roster(roster: DataFrame, compliance_pulls: DataFrame,
-                     keep: Sequence[str] = ()) -> DataFrame:
+                     keep: Sequence[str] = (), small: bool | None = None) -> DataFrame:
     """Clean the roster rows of the given compliance pulls.
 
     ``compliance_pulls`` needs pull_id and week_start (plus any ``keep``
@@ -82,12 +83,13 @@ def normalize_roster(roster: DataFrame, compliance_pulls: DataFrame,
     """
     pulls = compliance_pulls.select("pull_id", "week_start",
                                     *[k for k in keep if k not in ("pull_id", "week_start")])
-    return normalize_rows(tag_with_pulls(roster, pulls), keep)
+    return normalize_rows(tag_with_pulls(roster, pulls, small=small), keep)
 
 
-def roster_quarantine(roster: DataFrame, pulls: DataFrame) -> DataFrame:
+def roster_quarantine(roster: DataFrame, pulls: DataFrame, small: bool | None = None
+                      ) -> DataFrame:
     """Every raw roster row the cleaning rejects, with the first rule it breaks."""
-    tagged = tag_with_pulls(roster, pulls.select("pull_id", "week_start"), "left")
+    tagged = tag_with_pulls(roster, pulls.select("pull_id", "week_start"), "left", small)
     return (tagged.withColumn("reason", rejection_reason(tagged))
             .filter(F.col("reason").isNotNull())
             .select("pull_id", "week_start", "sap_id", "name", "leader_compliance",

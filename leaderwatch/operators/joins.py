@@ -25,9 +25,16 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its row count is proven small, else ``df`` unchanged."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       small: bool | None = None) -> DataFrame:
+    """``broadcast(df)`` when its row count is proven small, else ``df`` unchanged.
+
+    ``small`` passes a proof the caller already holds (a count of the same
+    rows or a superset); otherwise at most ``max_rows + 1`` rows are counted.
+    """
+    if small is None:
+        small = row_count_at_most(df, max_rows)
+    return F.broadcast(df) if small else df
 
 
 def left_join_keyed(left: DataFrame, right: DataFrame, left_key: Column,
