@@ -34,7 +34,8 @@ def curate_observations(spark: SparkSession, folder: str, output: str | None = N
     """
     rows = curated(Tables(spark, folder)).drop("scope")
     target = output or work_path(spark, "curated_observations")
-    rows.write.mode("overwrite").partitionBy("week_start").parquet(target)
+    rows.sortWithinPartitions("week_start").write.mode("overwrite").partitionBy(
+        "week_start").parquet(target)
     return spark.read.parquet(target).select(*rows.columns)
 
 

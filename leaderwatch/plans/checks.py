@@ -273,7 +273,7 @@ def _publish_batch(spark: SparkSession, tables: Tables, run_id: int | None, targ
     _, pulls = reporting.run_selection(tables, run_id)
     batch = reporting.report_for_pulls(tables, pulls)
     weeks = [r.week_start for r in pulls.select("week_start").distinct().collect()]
-    tables.published_compliance.write.mode("overwrite").partitionBy("week_start").parquet(target)
+    publish.write_published(tables.published_compliance, target)
     before = {r.week_start: r.n for r in
               publish.week_counts(publish.read_published(spark, target), weeks).collect()}
     counts = publish.replace_weeks(batch, target, weeks)
