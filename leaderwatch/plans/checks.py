@@ -11,7 +11,6 @@ from ..operators import cleaning, dimension, quality, reconcile
 from ..session import checkpoint_root, work_path
 from ..sinks import history as history_sink
 from ..sinks import publish
-from ..sources import manifest
 from ..sources.tables import REPORT_COLUMNS, ROSTER_EXPORT_COLUMNS, Tables
 from . import reporting
 

@@ -6,7 +6,6 @@ import datetime as dt
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from build import obs_row, pull, roster_row, write_tables
 from leaderwatch.functions.dates import week_calendar
