@@ -162,7 +162,7 @@ def pull_completeness(spark: SparkSession, folder: str) -> DataFrame:
                                          pull_health.run_newest_weeks(pulls))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 # DuckDB statements of the same results, tables registered as views.
 
 CURATED_SQL = """

@@ -303,7 +303,7 @@ def publish_audit(spark: SparkSession, folder: str, run_id: int | None = None,
     return audit
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 # DuckDB statements of the same results, tables registered as views.
 
 _RUN = "(SELECT max(run_id) FROM export_pulls)"

@@ -83,7 +83,7 @@ def org_subtree_activity(spark: SparkSession, folder: str) -> DataFrame:
     return hierarchy.subtree_activity(spark, tables.org_people, tables.org_linked, counts)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 # DuckDB statements of the same results, tables registered as views.
 
 

@@ -189,7 +189,7 @@ def target_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return report.target_conflicts(Tables(spark, folder).target_master)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 # Independent statements of the same results for DuckDB, with the tables
 # registered as views under their names. The report SQL joins first and
 # groups afterwards, the plain reading of the report's definition.

@@ -36,7 +36,7 @@ def observer_weekly_counts_stream(spark: SparkSession, folder: str,
         work or work_path(spark, "observer_counts_stream"), base_path=folder)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 # Once all input is consumed the streams equal these batch statements (DuckDB).
 
 REFRESH_STREAM_SQL = reporting.COMPLIANCE_REPORT_ALL_WEEKS_SQL

@@ -1,4 +1,4 @@
-"""Every query with reference SQL must equal that SQL, run by DuckDB, as a multiset."""
+"""Every query with an SQL statement of its result must equal it, run by DuckDB, as a multiset."""
 
 from __future__ import annotations
 
