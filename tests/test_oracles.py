@@ -91,7 +91,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, folders, name, folder_name):
+def test_query_matches_its_sql_statement(spark, folders, name, folder_name):
     folder = folders[folder_name]
     job, sql = CASES[name]
     got, want, only_got, only_want = diff(job(spark, folder), duck(folder), sql)
