@@ -154,11 +154,14 @@ def approx_distinct(df: DataFrame, keys: list[str], value: str, alias: str,
     """
     rows = df.select(*keys, value).filter(F.col(value).isNotNull())
     est = rows.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.filter(F.col("_est") <= exact_below).select(*keys)
-    exact = (rows.join(small, keys, "left_semi").distinct()
-             .groupBy(*keys).agg(F.count(F.lit(1)).alias("_exact")))
-    return (est.join(exact, keys, "left")
-            .select(*keys, F.coalesce("_exact", "_est").cast("bigint").alias(alias)))
+    small = est.filter(F.col("_est") <= exact_below).select(
+        *[F.col(k).alias(f"_s_{k}") for k in keys])
+    exact = (rows.join(small, [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in keys],
+                       "left_semi").distinct()
+             .groupBy(*keys).agg(F.count(F.lit(1)).alias("_exact"))
+             .select(*[F.col(k).alias(f"_x_{k}") for k in keys], "_exact"))
+    joined = est.join(exact, [F.col(k).eqNullSafe(F.col(f"_x_{k}")) for k in keys], "left")
+    return joined.select(*keys, F.coalesce("_exact", "_est").cast("bigint").alias(alias))
 
 
 def distinct_workers_approx(curated: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -199,3 +199,11 @@ def test_names_with_a_hot_group_match_the_plain_numbering(spark, folders):
     org = Tables(spark, folders["odd"]).org_people
     base = rows_of(name_ops.disambiguate_names(org))
     assert rows_of(name_ops.disambiguate_names(org, hot_rows=1)) == base
+
+
+def test_sketch_counts_are_exact_for_small_groups_with_null_keys(spark):
+    from leaderwatch.operators.activity import approx_distinct
+    rows = [(None, 1), (None, 2), (None, 2), ("a", 1), ("a", None), ("b", 3)]
+    df = spark.createDataFrame(rows, "scope string, v bigint")
+    got = {r.scope: r.n for r in approx_distinct(df, ["scope"], "v", "n").collect()}
+    assert got == {None: 2, "a": 1, "b": 1}
