@@ -207,3 +207,31 @@ def test_sketch_counts_are_exact_for_small_groups_with_null_keys(spark):
     df = spark.createDataFrame(rows, "scope string, v bigint")
     got = {r.scope: r.n for r in approx_distinct(df, ["scope"], "v", "n").collect()}
     assert got == {None: 2, "a": 1, "b": 1}
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 9), st.one_of(st.none(), st.integers(0, 11)),
+                          st.booleans()), min_size=1, max_size=12))
+def test_ancestor_chains_equal_a_naive_walk(spark, links):
+    from leaderwatch.operators import hierarchy
+    rows = []
+    for i, (level, sup, upper) in enumerate(links):
+        sup_id = None if sup is None else (f"U{sup}" if upper else f"u{sup}")
+        rows.append(("f", i + 1, level, f"u{i}", f"N{i}", f"N{i}", sup_id, "t"))
+    org = spark.createDataFrame(rows, "source_file string, row_pos bigint, level int, "
+                                      "user_id string, name string, name2 string, "
+                                      "supervisor_user_id string, title string")
+    chains = hierarchy.ancestor_names(org, 9).collect()
+    got = {r.row_pos: [r[f"_a{j}"] for j in range(1, 10) if r[f"_e{j}"]] for r in chains}
+    parent = {}
+    for i, (_, sup, _) in enumerate(links):
+        if sup is not None and sup < len(links):
+            parent[i] = sup
+    want = {}
+    for i in range(len(links)):
+        chain, cur = [], i
+        while cur in parent and len(chain) < 9:
+            cur = parent[cur]
+            chain.append(f"N{cur}")
+        want[i + 1] = chain
+    assert got == want
