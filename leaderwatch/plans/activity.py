@@ -34,8 +34,9 @@ def curate_observations(spark: SparkSession, folder: str, output: str | None = N
     """
     rows = curated(Tables(spark, folder)).drop("scope")
     target = output or work_path(spark, "curated_observations")
-    rows.sortWithinPartitions("week_start").write.mode("overwrite").partitionBy(
-        "week_start").parquet(target)
+    # A full rewrite: every week folder of the output is replaced.
+    (rows.sortWithinPartitions("week_start").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("week_start").parquet(target))
     return spark.read.parquet(target).select(*rows.columns)
 
 

@@ -113,8 +113,9 @@ def compliance_report_all_weeks(spark: SparkSession, folder: str,
     tables = Tables(spark, folder)
     rows = report_for_pulls(tables, latest_selection(tables))
     target = output or work_path(spark, "report_all_weeks")
-    rows.sortWithinPartitions("week_start").write.mode("overwrite").partitionBy(
-        "week_start").parquet(target)
+    # A full rewrite: every week folder of the output is replaced.
+    (rows.sortWithinPartitions("week_start").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("week_start").parquet(target))
     return spark.read.parquet(target).select(*rows.columns)
 
 
