@@ -238,3 +238,26 @@ def test_publish_replaces_only_batch_weeks(spark, tmp_path):
     with pytest.raises(publish.PublishError):
         publish.replace_weeks(rows(b, 0, "e"), target, [b])
     assert sorted(tuple(r) for r in publish.read_published(spark, target).collect()) == again
+
+
+@pytest.mark.parametrize("edit", ["drop", "duplicate", "change"])
+def test_one_row_edits_break_table_equality(spark, folders, edit):
+    from leaderwatch.plans import checks
+    row = checks.tables_equal_check(spark, folders["odd"], edit=edit).first()
+    assert (row.same_columns, row.same_rows, row.equal) == (True, False, False)
+    same = checks.tables_equal_check(spark, folders["odd"]).first()
+    assert same.equal
+
+
+def test_same_period_baseline_uses_only_that_weeks_label(spark):
+    t1, t2 = dt.datetime(2024, 1, 10, 6, 0), dt.datetime(2024, 1, 17, 6, 0)
+    hist = spark.createDataFrame(
+        [(100, t1, "1/22/2024 - 1/28/2024", "S1", 0), (50, t2, "1/15/2024 - 1/21/2024", "S1", 0)],
+        "record_count bigint, date_time timestamp_ntz, period string, scope string, "
+        "week_offset int")
+    raw = spark.createDataFrame([("S1", D(2024, 1, 22), 105)],
+                                "scope string, week_start date, raw_count bigint")
+    latest = quality.drift_findings(raw, hist).first()
+    same = quality.drift_findings(raw, hist, baseline="same_period").first()
+    assert (latest.baseline_count, latest.status) == (50, "fail")
+    assert (same.baseline_count, same.status, same.drift_pct) == (100, "pass", 5.0)
