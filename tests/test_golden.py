@@ -261,3 +261,26 @@ def test_same_period_baseline_uses_only_that_weeks_label(spark):
     same = quality.drift_findings(raw, hist, baseline="same_period").first()
     assert (latest.baseline_count, latest.status) == (50, "fail")
     assert (same.baseline_count, same.status, same.drift_pct) == (100, "pass", 5.0)
+
+
+@pytest.mark.parametrize("session_zone", ["UTC", "Asia/Tokyo"])
+def test_local_time_across_daylight_saving_in_any_session_zone(spark, session_zone):
+    from pyspark.sql import functions as F
+
+    from leaderwatch.functions.dates import hours_between, to_local_time, utc_wallclock_as_instant
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", session_zone)
+    try:
+        df = spark.createDataFrame(
+            [(dt.datetime(2024, 3, 10, 6, 30, tzinfo=dt.timezone.utc),
+              dt.datetime(2024, 3, 10, 1, 0)),
+             (dt.datetime(2024, 3, 10, 7, 30, tzinfo=dt.timezone.utc),
+              dt.datetime(2024, 3, 10, 6, 0))],
+            "submitted timestamp, observed timestamp_ntz")
+        got = [(r.local, r.lag) for r in df.select(
+            to_local_time("submitted").alias("local"),
+            hours_between(F.col("submitted"), utc_wallclock_as_instant("observed")).alias("lag"))
+            .collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [(dt.datetime(2024, 3, 10, 1, 30), 5.5), (dt.datetime(2024, 3, 10, 3, 30), 1.5)]

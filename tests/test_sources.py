@@ -110,3 +110,14 @@ def test_frame_helpers(spark):
         frames.strict_cast(text, {"n": "bigint"}).collect()
     u = frames.union_all(df.select("id"), df.select("p"))
     assert u.columns == ["id", "p"] and u.count() == 4
+
+
+def test_declared_schema_rejects_a_reordered_export(spark, folders, tmp_path):
+    from leaderwatch.sources.tables import read_table, table_path
+    roster = Tables(spark, folders["sf0.001"]).roster_export
+    cols = roster.columns
+    swapped = cols[:3] + [cols[4], cols[3]] + cols[5:]
+    roster.select(*swapped).write.parquet(table_path(str(tmp_path), "roster_export"))
+    with pytest.raises(ValueError):
+        read_table(spark, str(tmp_path), "roster_export")
+    assert read_table(spark, folders["sf0.001"], "roster_export").columns == cols
