@@ -104,3 +104,16 @@ def test_dimension_merges_week_by_week_equal_one_merge_and_repeat_safely(spark,
         stepwise.merge(rows.filter(F.col("week_start") == w))
     stepwise.merge(rows.filter(F.col("week_start") == weeks[-1]))
     assert rows_of(dimension.dimension_view(stepwise.current())) == want
+
+
+def test_accepted_drift_publishes_the_run(spark, folders, tmp_path):
+    folder, state = folders["sf0.01"], str(tmp_path / "state")
+    out = refresh.weekly_compliance_refresh(spark, folder, state_dir=state, accept_drift=True)
+    statuses = {r.drift_status for r in out.collect()}
+    assert "fail" in statuses
+    report = rows_of(reporting.compliance_report(spark, folder))
+    weeks = sorted({k[-1] for k in report})
+    published = publish.read_published(spark, refresh.RefreshState(state).published)
+    assert rows_of(published.filter(F.col("week_start").isin(weeks))) == report
+    assert {r.published_rows for r in out.collect()} <= {
+        sum(n for k, n in report.items() if k[-1] == w) for w in weeks}
