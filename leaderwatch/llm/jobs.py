@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaderwatch.llm import host_rules, mixing, phrase_index, simhash, tokens
+from leaderwatch.llm import host_rules, language, mixing, phrase_index, repeats, sharding, simhash, tokens
 from leaderwatch.llm.storage import read_table
 from leaderwatch.session import work_path
 
@@ -19,6 +19,10 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 #: Words in a shingle, and bits in which linked fingerprints differ at most.
 SHINGLE, RADIUS = 3, 2
+#: Shards of the corpus.
+SHARDS = 24
+#: Consecutive words that count as a repeated passage.
+PASSAGE = 50
 #: Consecutive words of a benchmark item that count as copied.
 WINDOW = 13
 
@@ -44,6 +48,31 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document and its place there; shards hold nearly equal bytes.
+
+    ``law`` names what is kept equal. ``grown_shard`` is null: with another number
+    of shards the documents are dealt anew.
+    """
+    found = sharding.sharded(read_table(spark, folder, "documents"), SHARDS)
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int"), "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document earlier documents hold, and a digest of the words kept."""
+    found = repeats.without_repeats(read_table(spark, folder, "documents"), PASSAGE)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document; a quarter of them is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = read_table(spark, folder, "documents")
+    network = language.trained(docs.filter(~held_out).select("text", "lang"))
+    return language.predicted(docs.select("doc_id", held_out.alias("held_out"), "text"), network)
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's words inside phrases of benchmark items, and which items those are."""
     found = phrase_index.contamination(read_table(spark, folder, "documents"),
