@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaderwatch.llm import host_rules, language, mixing, phrase_index, repeats, sharding, simhash, tokens
+from leaderwatch.llm import (
+    host_rules, language, mixing, page_text, phrase_index, repeats, sharding, simhash, tokens)
 from leaderwatch.llm.storage import read_table
 from leaderwatch.session import work_path
 
@@ -107,3 +108,9 @@ def host_quality(spark: SparkSession, folder: str) -> DataFrame:
     found = host_rules.quality_verdicts(read_table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                         "base_failed", "kept", "n_lines", "host_rate")
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    found = page_text.main_texts(read_table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
