@@ -14,9 +14,9 @@ doc_id come first. Repeated rows are written each. An empty table gives no rows.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import cache, partial
-from itertools import chain
+from itertools import chain, compress, count, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,63 +29,101 @@ from tokenizers import Tokenizer
 from leaderwatch.llm.words import groups_by_size
 
 #: Words whose ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
+#: Text bytes encoded at a time.
+GROUP = 3 << 20
 #: Bytes of a row group and of a page.
 ROW_GROUP, PAGE = 16 << 20, 256 << 10
 #: Stands for the end of a document among the words.
 END = b" "
 
 
-def parts_of(word: bytes) -> tuple[bytes, ...]:
-    """A word without and with its closing stops and commas, which are always encoded apart.
+def parts_of(word: bytes) -> tuple[bytes, bytes]:
+    """A word without its closing stops and commas, and those, which are always encoded apart.
 
     Case is folded as the vocabulary does. Words that may hold a special token stay as they are.
     """
     if b"<|" in word:
-        return (word,)
+        return word, b""
     lower = word.lower()
     core = lower.rstrip(b".,")
-    if core and core[-1:].isalnum() and len(core) < len(lower):
-        return core, lower[len(core):]
-    return (lower,)
+    return (core, lower[len(core):]) if core[-1:].isalnum() else (lower, b"")
 
 
 class WordEncoder:
-    """Token ids of white-space separated words; the vocabulary never joins words."""
+    """Token ids of white-space separated words; the vocabulary never joins words.
+
+    ``words`` numbers the known words, ``pairs`` has the two parts of each, and
+    ``parts`` numbers the parts, whose ids lie one after another in ``flat``.
+    """
 
     def __init__(self, vocabulary: str, end_id: int) -> None:
         self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.slots = {END: 0}
-        self.ids = [np.array([end_id], np.int32)]
-
-    def learn(self, words: Iterable[bytes]) -> None:
-        words = list(words)
-        split = [parts_of(w) for w in words]
-        new = list({p for parts in split for p in parts if p not in self.slots})
-        found = {p: np.array(e.ids, np.int32) for p, e in zip(
-            new, self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False))}
-        for word, parts in zip(words, split):
-            ids = [found[p] if p in found else self.ids[self.slots[p]] for p in parts]
-            self.slots[word] = len(self.ids)
-            self.ids.append(np.concatenate(ids) if len(ids) > 1 else ids[0])
+        tokens = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self.ends_word[[i for t, i in tokens.items() if t.endswith("</w>")]] = True
+        self.words, self.pairs = {END: 0}, np.array([[1, 0]])
+        self.parts, self.sizes = {b"": 0, END: 1}, np.array([0, 1])
+        self.flat = np.array([end_id], np.int32)
+
+    def ids_of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, and how many each has."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64, len(found))
+
+    def learn_parts(self, parts: list[bytes]) -> None:
+        texts = [p.decode() for p in parts]
+        # Words of letters alone end with the one id that ends a word, so many are encoded as one text.
+        plain = [t.isalpha() for t in texts]
+        letters = list(compress(texts, plain))
+        ids, _ = self.ids_of([" ".join(letters[i : i + 250]) for i in range(0, len(letters), 250)])
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != len(letters):
+            plain = [False] * len(texts)
+            ids, ends = ids[:0], ends[:0]
+        others = [not p for p in plain]
+        more, sizes = self.ids_of(list(compress(texts, others)))
+        for part in chain(compress(parts, plain), compress(parts, others)):
+            self.parts[part] = len(self.parts)
+        self.flat = np.concatenate([self.flat, ids, more])
+        self.sizes = np.concatenate([self.sizes, np.diff(ends, prepend=0), sizes])
+
+    def learn(self, words: list[bytes]) -> None:
+        pairs = [parts_of(w) for w in words]
+        new = [p for p in set(chain.from_iterable(pairs)) if p not in self.parts]
+        for at in range(0, len(new), 1 << 15):
+            self.learn_parts(new[at : at + (1 << 15)])
+        numbers = np.fromiter(map(self.parts.__getitem__, chain.from_iterable(pairs)), np.int64, 2 * len(pairs))
+        self.pairs = np.concatenate([self.pairs, numbers.reshape(-1, 2)])
+        self.words.update(zip(words, count(len(self.words))))
+
+    def forget(self) -> None:
+        """Keep the words and parts learned first, which are the frequent ones."""
+        keep = REMEMBERED // 2
+        self.parts = dict(islice(self.parts.items(), keep))
+        self.flat, self.sizes = self.flat[: self.sizes[:keep].sum()], self.sizes[:keep]
+        known = np.flatnonzero((self.pairs < keep).all(axis=1))[:REMEMBERED]
+        words = list(self.words)
+        self.words, self.pairs = {words[i]: n for n, i in enumerate(known.tolist())}, self.pairs[known]
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and where each text's ids start (n + 1 offsets)."""
         split = [[*(t or "").encode().split(), END] for t in texts]
         words = list(chain.from_iterable(split))
-        before = len(self.ids)
-        self.learn(set(words) - self.slots.keys())
-        slots = np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
-        sizes = np.fromiter(map(len, self.ids), np.int64, len(self.ids))
-        flat, firsts = np.concatenate(self.ids), np.cumsum(sizes) - sizes
-        lengths = sizes[slots]
+        numbers = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(numbers < 0).tolist()
+        if missing:
+            unknown = [words[i] for i in missing]
+            self.learn(list(dict.fromkeys(unknown)))
+            numbers[missing] = np.fromiter(map(self.words.__getitem__, unknown), np.int64, len(missing))
+        parts = self.pairs[numbers].ravel()
+        lengths = self.sizes[parts]
         ends = np.append(0, np.cumsum(lengths))
-        ids = flat[np.arange(ends[-1]) + np.repeat(firsts[slots] - ends[:-1], lengths)]
-        if len(self.ids) > REMEMBERED:
-            keep = max(before, REMEMBERED)
-            self.slots = {w: s for w, s in self.slots.items() if s < keep}
-            del self.ids[keep:]
-        return ids, ends[np.cumsum([0] + [len(w) for w in split])]
+        firsts = np.cumsum(self.sizes) - self.sizes
+        ids = self.flat[np.arange(ends[-1]) + np.repeat(firsts[parts] - ends[:-1], lengths)]
+        if len(self.words) > 2 * REMEMBERED:
+            self.forget()
+        return ids, ends[2 * np.cumsum([0] + [len(w) for w in split])]
 
 
 @cache
@@ -97,7 +135,7 @@ def encoder(vocabulary: str, end_id: int) -> WordEncoder:
 def encode_batches(batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int) -> Iterator[pa.RecordBatch]:
     part, start = TaskContext.get().partitionId(), 0
     for batch in batches:
-        for docs in groups_by_size(batch, "text"):
+        for docs in groups_by_size(batch, "text", GROUP):
             ids, offsets = encoder(vocabulary, end_id).encode(docs["text"].to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(docs.num_rows, part, np.int32)), docs["doc_id"], pa.array(offsets[:-1] + start),

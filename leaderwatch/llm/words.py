@@ -96,11 +96,11 @@ def hashed_texts(texts: pa.Array, table: bytes) -> tuple[np.ndarray, np.ndarray]
     return hashes, np.searchsorted(firsts, begins)
 
 
-def groups_by_size(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with about GROUP_BYTES of text each, at least one row."""
+def groups_by_size(batch: pa.RecordBatch, text: str, size: int = GROUP_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with about ``size`` bytes of text each, at least one row."""
     sizes = np.array(batch[text].cast(pa.binary()).to_pandas().str.len().fillna(0), np.int64) \
         if batch.num_rows else np.zeros(0, np.int64)
-    marks = np.cumsum(sizes) // GROUP_BYTES
+    marks = np.cumsum(sizes) // size
     cuts = [0, *(np.flatnonzero(np.diff(marks)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
