@@ -28,10 +28,12 @@ from pyspark.sql import types as T
 
 from leaderwatch.llm.packing import BLOCKS, blocks, changes, met, unpacked
 from leaderwatch.llm.storage import shuffle_partitions
-from leaderwatch.llm.words import RollingSums, byte_table, groups_by_size, hashed_texts
+from leaderwatch.llm.words import RollingSums, byte_table, groups_by_size, hashed_texts, mixed
 
 WORDS = byte_table(lower=False)
 RUNS = RollingSums()
+#: Probes travel with the high 48 bits of their hash. A chance hit only costs a comparison in full.
+PROBE = np.uint64(2**64 - 2**16)
 
 
 def covering(n: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -44,7 +46,7 @@ def covering(n: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 def run_blocks(docs: pa.RecordBatch, size: int, stretches: int, hits: list | None = None,
                anchor: int = 0) -> pa.RecordBatch:
-    """Blocks (hash, doc_id, first word) of all runs of ``size`` words, or of those around ``hits``."""
+    """Blocks (hash, doc_id, first word) of all runs of ``size`` words as probes, or of those around ``hits`` in full."""
     words, begins = hashed_texts(docs["text"], WORDS)
     lengths = np.diff(begins)
     places = np.arange(len(words)) - np.repeat(begins[:-1], lengths)
@@ -54,7 +56,8 @@ def run_blocks(docs: pa.RecordBatch, size: int, stretches: int, hits: list | Non
         chosen &= covering(len(words), at - anchor + 1, at + 1)
     starts = np.flatnonzero(chosen)
     owner = np.repeat(docs["doc_id"].to_numpy(zero_copy_only=False), lengths)
-    return blocks(RUNS.of(words, starts, starts + size), [owner[starts], places[starts]], stretches)
+    hashes = RUNS.of(words, starts, starts + size)
+    return blocks(hashes & PROBE if hits is None else hashes, [owner[starts], places[starts]], stretches)
 
 
 def probe_batches(batches: Iterator[pa.RecordBatch], size: int, stretches: int) -> Iterator[pa.RecordBatch]:
@@ -63,17 +66,22 @@ def probe_batches(batches: Iterator[pa.RecordBatch], size: int, stretches: int)
             yield run_blocks(docs, size, stretches)
 
 
-def places_by_document(docs: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+def sent_back(docs: np.ndarray, places: np.ndarray, stretches: int) -> pa.RecordBatch:
+    """Blocks of places that bring each document's together."""
+    return blocks(mixed(docs.view(np.uint64)), [docs, places], stretches)
+
+
+def place_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each document with the list of its places."""
-    order = np.argsort(docs)
-    docs, places = docs[order], places[order].astype(np.int32)
-    cuts = changes(docs)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(docs[cuts]), pa.ListArray.from_arrays(pa.array(np.append(cuts, len(docs)), pa.int32()), pa.array(places))],
-        names=["doc_id", "places"])
+    rows = unpacked(batches)
+    if rows:
+        _, docs, places = rows
+        cuts = np.append(changes(docs), len(docs)).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(cuts), pa.array(places.astype(np.int32)))
+        yield pa.RecordBatch.from_arrays([pa.array(docs[cuts[:-1]]), lists], names=["doc_id", "places"])
 
 
-def hit_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def hit_batches(batches: Iterator[pa.RecordBatch], size: int, stretches: int) -> Iterator[pa.RecordBatch]:
     """The runs that equal an anchor, if more than one document holds them."""
     rows = unpacked(batches)
     if rows:
@@ -82,7 +90,7 @@ def hit_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
         hit = (np.minimum.reduceat(docs, cuts) < np.maximum.reduceat(docs, cuts)) \
             & np.logical_or.reduceat(places % size == 0, cuts)
         hit = np.repeat(hit, np.diff(np.append(cuts, len(hashes))))
-        yield places_by_document(docs[hit], places[hit])
+        yield sent_back(docs[hit], places[hit], stretches)
 
 
 def window_batches(batches: Iterator[pa.RecordBatch], size: int, anchor: int, stretches: int) -> Iterator[pa.RecordBatch]:
@@ -92,14 +100,14 @@ def window_batches(batches: Iterator[pa.RecordBatch], size: int, anchor: int, st
             yield run_blocks(docs, size, stretches, docs["places"].to_pylist(), size - anchor)
 
 
-def repeat_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def repeat_batches(batches: Iterator[pa.RecordBatch], stretches: int) -> Iterator[pa.RecordBatch]:
     """The windows that also start in a document with a smaller id."""
     rows = unpacked(batches)
     if rows:
         hashes, docs, places = rows
         cuts = changes(hashes)
         first = np.repeat(np.minimum.reduceat(docs, cuts), np.diff(np.append(cuts, len(hashes))))
-        yield places_by_document(docs[docs > first], places[docs > first])
+        yield sent_back(docs[docs > first], places[docs > first], stretches)
 
 
 def kept_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -132,15 +140,14 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
 
     def with_places(found: DataFrame) -> DataFrame:
         """The documents with the lists of places found in them."""
-        lists = found.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+        lists = met(found, n).mapInArrow(place_batches, "doc_id long, places array<int>")
         return docs.join(lists.hint("shuffle_hash"), "doc_id", "left")
 
-    places = "doc_id long, places array<int>"
     probes = docs.filter("doc_id is not null").mapInArrow(partial(probe_batches, size=anchor, stretches=n), BLOCKS)
     # Documents without hits are left out inside the tasks, so that both joins read the same shuffled texts.
-    hits = with_places(met(probes, n).mapInArrow(partial(hit_batches, size=anchor), places))
+    hits = with_places(met(probes, n).mapInArrow(partial(hit_batches, size=anchor, stretches=n), BLOCKS))
     windows = hits.mapInArrow(partial(window_batches, size=window, anchor=anchor, stretches=n), BLOCKS)
-    repeats = met(windows, n).mapInArrow(repeat_batches, places)
+    repeats = met(windows, n).mapInArrow(partial(repeat_batches, stretches=n), BLOCKS)
     return with_places(repeats).mapInArrow(partial(kept_batches, window=window), T.StructType([
         T.StructField("doc_id", T.LongType()), T.StructField("n_words", T.LongType()),
         T.StructField("n_removed", T.LongType()), T.StructField("text", T.StringType())]))
