@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaderwatch.llm import (
-    host_rules, language, mixing, page_text, phrase_index, repeats, sharding, simhash, tokens)
+    host_rules, language, mixing, page_text, phrase_index, pitman_yor, repeats, sharding, simhash, tokens)
 from leaderwatch.llm.storage import read_table
 from leaderwatch.session import work_path
 
@@ -60,6 +60,13 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
                         F.lit(None).cast("int").alias("grown_shard"))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of every document under a model of the corpus; a fifth of it is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    found = pitman_yor.scored(read_table(spark, folder, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document earlier documents hold, and a digest of the words kept."""
     found = repeats.without_repeats(read_table(spark, folder, "documents"), PASSAGE)

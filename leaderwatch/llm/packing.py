@@ -15,6 +15,8 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
+from leaderwatch.llm.words import mixed
+
 BLOCKS = "stretch int, block binary"
 
 
@@ -52,7 +54,7 @@ def blocks(hashes: np.ndarray, columns: list[np.ndarray], stretches: int) -> pa.
 
     The first column holds document ids, which each block lists once.
     """
-    order = np.argsort(hashes)
+    order = np.argsort(hashes, kind="stable")
     hashes = hashes[order]
     stretch = (hashes >> np.uint64(40)) * np.uint64(stretches) >> np.uint64(24)
     cuts = np.append(changes(stretch), len(hashes))
@@ -71,6 +73,10 @@ def met(packed: DataFrame, stretches: int) -> DataFrame:
     return packed.repartitionById(stretches, "stretch")
 
 
+def narrow(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.uint32 if values.max(initial=0) < 2**32 else np.int64)
+
+
 def unpacked(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
     """All rows of a partition's blocks, sorted by hash: hashes, document ids and the other columns."""
     rows = []
@@ -78,9 +84,39 @@ def unpacked(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
         for block in batch["block"].to_pylist():
             steps, ids, owner, *others = unpack(block)
             rows.append([np.cumsum(steps, dtype=np.uint64), ids.view(np.int64)[owner.astype(np.int64)],
-                         *(o.astype(np.uint32) for o in others)])
+                         *map(narrow, others)])
     if not rows:
         return []
     columns = [np.concatenate([r.pop(0) for r in rows]) for _ in range(len(rows[0]))]
     order = np.argsort(columns[0])
     return [c[order] for c in columns]
+
+
+def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The blocks of a stretch as one, so that a written stretch is always read whole."""
+    rows = unpacked(batches)
+    if rows:
+        yield blocks(rows[0], rows[1:], 1)
+
+
+def each_stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The rows of every merged block."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield unpacked(iter([batch.slice(i, 1)]))
+
+
+#: The part of a hash that decides its stretch.
+STRETCH_BITS = np.uint64(2**64 - 2**40)
+
+
+def sent_back(docs: np.ndarray, columns: list[np.ndarray], stretches: int) -> pa.RecordBatch:
+    """Blocks that bring the rows of each document together."""
+    return blocks(mixed(docs.view(np.uint64)) & STRETCH_BITS, [docs, *columns], stretches)
+
+
+def by_document(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+    """All rows of a partition's blocks, sorted by document: ids and the other columns."""
+    columns = unpacked(batches)[1:]
+    order = np.argsort(columns[0]) if columns else []
+    return [c[order] for c in columns]

@@ -26,9 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leaderwatch.llm.packing import BLOCKS, blocks, changes, met, unpacked
+from leaderwatch.llm.packing import BLOCKS, blocks, by_document, changes, met, sent_back, unpacked
 from leaderwatch.llm.storage import shuffle_partitions
-from leaderwatch.llm.words import RollingSums, byte_table, groups_by_size, hashed_texts, mixed
+from leaderwatch.llm.words import RollingSums, byte_table, groups_by_size, hashed_texts
 
 WORDS = byte_table(lower=False)
 RUNS = RollingSums()
@@ -66,16 +66,11 @@ def probe_batches(batches: Iterator[pa.RecordBatch], size: int, stretches: int)
             yield run_blocks(docs, size, stretches)
 
 
-def sent_back(docs: np.ndarray, places: np.ndarray, stretches: int) -> pa.RecordBatch:
-    """Blocks of places that bring each document's together."""
-    return blocks(mixed(docs.view(np.uint64)), [docs, places], stretches)
-
-
 def place_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each document with the list of its places."""
-    rows = unpacked(batches)
+    rows = by_document(batches)
     if rows:
-        _, docs, places = rows
+        docs, places = rows
         cuts = np.append(changes(docs), len(docs)).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(cuts), pa.array(places.astype(np.int32)))
         yield pa.RecordBatch.from_arrays([pa.array(docs[cuts[:-1]]), lists], names=["doc_id", "places"])
@@ -90,7 +85,7 @@ def hit_batches(batches: Iterator[pa.RecordBatch], size: int, stretches: int) ->
         hit = (np.minimum.reduceat(docs, cuts) < np.maximum.reduceat(docs, cuts)) \
             & np.logical_or.reduceat(places % size == 0, cuts)
         hit = np.repeat(hit, np.diff(np.append(cuts, len(hashes))))
-        yield sent_back(docs[hit], places[hit], stretches)
+        yield sent_back(docs[hit], [places[hit]], stretches)
 
 
 def window_batches(batches: Iterator[pa.RecordBatch], size: int, anchor: int, stretches: int) -> Iterator[pa.RecordBatch]:
@@ -107,7 +102,7 @@ def repeat_batches(batches: Iterator[pa.RecordBatch], stretches: int) -> Iterato
         hashes, docs, places = rows
         cuts = changes(hashes)
         first = np.repeat(np.minimum.reduceat(docs, cuts), np.diff(np.append(cuts, len(hashes))))
-        yield sent_back(docs[docs > first], places[docs > first], stretches)
+        yield sent_back(docs[docs > first], [places[docs > first]], stretches)
 
 
 def kept_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
