@@ -2,14 +2,9 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Names of the weeks a run covers, newest first.
-WEEK_NAMES = ["ThisWeek", "LastWeek", "WeekBeforeLast"]
-
 # Zone the job's logs and local submission times are shown in.
 LOCAL_ZONE = "America/Detroit"
 
@@ -39,58 +34,23 @@ def weeks_between(later_monday, earlier_monday) -> Column:
     return (F.datediff(_col(later_monday), _col(earlier_monday)) / 7).cast("int")
 
 
-def format_time(c, style: str = "date") -> Column:
-    """Text forms of dates and times: ISO date, seconds, or microseconds."""
-    patterns = {
-        "date": "yyyy-MM-dd",
-        "seconds": "yyyy-MM-dd HH:mm:ss",
-        "micros": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-        "api": "yyyy-MM-dd",
-    }
-    return F.date_format(_col(c), patterns[style])
+def instant_as_utc_wallclock(ts) -> Column:
+    """An instant's UTC wall clock as TIMESTAMP_NTZ, whatever the session's time zone."""
+    seconds = F.unix_micros(_col(ts)).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
 
 
 def to_local_time(ts, zone: str = LOCAL_ZONE) -> Column:
-    """An instant (TIMESTAMP) shown as wall-clock time (TIMESTAMP_NTZ) in ``zone``.
-
-    Works for any session time zone: the instant is first rendered in the
-    session zone, then converted from there to ``zone``.
-    """
-    return F.convert_timezone(F.current_timezone(), F.lit(zone), _col(ts).cast("timestamp_ntz"))
+    """An instant (TIMESTAMP) shown as wall-clock time (TIMESTAMP_NTZ) in ``zone``."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), instant_as_utc_wallclock(ts))
 
 
 def utc_wallclock_as_instant(ntz) -> Column:
     """Read a wall-clock TIMESTAMP_NTZ as a UTC time and return the instant."""
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), _col(ntz)).cast("timestamp")
-
-
-def instant_as_utc_wallclock(ts) -> Column:
-    """An instant's UTC wall clock as TIMESTAMP_NTZ."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
+    ntz = _col(ntz)
+    seconds = F.unix_date(ntz.cast("date")).cast("long") * 86_400 + F.hour(ntz) * 3_600 + F.minute(ntz) * 60
+    return F.timestamp_micros((seconds * 1_000_000 + F.extract(F.lit("SECOND"), ntz) * 1_000_000).cast("long"))
 
 
 def hours_between(later_instant, earlier_instant) -> Column:
     return (F.unix_micros(_col(later_instant)) - F.unix_micros(_col(earlier_instant))) / 3.6e9
-
-
-def week_calendar(spark: SparkSession, as_of: dt.date | str, n: int = 3) -> DataFrame:
-    """The run's weeks: this week and the ``n - 1`` before it, with bounds and labels.
-
-    Columns: week, week_offset, start_dt, end_dt, start_str, end_str,
-    period_str, start_api_str, end_api_str.
-    """
-    as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
-    names = [WEEK_NAMES[i] if i < len(WEEK_NAMES) else f"WeekMinus{i}" for i in range(n)]
-    rows = spark.range(n).select(F.col("id").cast("int").alias("week_offset"))
-    monday = F.date_sub(week_monday(F.lit(as_of)), F.col("week_offset") * 7)
-    name_map = F.element_at(F.array(*[F.lit(x) for x in names]), F.col("week_offset") + 1)
-    return (rows
-            .withColumn("start_dt", monday)
-            .withColumn("end_dt", week_sunday("start_dt"))
-            .select(
-                name_map.alias("week"), "week_offset", "start_dt", "end_dt",
-                F.date_format("start_dt", "M/d/yyyy").alias("start_str"),
-                F.date_format("end_dt", "M/d/yyyy").alias("end_str"),
-                period_label("start_dt", "end_dt").alias("period_str"),
-                format_time("start_dt", "api").alias("start_api_str"),
-                format_time("end_dt", "api").alias("end_api_str")))

@@ -45,11 +45,6 @@ def suffix_if(flag, name, n) -> Column:
     return F.when(_col(flag), F.concat(_col(name), _col(n).cast("string"))).otherwise(_col(name))
 
 
-def level_number(label) -> Column:
-    """The level digit at character 6 of a header such as ``Level3Supv``."""
-    return F.substring(_col(label), 6, 1).try_cast("int")
-
-
 def default_if_missing(c, default: str = "") -> Column:
     return F.coalesce(_col(c), F.lit(default))
 
@@ -72,8 +67,3 @@ def text_after(c, marker: str) -> Column:
     """Everything after the first ``marker``; null when the marker is absent."""
     pos = F.instr(_col(c), marker)
     return F.when(pos > 0, F.substring(_col(c), pos + len(marker), F.lit(1 << 30)))
-
-
-def split_source_key(c, part: int) -> Column:
-    """Part 1 or 2 of a ``table.sheet`` source key."""
-    return F.split_part(_col(c), F.lit("."), F.lit(part))

@@ -10,12 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import (hours_between, period_label, to_local_time,
                                utc_wallclock_as_instant, week_monday)
-from .joins import broadcast_if_small
 
 
 
@@ -93,7 +92,8 @@ def feed_window_counts(curated: DataFrame, as_of: dt.date, weeks: int = 3) -> Da
     """Distinct observations per (week_offset, feed, observer) by observation time.
 
     The weeks are the calendar's: as_of's week and the ``weeks - 1`` before.
-    The bounds are applied to the raw timestamp so the scan can skip data.
+    The bounds are on the raw timestamp, so a stored curated table is read only
+    where they can hold.
     """
     this_monday = as_of - dt.timedelta(days=as_of.weekday())
     first = this_monday - dt.timedelta(days=7 * (weeks - 1))
@@ -140,49 +140,29 @@ def volume_anomalies(weekly_counts: DataFrame, min_weeks: int = 4,
                     ((F.col("observations") - F.col("mean")) / F.col("stddev")).alias("z")))
 
 
-# Groups whose sketch estimate is at most this are recounted exactly.
-EXACT_BELOW = 64
+def approx_distinct(value: str, precision: int = 13) -> Column:
+    """Estimated number of distinct non-null values, from one mergeable sketch per group.
 
+    The standard error is about 1.04 / sqrt(2 ** precision), 1.2 percent by
+    default. Groups of some hundred values are counted exactly, since the
+    sketch still lists them.
+    """
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, precision)), F.lit(0)).cast("bigint")
 
-def approx_distinct(df: DataFrame, keys: list[str], value: str, alias: str,
-                    rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct ``value`` per ``keys``: a mergeable HLL sketch, exact for small groups.
 
-    Groups whose estimate is at most ``exact_below`` are recounted from their
-    distinct (keys, value) pairs, which partial aggregation dedups map-side,
-    so small counts are exact and large ones keep the sketch's bounded error.
-    """
-    rows = df.select(*keys, value).filter(F.col(value).isNotNull())
-    est = rows.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.filter(F.col("_est") <= exact_below).select(
-        *[F.col(k).alias(f"_s_{k}") for k in keys])
-    exact = (rows.join(small, [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in keys],
-                       "left_semi").distinct()
-             .groupBy(*keys).agg(F.count(F.lit(1)).alias("_exact"))
-             .select(*[F.col(k).alias(f"_x_{k}") for k in keys], "_exact"))
-    joined = est.join(exact, [F.col(k).eqNullSafe(F.col(f"_x_{k}")) for k in keys], "left")
-    return joined.select(*keys, F.coalesce("_exact", "_est").cast("bigint").alias(alias))
-
-
-def distinct_workers_approx(curated: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_workers_approx(curated: DataFrame) -> DataFrame:
     """Estimated distinct observed employees per (observer, week)."""
-    rows = curated.filter(F.col("observer_employee_id").isNotNull()
-                          & F.col("observed_employee_id").isNotNull())
-    return approx_distinct(rows, ["observer_employee_id", "week_start"], "observed_employee_id",
-                           "distinct_workers", rsd)
+    return (curated.filter(F.col("observer_employee_id").isNotNull() & F.col("observed_employee_id").isNotNull())
+            .groupBy("observer_employee_id", "week_start")
+            .agg(approx_distinct("observed_employee_id").alias("distinct_workers")))
 
 
-def active_observers_approx(obs: DataFrame, pulls: DataFrame, rsd: float = 0.01) -> DataFrame:
+def active_observers_approx(obs: DataFrame, pulls: DataFrame) -> DataFrame:
     """Estimated distinct observers per (scope, week) over raw landed rows."""
-    tags = broadcast_if_small(pulls.select("pull_id", "scope", "week_start"))
-    rows = obs.select("pull_id", "observer_employee_id").join(tags, "pull_id")
-    keys = ["scope", "week_start"]
-    est = approx_distinct(rows, keys, "observer_employee_id", "active_observers", rsd)
-    groups = rows.select(*keys).distinct()
-    return (groups.join(est, [groups[k].eqNullSafe(est[k]) for k in keys], "left")
-            .select(*[groups[k] for k in keys],
-                    F.coalesce("active_observers", F.lit(0)).cast("bigint")
-                    .alias("active_observers")))
+    return (obs.select("pull_id", "observer_employee_id")
+            .join(pulls.select("pull_id", "scope", "week_start"), "pull_id")
+            .groupBy("scope", "week_start")
+            .agg(approx_distinct("observer_employee_id").alias("active_observers")))
 
 
 def lag_quantiles_approx(curated: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -229,8 +209,7 @@ def late_observations(obs: DataFrame, pulls: DataFrame, current: DataFrame) -> D
     """
     triple = ["scope", "feed", "week_start"]
     cur = current.select(F.col("pull_id").alias("pull_id"), F.lit(True).alias("_is_current"))
-    tags = broadcast_if_small(
-        pulls.select("pull_id", "run_id", *triple).join(cur, "pull_id", "left"))
+    tags = pulls.select("pull_id", "run_id", *triple).join(cur, "pull_id", "left")
     per_triple = (obs.select("obs_id", "pull_id").join(tags, "pull_id")
                   .groupBy("obs_id", *triple)
                   .agg(F.min("run_id").alias("_run"), F.min("pull_id").alias("_pull"),

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import period_label
 from ..sources.tables import ROSTER_EXPORT_COLUMNS
-from .joins import broadcast_if_small
 
 # Export compliance text and the flag it means.
 COMPLIANCE_CODES = {"100%": 1, "0%": 0, "Indeterminate": 0}
@@ -49,10 +48,9 @@ def rejection_reason(df: DataFrame) -> Column:
             .when(F.col("expected_weeks_compliant").isNull(), "null_expected"))
 
 
-def tag_with_pulls(roster: DataFrame, pulls: DataFrame, how: str = "inner",
-                   small: bool | None = None) -> DataFrame:
+def tag_with_pulls(roster: DataFrame, pulls: DataFrame, how: str = "inner") -> DataFrame:
     """Attach each roster row's pull attributes (week_start, scope, run_id...)."""
-    return roster.join(broadcast_if_small(pulls, small=small), "pull_id", how)
+    return roster.join(pulls, "pull_id", how)
 
 
 def normalize_rows(tagged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -75,7 +73,7 @@ def normalize_rows(tagged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def normalize_roster(roster: DataFrame, compliance_pulls: DataFrame,
-                     keep: Sequence[str] = (), small: bool | None = None) -> DataFrame:
+                     keep: Sequence[str] = ()) -> DataFrame:
     """Clean the roster rows of the given compliance pulls.
 
     ``compliance_pulls`` needs pull_id and week_start (plus any ``keep``
@@ -83,13 +81,12 @@ def normalize_roster(roster: DataFrame, compliance_pulls: DataFrame,
     """
     pulls = compliance_pulls.select("pull_id", "week_start",
                                     *[k for k in keep if k not in ("pull_id", "week_start")])
-    return normalize_rows(tag_with_pulls(roster, pulls, small=small), keep)
+    return normalize_rows(tag_with_pulls(roster, pulls), keep)
 
 
-def roster_quarantine(roster: DataFrame, pulls: DataFrame, small: bool | None = None
-                      ) -> DataFrame:
+def roster_quarantine(roster: DataFrame, pulls: DataFrame) -> DataFrame:
     """Every raw roster row the cleaning rejects, with the first rule it breaks."""
-    tagged = tag_with_pulls(roster, pulls.select("pull_id", "week_start"), "left", small)
+    tagged = tag_with_pulls(roster, pulls.select("pull_id", "week_start"), "left")
     return (tagged.withColumn("reason", rejection_reason(tagged))
             .filter(F.col("reason").isNotNull())
             .select("pull_id", "week_start", "sap_id", "name", "leader_compliance",

@@ -14,12 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
-from .joins import first_by_order, left_join_keyed, row_count_at_most
+from ..session import checkpoint_root, written
+from .joins import first_by_order, left_join_keyed
 
 MAX_LEVEL = 9
-# Org charts up to this many rows are broadcast to the lookup joins.
-BROADCAST_ROWS = 1_000_000
 
 
 def _node(df: DataFrame) -> DataFrame:
@@ -34,16 +32,10 @@ def canonical_rows(org: DataFrame) -> DataFrame:
     return first.select("_key", F.struct("source_file", "row_pos").alias("_pid"))
 
 
-def parent_edges(org: DataFrame, small: bool | None = None) -> DataFrame:
-    """Org rows with _id and _pid (the parent's id, null when there is none).
-
-    ``small`` says whether the chart is proven small enough to broadcast;
-    it is checked here when not given.
-    """
-    if small is None:
-        small = row_count_at_most(org, BROADCAST_ROWS)
+def parent_edges(org: DataFrame) -> DataFrame:
+    """Org rows with _id and _pid (the parent's id, null when there is none)."""
     return left_join_keyed(_node(org), canonical_rows(org), F.lower("supervisor_user_id"),
-                           F.col("_key"), ["_pid"], "_sup", broadcast_right=small)
+                           F.col("_key"), ["_pid"], "_sup")
 
 
 def ancestor_names(org_with_name2: DataFrame, depth: int) -> DataFrame:
@@ -52,15 +44,14 @@ def ancestor_names(org_with_name2: DataFrame, depth: int) -> DataFrame:
     Also _e1.._e<depth>: whether that ancestor exists (its name2 may be null).
     The walk runs on a narrow (id, parent, name) table and joins back once.
     """
-    small = row_count_at_most(org_with_name2, BROADCAST_ROWS)
-    edges = parent_edges(org_with_name2, small).select("_id", "_pid", "name2").persist()
+    edges = written(parent_edges(org_with_name2).select("_id", "_pid", "name2"), "org_parents")
     lookup = edges.select(F.col("_id").alias("_lid"), F.col("name2").alias("_lname"),
                           F.col("_pid").alias("_lpid"))
     chain = edges.select("_id", F.col("_pid").alias("_cur"))
     done: list[str] = []
     for j in range(1, depth + 1):
         chain = left_join_keyed(chain, lookup, F.col("_cur"), F.col("_lid"),
-                                ["_lname", "_lpid"], f"_s{j}", broadcast_right=small)
+                                ["_lname", "_lpid"], f"_s{j}")
         chain = chain.select("_id", *done, F.col("_cur").isNotNull().alias(f"_e{j}"),
                              F.col("_lname").alias(f"_a{j}"), F.col("_lpid").alias("_cur"))
         done += [f"_e{j}", f"_a{j}"]
@@ -137,13 +128,39 @@ def walk_up(spark: SparkSession, org: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pairs, ends
 
 
+def chain_ends(org: DataFrame) -> DataFrame:
+    """Per row: _top (the chain's last row) and _depth (steps to it); both null in or below a cycle.
+
+    Each round joins every open row with the row it has reached and so doubles
+    its step. A row is closed as soon as it reaches a top, so the many rows below
+    one top never meet there. Only chains that run into a cycle stay open.
+    """
+    nodes = parent_edges(org).select("_id", "_pid")
+    parents = nodes.select(F.col("_id").alias("_to"), F.col("_pid").isNull().alias("_closed"))
+    reached = written(
+        nodes.filter("_pid is not null").select("_id", F.col("_pid").alias("_to"), F.lit(1).alias("_depth"))
+        .join(parents, "_to"), "org_reached")
+    still_open = reached.filter("not _closed").count()
+    while still_open:
+        further = reached.select(F.col("_id").alias("_to"), F.col("_to").alias("_next"),
+                                 F.col("_depth").alias("_more"), F.col("_closed").alias("_ends"))
+        stepped = reached.filter("not _closed").join(further, "_to").select(
+            F.col("_next").alias("_to"), "_id", (F.col("_depth") + F.col("_more")).alias("_depth"),
+            F.col("_ends").alias("_closed"))
+        reached = written(reached.filter("_closed").unionByName(stepped), "org_reached")
+        before, still_open = still_open, reached.filter("not _closed").count()
+        if still_open == before:
+            break
+    tops = nodes.filter("_pid is null").select("_id", F.col("_id").alias("_top"), F.lit(0).alias("_depth"))
+    return tops.unionByName(reached.filter("_closed").select("_id", F.col("_to").alias("_top"), "_depth"))
+
+
 def depth_check(spark: SparkSession, org: DataFrame) -> DataFrame:
     """Stored level against the true depth of the chain; broken links and cycles."""
-    _, ends = walk_up(spark, org)
     tops = _node(org).select(F.col("_id").alias("_top"),
                              F.col("supervisor_user_id").isNotNull().alias("_top_has_sup"))
-    info = ends.join(tops, "_top", "left")
-    status = (F.when(F.col("_cycle"), "cycle")
+    info = chain_ends(org).join(tops, "_top")
+    status = (F.when(F.col("_top").isNull(), "cycle")
               .when(F.col("_top_has_sup"), "broken")
               .otherwise("ok"))
     rows = _node(org).join(info, "_id", "left")

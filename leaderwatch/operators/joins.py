@@ -1,8 +1,7 @@
-"""Join helpers: size-checked broadcasts and left joins that keep null keys local.
+"""Join helpers: left joins that spread null keys, and the first row of each group.
 
-``broadcast_if_small`` broadcasts a side only after proving it holds at most
-``max_rows`` rows; beyond that the join stays a shuffle join and adaptive
-execution picks the strategy from runtime sizes.
+Spark broadcasts a side by its size in bytes, known from the files or, with
+adaptive execution, once it has been computed; no job asks for it.
 
 ``left_join_keyed`` salts rows whose join key is null: they can never
 match, and shuffling them unsalted would send every one of them to the
@@ -16,30 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                       small: bool | None = None) -> DataFrame:
-    """``broadcast(df)`` when its row count is proven small, else ``df`` unchanged.
-
-    ``small`` passes a proof the caller already holds (a count of the same
-    rows or a superset); otherwise at most ``max_rows + 1`` rows are counted.
-    """
-    if small is None:
-        small = row_count_at_most(df, max_rows)
-    return F.broadcast(df) if small else df
-
-
 def left_join_keyed(left: DataFrame, right: DataFrame, left_key: Column,
                     right_key: Column, right_columns: Sequence[str],
-                    key_name: str = "_jk", broadcast_right: bool = False) -> DataFrame:
+                    key_name: str = "_jk") -> DataFrame:
     """Left equi-join on ``left_key == right_key`` that spreads null keys.
 
     Returns all left columns plus ``right_columns``; left rows whose key is
@@ -48,8 +26,6 @@ def left_join_keyed(left: DataFrame, right: DataFrame, left_key: Column,
     rows carry a salt (a hash of the row) in a second join key: they are
     spread over all partitions instead of meeting in the one that hashes
     null, and the salt is deterministic so a retried task places them alike.
-    ``broadcast_right`` broadcasts the right side; pass it only when the
-    caller has proven that side small (see ``row_count_at_most``).
     """
     lk, rk, ls, rs = f"{key_name}_l", f"{key_name}_r", f"{key_name}_ls", f"{key_name}_rs"
     salt = F.when(F.col(lk).isNull(), F.xxhash64(*[F.col(c) for c in left.columns])).otherwise(
@@ -57,8 +33,6 @@ def left_join_keyed(left: DataFrame, right: DataFrame, left_key: Column,
     keyed = left.withColumn(lk, left_key).withColumn(ls, salt)
     right_side = (right.select(right_key.alias(rk), *right_columns)
                   .filter(F.col(rk).isNotNull()).withColumn(rs, F.lit(0).cast("bigint")))
-    if broadcast_right:
-        right_side = F.broadcast(right_side)
     return (keyed.join(right_side, (F.col(lk) == F.col(rk)) & (F.col(ls) == F.col(rs)), "left")
             .drop(lk, rk, ls, rs))
 

@@ -7,13 +7,15 @@ the copy from the latest pull; later jobs read that table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import utc_wallclock_as_instant
+from ..session import written
 from ..sources.manifest import FEED_QUESTIONNAIRE
 from ..sources.tables import SCHEMAS
-from .joins import broadcast_if_small
 
 OBSERVATION_COLUMNS = [f.name for f in SCHEMAS["observations"].fields]
 CURATED_COLUMNS = ["obs_id", "feed", "week_start", "pull_id", "questionnaire_id",
@@ -39,7 +41,7 @@ def curate_observations(obs: DataFrame, pulls: DataFrame) -> DataFrame:
     pull_copies counts the obs_id's rows over all pulls, repeats included.
     feed, week_start and scope come from the chosen pull.
     """
-    tags = broadcast_if_small(pulls.select("pull_id", "run_id", "feed", "week_start", "scope"))
+    tags = pulls.select("pull_id", "run_id", "feed", "week_start", "scope")
     tagged = obs.join(tags, "pull_id", "left")
     order = [F.desc_nulls_last("run_id"), F.desc("pull_id"), F.desc("submitted_at"),
              F.asc_nulls_last("comments")]
@@ -55,6 +57,28 @@ def curate_observations(obs: DataFrame, pulls: DataFrame) -> DataFrame:
     return chosen.join(copies, "obs_id").select(*CURATED_COLUMNS, "scope")
 
 
+def current_values(obs: DataFrame, pulls: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """obs_id, feed, week_start, scope and ``columns`` of :func:`curate_observations`.
+
+    Only these columns are read and moved. Copies within the latest pull nearly
+    always agree in them; the few observations whose copies don't are looked up
+    in the full curation, which compares every column.
+    """
+    columns = [c for c in columns if c not in ("obs_id", "submitted_at")]
+    rows = obs.select("obs_id", "pull_id", "submitted_at", *columns).join(
+        pulls.select("pull_id", "run_id", "feed", "week_start", "scope"), "pull_id", "left")
+    newest = Window.partitionBy("obs_id").orderBy(
+        F.desc_nulls_last("run_id"), F.desc("pull_id"), F.desc("submitted_at"))
+    out = ["obs_id", "feed", "week_start", "scope", "submitted_at", *columns]
+    latest = rows.withColumn("_rank", F.rank().over(newest)).filter("_rank = 1").select(*out).distinct()
+    counted = latest.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("obs_id")))
+    unclear = written(counted.filter("_n > 1").select("obs_id").distinct(), "unclear_observations")
+    if unclear.isEmpty():
+        return latest
+    compared = curate_observations(obs.join(unclear, "obs_id", "left_semi"), pulls).select(*out)
+    return latest.join(unclear, "obs_id", "left_anti").unionByName(compared)
+
+
 def observation_quarantine(obs: DataFrame, pulls: DataFrame) -> DataFrame:
     """One row per (landed row, broken rule); repeats are kept.
 
@@ -62,7 +86,7 @@ def observation_quarantine(obs: DataFrame, pulls: DataFrame) -> DataFrame:
     bad_type, negative_count and outside_week. Nulls other than the observer
     break no rule.
     """
-    tags = broadcast_if_small(pulls.select("pull_id", "feed", "week_start", "week_end"))
+    tags = pulls.select("pull_id", "feed", "week_start", "week_end")
     tagged = obs.join(tags, "pull_id", "left")
     expected_q = F.lit(None).cast("int")
     for feed, q in FEED_QUESTIONNAIRE.items():

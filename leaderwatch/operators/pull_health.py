@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.manifest import FEEDS, export_manifest_scan
 from ..sources.tables import SCHEMAS
-from .joins import broadcast_if_small
 
 ROSTER_ALL = [f.name for f in SCHEMAS["roster_export"].fields]
 OBS_ALL = [f.name for f in SCHEMAS["observations"].fields]
@@ -47,9 +44,9 @@ def source_file_consistency(pulls: DataFrame, roster: DataFrame, obs: DataFrame)
     info = pulls.select("pull_id", "scope", "feed", "week_start", "week_end").join(
         manifest, "pull_id")
     parts = F.split("source_file", "/")
-    span = F.split(F.element_at(parts, 4), "_")
-    leaf = F.element_at(parts, 5)
-    j = files.join(broadcast_if_small(info.withColumn("_known", F.lit(True))), "pull_id", "left")
+    span = F.split(F.try_element_at(parts, F.lit(4)), "_")
+    leaf = F.try_element_at(parts, F.lit(5))
+    j = files.join(info.withColumn("_known", F.lit(True)), "pull_id", "left")
 
     def differs(a, b):
         return ~F.coalesce(a.eqNullSafe(b), F.lit(False))
@@ -57,10 +54,10 @@ def source_file_consistency(pulls: DataFrame, roster: DataFrame, obs: DataFrame)
     url_ok = ((F.col("status") == "ok") & F.col("source_file").isNotNull()
               & F.col("url").endswith(F.col("source_file")))
     problem = (F.when(F.col("_known").isNull(), "unknown_pull")
-               .when(differs(F.element_at(parts, 2), F.col("scope")), "scope")
-               .when(differs(F.element_at(parts, 3), F.col("feed")), "feed")
-               .when(differs(F.element_at(span, 1), F.date_format("week_start", "yyyy-MM-dd"))
-                     | differs(F.element_at(span, 2), F.date_format("week_end", "yyyy-MM-dd")),
+               .when(differs(F.try_element_at(parts, F.lit(2)), F.col("scope")), "scope")
+               .when(differs(F.try_element_at(parts, F.lit(3)), F.col("feed")), "feed")
+               .when(differs(F.try_element_at(span, F.lit(1)), F.date_format("week_start", "yyyy-MM-dd"))
+                     | differs(F.try_element_at(span, F.lit(2)), F.date_format("week_end", "yyyy-MM-dd")),
                      "week")
                .when(differs(F.regexp_replace(leaf, r"\.csv$", ""),
                              F.col("pull_id").cast("string")), "pull_id")
@@ -69,22 +66,20 @@ def source_file_consistency(pulls: DataFrame, roster: DataFrame, obs: DataFrame)
             .select("pull_id", "source_file", "problem"))
 
 
-def pull_completeness(pulls: DataFrame, roster: DataFrame, obs: DataFrame,
-                      runs: list[tuple[int, dt.date]]) -> DataFrame:
+def pull_completeness(pulls: DataFrame, roster: DataFrame, obs: DataFrame) -> DataFrame:
     """Expected (run, scope, feed, week) exports that are missing, unusable or empty.
 
-    ``runs`` lists each run with its newest week; every scope seen in the
-    manifest is expected in every run, for all feeds and the three weeks
-    ending at the run's newest week.
+    Every scope seen in the manifest is expected in every run, for all feeds
+    and the three weeks ending at the run's newest week.
     """
-    run_cells = F.array(*[
-        F.struct(F.lit(rid).cast("bigint").alias("run_id"),
-                 F.lit(FEEDS[f]).alias("feed"),
-                 F.lit(newest - dt.timedelta(days=7 * k)).alias("week_start"))
-        for rid, newest in runs for f in range(len(FEEDS)) for k in range(3)])
-    scopes = pulls.select("scope").distinct()
-    expected = scopes.select("scope", F.explode(run_cells).alias("c")).select(
-        "c.run_id", "scope", "c.feed", "c.week_start")
+    runs = (pulls.filter("run_id is not null").groupBy("run_id").agg(F.max("week_start").alias("_newest"))
+            .filter("_newest is not null"))
+    # All scopes as one list: there are as many as business units.
+    scopes = pulls.agg(F.collect_set(F.struct("scope")).alias("s")).first().s
+    expected = (runs.withColumn("scope", F.explode(F.array(*[F.lit(s.scope).cast("string") for s in scopes])))
+                .withColumn("feed", F.explode(F.array(*[F.lit(f) for f in FEEDS])))
+                .withColumn("_back", F.explode(F.array(*[F.lit(7 * k) for k in range(3)])))
+                .select("run_id", "scope", "feed", F.date_sub("_newest", F.col("_back")).alias("week_start")))
     landed = (roster.select("pull_id").unionByName(obs.select("pull_id"))
               .groupBy("pull_id").agg(F.count(F.lit(1)).alias("_rows")))
     status = export_manifest_scan(pulls).select("pull_id", "status")
@@ -104,23 +99,17 @@ def pull_completeness(pulls: DataFrame, roster: DataFrame, obs: DataFrame,
         *keys, "problem")
 
 
-def run_newest_weeks(pulls: DataFrame) -> list[tuple[int, dt.date]]:
-    """Each run with its newest week: one small row per weekly run."""
-    rows = pulls.groupBy("run_id").agg(F.max("week_start").alias("w")).collect()
-    return sorted((int(r.run_id), r.w) for r in rows if r.run_id is not None and r.w is not None)
-
-
 def unmatched_observers(obs: DataFrame, current: DataFrame, roster: DataFrame) -> DataFrame:
     """Observation rows of current pulls whose observer is null or on no roster that week."""
     cur = current.select("pull_id", "feed", "week_start")
     comp = cur.filter(F.col("feed") == "compliance").select("pull_id", "week_start")
     leaders = (roster.select("pull_id", "sap_id").filter(F.col("sap_id").isNotNull())
-               .join(broadcast_if_small(comp), "pull_id")
+               .join(comp, "pull_id")
                .select("week_start", F.col("sap_id").alias("observer_employee_id")).distinct())
-    rows = (obs.select("pull_id", "observer_employee_id")
-            .join(broadcast_if_small(cur.filter(F.col("feed") != "compliance")), "pull_id"))
-    known = rows.filter(F.col("observer_employee_id").isNotNull()).join(
-        leaders, ["week_start", "observer_employee_id"], "left_anti")
-    unknown = known.unionByName(rows.filter(F.col("observer_employee_id").isNull()))
-    return (unknown.groupBy("week_start", "feed", "observer_employee_id")
-            .agg(F.count(F.lit(1)).alias("obs_rows")))
+    # Counted before the join, so an observer with very many rows is one row in it.
+    counts = (obs.select("pull_id", "observer_employee_id")
+              .join(cur.filter(F.col("feed") != "compliance"), "pull_id")
+              .groupBy("week_start", "feed", "observer_employee_id")
+              .agg(F.count(F.lit(1)).alias("obs_rows")))
+    return (counts.join(leaders, ["week_start", "observer_employee_id"], "left_anti")
+            .select("week_start", "feed", "observer_employee_id", "obs_rows"))

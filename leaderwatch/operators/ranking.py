@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
-from .joins import broadcast_if_small
 
 HOT_GROUP_ROWS = 1_000_000
 
@@ -35,7 +34,7 @@ def number_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[st
     group = list(group)
     sort = [F.asc_nulls_last(c) for c in order]
     sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias(size_alias))
-    sized = df.join(broadcast_if_small(sizes), group)
+    sized = df.join(sizes, group)
     w = Window.partitionBy(*group).orderBy(*sort)
     if sizes.filter(F.col(size_alias) > hot_rows).limit(1).count() == 0:
         return sized.withColumn(alias, F.row_number().over(w))

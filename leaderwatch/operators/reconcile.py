@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .ranking import number_within_groups
+
 
 def copies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct rows over ``columns`` with their number of copies (_n)."""
@@ -115,8 +117,18 @@ def column_diff_names(left: DataFrame, right: DataFrame) -> list[str]:
     return sorted(lcols ^ rcols)
 
 
-def tables_equal(left: DataFrame, right: DataFrame) -> DataFrame:
-    """One row: same_columns (names, order, types), same_rows (multiset), equal."""
+def with_positions(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Rows with their place in the table's order; rows equal in ``order`` go by their other columns."""
+    rest = [c for c in df.columns if c not in order]
+    return number_within_groups(df.withColumn("_table", F.lit(0)), ["_table"], [*order, *rest]).drop("_table", "_size")
+
+
+def tables_equal(left: DataFrame, right: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """One row: same_columns (names, order, types), same_rows (multiset), equal.
+
+    With ``order``, columns that put the rows in sequence, rows must also be
+    equal place by place; the order columns' own values needn't be.
+    """
     same_columns = ([(f.name, f.dataType) for f in left.schema.fields]
                     == [(f.name, f.dataType) for f in right.schema.fields])
     shared = [c for c in left.columns if c in right.columns]
@@ -124,6 +136,9 @@ def tables_equal(left: DataFrame, right: DataFrame) -> DataFrame:
         return left.agg(F.count(F.lit(1)).alias("_n")).select(
             F.lit(same_columns).alias("same_columns"), F.lit(False).alias("same_rows"),
             F.lit(False).alias("equal"))
+    if order:
+        left, right = (with_positions(df, order).drop(*order) for df in (left, right))
+        shared = left.columns
     weighted = (left.select(*shared, F.lit(1).alias("_w"))
                 .unionByName(right.select(*[F.col(c).cast(left.schema[c].dataType).alias(c) for c in shared],
                                           F.lit(-1).alias("_w"))))

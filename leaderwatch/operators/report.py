@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import ascii_upper
 from ..sources.tables import REPORT_COLUMNS, ROSTER_COLUMNS, TARGET_ATTRIBUTES
-from .joins import broadcast_if_small, left_join_keyed
+from .joins import left_join_keyed
 
 GROUP_COLUMNS = ["week_start"] + ROSTER_COLUMNS + TARGET_ATTRIBUTES
 
@@ -37,15 +37,14 @@ def attach_targets(roster: DataFrame, org: DataFrame, target: DataFrame) -> Data
                            ["target_user_id", *TARGET_ATTRIBUTES], "_tgt")
 
 
-def observation_counts(obs: DataFrame, feed_pulls: DataFrame,
-                       small: bool | None = None) -> DataFrame:
+def observation_counts(obs: DataFrame, feed_pulls: DataFrame) -> DataFrame:
     """Observation rows per (week_start, observer) split into paired and pandemic.
 
     ``feed_pulls`` holds pull_id, feed and week_start of the pulls to count.
     Repeated rows count each time; rows without an observer are left out.
     """
-    pulls = broadcast_if_small(feed_pulls.filter(F.col("feed").isin("paired", "pandemic"))
-                               .select("pull_id", "feed", "week_start"), small=small)
+    pulls = feed_pulls.filter(F.col("feed").isin("paired", "pandemic")).select(
+        "pull_id", "feed", "week_start")
     return (obs.select("pull_id", "observer_employee_id")
             .filter(F.col("observer_employee_id").isNotNull())
             .join(pulls, "pull_id")
@@ -60,8 +59,7 @@ def report_groups(enriched: DataFrame) -> DataFrame:
 
 
 def build_report(roster: DataFrame, obs: DataFrame, feed_pulls: DataFrame, org: DataFrame,
-                 target: DataFrame, fanout: str = "multiply",
-                 pulls_small: bool | None = None) -> DataFrame:
+                 target: DataFrame, fanout: str = "multiply") -> DataFrame:
     """The 18-column report (17 warehouse columns plus week_start).
 
     ``roster`` is cleaned roster rows with week_start; ``feed_pulls`` the
@@ -71,7 +69,7 @@ def build_report(roster: DataFrame, obs: DataFrame, feed_pulls: DataFrame, org:
     if fanout not in ("multiply", "once"):
         raise ValueError("fanout must be 'multiply' or 'once'")
     groups = report_groups(attach_targets(roster, org, target))
-    counts = observation_counts(obs, feed_pulls, pulls_small).withColumnRenamed(
+    counts = observation_counts(obs, feed_pulls).withColumnRenamed(
         "observer_employee_id", "sap_id")
     joined = groups.join(counts, ["week_start", "sap_id"], "left")
     m = F.col("m") if fanout == "multiply" else F.lit(1)

@@ -1,8 +1,13 @@
-"""Observation jobs: curation, validity, activity counts, sketches and pull health."""
+"""Observation jobs: curation, validity, activity counts, sketches and pull health.
+
+``curate_observations`` writes one current row per observation. The jobs that count
+or summarise observations take the path of that table as ``curated``.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +21,17 @@ from ..sources.tables import Tables
 DEFAULT_AS_OF = dt.date(2024, 4, 3)
 
 
-def curated(tables: Tables) -> DataFrame:
-    return observations.curate_observations(tables.observations, tables.export_pulls)
+def current_observations(tables: Tables, columns: Sequence[str], curated: str | None = None) -> DataFrame:
+    """obs_id, feed, week_start, scope, submitted_at and ``columns`` of every current observation.
+
+    They are read from the table that ``curate_observations`` wrote at ``curated``,
+    or worked out from the landed rows.
+    """
+    if curated is None:
+        return observations.current_values(tables.observations, tables.export_pulls, columns)
+    names = dict.fromkeys(["obs_id", "feed", "week_start", "scope", "submitted_at", *columns])
+    scopes = tables.export_pulls.select("pull_id", "scope")
+    return tables.spark.read.parquet(curated).join(scopes, "pull_id", "left").select(*names)
 
 
 def _as_date(value) -> dt.date:
@@ -32,7 +46,8 @@ def curate_observations(spark: SparkSession, folder: str, output: str | None = N
     The write replaces the whole output, so a rerun or a restart after a
     stop gives the same table.
     """
-    rows = curated(Tables(spark, folder)).drop("scope")
+    tables = Tables(spark, folder)
+    rows = observations.curate_observations(tables.observations, tables.export_pulls).drop("scope")
     target = output or work_path(spark, "curated_observations")
     # A full rewrite: every week folder of the output is replaced.
     (rows.sortWithinPartitions("week_start").write.mode("overwrite")
@@ -55,9 +70,10 @@ def duplicate_observation_rows(spark: SparkSession, folder: str) -> DataFrame:
     return observations.duplicate_observation_rows(Tables(spark, folder).observations)
 
 
-def observation_week_labels(spark: SparkSession, folder: str) -> DataFrame:
+def observation_week_labels(spark: SparkSession, folder: str, curated: str | None = None) -> DataFrame:
     """Each curated observation's week, label, local submission time and lag."""
-    return activity.observation_week_labels(curated(Tables(spark, folder)))
+    rows = current_observations(Tables(spark, folder), ["observed_at"], curated)
+    return activity.observation_week_labels(rows)
 
 
 def late_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,45 +83,53 @@ def late_observations(spark: SparkSession, folder: str) -> DataFrame:
     return activity.late_observations(tables.observations, pulls, manifest.latest_pulls(pulls))
 
 
-def observer_weekly_counts(spark: SparkSession, folder: str) -> DataFrame:
+def observer_weekly_counts(spark: SparkSession, folder: str, curated: str | None = None) -> DataFrame:
     """Observations per observer, feed and week with a trailing four-week mean."""
-    return activity.observer_weekly_counts(curated(Tables(spark, folder)))
+    rows = current_observations(Tables(spark, folder), ["observer_employee_id"], curated)
+    return activity.observer_weekly_counts(rows)
 
 
-def top_observers_per_week(spark: SparkSession, folder: str) -> DataFrame:
+def top_observers_per_week(spark: SparkSession, folder: str, curated: str | None = None) -> DataFrame:
     """The ten most active observers per scope and week."""
-    return activity.top_observers(curated(Tables(spark, folder)), 10)
+    rows = current_observations(Tables(spark, folder), ["observer_employee_id"], curated)
+    return activity.top_observers(rows, 10)
 
 
-def site_risk_summary(spark: SparkSession, folder: str) -> DataFrame:
+def site_risk_summary(spark: SparkSession, folder: str, curated: str | None = None) -> DataFrame:
     """Safe and at-risk counts per site and week."""
-    return activity.site_risk_summary(curated(Tables(spark, folder)))
+    rows = current_observations(Tables(spark, folder), ["site_code", "safe_count", "at_risk_count"], curated)
+    return activity.site_risk_summary(rows)
 
 
-def answer_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+def answer_breakdown(spark: SparkSession, folder: str, curated: str | None = None) -> DataFrame:
     """Questionnaire answers per feed, question and value."""
-    return activity.answer_breakdown(curated(Tables(spark, folder)))
+    rows = current_observations(Tables(spark, folder), ["answers"], curated)
+    return activity.answer_breakdown(rows)
 
 
-def feed_window_counts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def feed_window_counts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, curated: str | None = None) -> DataFrame:
     """Observations per observer in the three calendar weeks up to ``as_of``."""
-    return activity.feed_window_counts(curated(Tables(spark, folder)), _as_date(as_of))
+    rows = current_observations(Tables(spark, folder), ["observed_at", "observer_employee_id"], curated)
+    return activity.feed_window_counts(rows, _as_date(as_of))
 
 
-def observer_feed_mix(spark: SparkSession, folder: str) -> DataFrame:
+def observer_feed_mix(spark: SparkSession, folder: str, curated: str | None = None) -> DataFrame:
     """Each observer's split between paired and pandemic observations."""
-    return activity.observer_feed_mix(curated(Tables(spark, folder)))
+    rows = current_observations(Tables(spark, folder), ["observer_employee_id"], curated)
+    return activity.observer_feed_mix(rows)
 
 
-def observation_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+def observation_volume_anomalies(spark: SparkSession, folder: str, curated: str | None = None) -> DataFrame:
     """Observer-weeks far above the observer's usual count."""
-    weekly = activity.observer_weekly_counts(curated(Tables(spark, folder)))
+    rows = current_observations(Tables(spark, folder), ["observer_employee_id"], curated)
+    weekly = activity.observer_weekly_counts(rows)
     return activity.volume_anomalies(weekly)
 
 
-def distinct_workers_per_observer_approx(spark: SparkSession, folder: str) -> DataFrame:
+def distinct_workers_per_observer_approx(spark: SparkSession, folder: str, curated: str | None = None) -> DataFrame:
     """Estimated distinct employees observed per observer and week."""
-    return activity.distinct_workers_approx(curated(Tables(spark, folder)))
+    rows = current_observations(Tables(spark, folder), ["observer_employee_id", "observed_employee_id"], curated)
+    return activity.distinct_workers_approx(rows)
 
 
 def weekly_active_observers_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,24 +138,27 @@ def weekly_active_observers_approx(spark: SparkSession, folder: str) -> DataFram
     return activity.active_observers_approx(tables.observations, tables.export_pulls)
 
 
-def submission_lag_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+def submission_lag_quantiles_approx(spark: SparkSession, folder: str, curated: str | None = None) -> DataFrame:
     """Approximate submission-delay quantiles per scope and feed."""
-    return activity.lag_quantiles_approx(curated(Tables(spark, folder)))
+    rows = current_observations(Tables(spark, folder), ["observed_at"], curated)
+    return activity.lag_quantiles_approx(rows)
 
 
 def observation_sample(spark: SparkSession, folder: str, fraction: float = 0.01,
-                       seed: int = 42) -> DataFrame:
+                       seed: int = 42, curated: str | None = None) -> DataFrame:
     """A reproducible one-percent sample of curated observations."""
-    return activity.sample_observations(curated(Tables(spark, folder)), fraction, seed)
+    rows = current_observations(Tables(spark, folder), ["observer_employee_id", "comments"], curated)
+    return activity.sample_observations(rows, fraction, seed)
 
 
-def observation_target_gap(spark: SparkSession, folder: str) -> DataFrame:
+def observation_target_gap(spark: SparkSession, folder: str, curated: str | None = None) -> DataFrame:
     """Observations made per leader-week against the expected weekly number."""
     tables = Tables(spark, folder)
     comp = manifest.latest_pulls(tables.export_pulls, with_count=False).filter(
         F.col("feed") == "compliance")
     raw = cleaning.tag_with_pulls(tables.roster_export, comp.select("pull_id", "week_start"))
-    return activity.observation_target_gap(raw, curated(tables))
+    rows = current_observations(tables, ["observer_employee_id"], curated)
+    return activity.observation_target_gap(raw, rows)
 
 
 def unmatched_observers(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,8 +186,7 @@ def pull_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Missing, unusable or empty exports of every run."""
     tables = Tables(spark, folder)
     pulls = tables.export_pulls
-    return pull_health.pull_completeness(pulls, tables.roster_export, tables.observations,
-                                         pull_health.run_newest_weeks(pulls))
+    return pull_health.pull_completeness(pulls, tables.roster_export, tables.observations)
 
 
 # ---------------------------------------------------------------- the same results in SQL

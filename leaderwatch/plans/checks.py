@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ ROSTER_COMPARED = list(ROSTER_EXPORT_COLUMNS)
 def run_raw_counts(tables: Tables, pulls: DataFrame) -> DataFrame:
     """Raw roster rows per compliance pull, repeats included (0 when none landed)."""
     comp = pulls.filter(F.col("feed") == "compliance").select("pull_id", "scope", "week_start")
-    landed = tables.roster_export.groupBy("pull_id").agg(F.count(F.lit(1)).alias("raw_count"))
+    landed = (reporting.rows_of(tables.roster_export, comp).groupBy("pull_id")
+              .agg(F.count(F.lit(1)).alias("raw_count")))
     return (comp.join(landed, "pull_id", "left")
             .select("pull_id", "scope", "week_start",
                     F.coalesce("raw_count", F.lit(0)).cast("bigint").alias("raw_count")))
@@ -29,7 +31,7 @@ def run_raw_counts(tables: Tables, pulls: DataFrame) -> DataFrame:
 def run_cleaned_counts(tables: Tables, pulls: DataFrame) -> DataFrame:
     """Rows the cleaning keeps per compliance pull (0 when none), with the run's newest week."""
     comp = pulls.filter(F.col("feed") == "compliance").select("pull_id", "scope", "week_start")
-    kept = (cleaning.normalize_roster(tables.roster_export, comp, keep=("pull_id",))
+    kept = (cleaning.normalize_roster(reporting.rows_of(tables.roster_export, comp), comp, keep=("pull_id",))
             .groupBy("pull_id").agg(F.count(F.lit(1)).alias("record_count")))
     newest = pulls.agg(F.max("week_start")).first()[0]
     return (comp.join(kept, "pull_id", "left")
@@ -53,12 +55,17 @@ def _as_ts(value):
 
 def roster_drift_check(spark: SparkSession, folder: str, run_id: int | None = None,
                        threshold: float = quality.DRIFT_THRESHOLD,
-                       baseline: str = "latest") -> DataFrame:
-    """Drift of each compliance pull's raw row count against the history baseline."""
+                       baseline: str = "latest", accept_drift: bool = True) -> DataFrame:
+    """Drift of each compliance pull's raw row count against the history baseline.
+
+    Unless ``accept_drift``, a failing week raises an error that names all failing weeks.
+    """
     tables = Tables(spark, folder)
     _, pulls = reporting.run_selection(tables, run_id)
     raw = run_raw_counts(tables, pulls).drop("pull_id")
-    return quality.drift_findings(raw, tables.compliance_history, threshold, baseline)
+    findings = quality.drift_findings(raw, tables.compliance_history, threshold, baseline)
+    quality.enforce_drift(findings, accept_drift)
+    return findings
 
 
 def latest_history_record(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,15 +82,16 @@ def roster_history_append(spark: SparkSession, folder: str, run_id: int | None =
                           run_ts=None, output: str | None = None) -> DataFrame:
     """The history table after appending one run's cleaned counts per scope and week.
 
-    The given history is copied to ``output`` (default a fresh folder), the
-    run's rows are appended, and the table is read back.
+    The run's rows are appended to the history at ``output`` (default a fresh
+    folder), which starts as a copy of the given history; the table is read back.
     """
     tables = Tables(spark, folder)
     _, pulls = reporting.run_selection(tables, run_id)
     ts = _as_ts(run_ts) or run_timestamp(pulls)
     rows = quality.history_rows(run_cleaned_counts(tables, pulls), ts)
     target = output or work_path(spark, "history")
-    tables.compliance_history.write.mode("overwrite").parquet(target)
+    if not history_sink.history_exists(spark, target):
+        tables.compliance_history.write.parquet(target)
     history_sink.append_history(rows, target)
     return history_sink.read_history(spark, target)
 
@@ -126,8 +134,7 @@ def roster_pull_pair(tables: Tables) -> DataFrame:
     chosen = ranked.filter((F.col("_pulls") >= 2) & (F.col("_rank") <= 2)).select(
         "pull_id", "scope", "week_start",
         F.when(F.col("_rank") == 1, "l").otherwise("r").alias("_side"))
-    from ..operators.joins import broadcast_if_small
-    return tables.roster_export.join(broadcast_if_small(chosen), "pull_id")
+    return tables.roster_export.join(chosen, "pull_id")
 
 
 def _sides(tables: Tables):
@@ -187,11 +194,13 @@ def schema_column_diff(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.column_diff(spark, tables.published_compliance, tables.roster_export)
 
 
-def tables_equal_check(spark: SparkSession, folder: str, edit: str | None = None) -> DataFrame:
+def tables_equal_check(spark: SparkSession, folder: str, edit: str | None = None,
+                       order: Sequence[str] = ()) -> DataFrame:
     """Whether the published table equals a copy of it with an optional one-row edit.
 
     ``edit`` is None, 'drop', 'duplicate' or 'change'; the edited row is the
-    first in (week_start, sap_id, name) order.
+    first in (week_start, sap_id, name) order. With ``order`` columns, rows
+    must also stand in the same sequence.
     """
     left = Tables(spark, folder).published_compliance
     right = left
@@ -207,20 +216,20 @@ def tables_equal_check(spark: SparkSession, folder: str, edit: str | None = None
                 first.withColumn("paired", F.col("paired") + 1).select(*REPORT_COLUMNS))
         else:
             raise ValueError("edit must be None, 'drop', 'duplicate' or 'change'")
-    return reconcile.tables_equal(left, right)
+    return reconcile.tables_equal(left, right, order)
 
 
 def reconcile_published_report(spark: SparkSession, folder: str) -> DataFrame:
     """The published table against a fresh backfill for the weeks both hold."""
     tables = Tables(spark, folder)
-    # The fresh backfill feeds four comparisons; compute it once.
+    # The fresh report of the published weeks feeds four comparisons; compute it once.
     checkpoint_root(spark)
-    fresh = reporting.report_for_pulls(tables, reporting.latest_selection(tables)).checkpoint()
     published = tables.published_compliance
+    held = [r.week_start for r in published.select("week_start").distinct().collect()]
+    pulls = reporting.latest_selection(tables).filter(F.col("week_start").isin(held))
+    fresh = reporting.report_for_pulls(tables, pulls).checkpoint()
     weeks = (fresh.select("week_start").distinct()
              .join(published.select("week_start").distinct(), "week_start"))
-    from ..operators.joins import broadcast_if_small
-    weeks = broadcast_if_small(weeks)
     left = published.join(weeks, "week_start", "left_semi")
     right = fresh.join(weeks, "week_start", "left_semi")
     compared = [c for c in REPORT_COLUMNS if c != "week_start"]
@@ -272,7 +281,8 @@ def _publish_batch(spark: SparkSession, tables: Tables, run_id: int | None, targ
     _, pulls = reporting.run_selection(tables, run_id)
     batch = reporting.report_for_pulls(tables, pulls)
     weeks = [r.week_start for r in pulls.select("week_start").distinct().collect()]
-    publish.write_published(tables.published_compliance, target)
+    if not publish.published_exists(spark, target):
+        publish.write_published(tables.published_compliance, target)
     before = {r.week_start: r.n for r in
               publish.week_counts(publish.read_published(spark, target), weeks).collect()}
     counts = publish.replace_weeks(batch, target, weeks)
@@ -283,8 +293,8 @@ def publish_replace_weeks(spark: SparkSession, folder: str, run_id: int | None =
                           output: str | None = None) -> DataFrame:
     """The published table after replacing the run's weeks with its fresh report.
 
-    The given published table is copied to ``output`` (default a fresh
-    folder), the batch's weeks are replaced, and the table is read back.
+    The weeks are replaced in the table at ``output`` (default a fresh folder),
+    which starts as a copy of the given published table.
     """
     tables = Tables(spark, folder)
     target = output or work_path(spark, "published")

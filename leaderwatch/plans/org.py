@@ -77,7 +77,7 @@ def org_depth_check(spark: SparkSession, folder: str) -> DataFrame:
 def org_subtree_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Descendants and subtree observations for every org row."""
     tables = Tables(spark, folder)
-    cur = observations.curate_observations(tables.observations, tables.export_pulls)
+    cur = observations.current_values(tables.observations, tables.export_pulls, ["observer_employee_id"])
     counts = (cur.filter(F.col("observer_employee_id").isNotNull())
               .groupBy("observer_employee_id").agg(F.count(F.lit(1)).alias("n")))
     return hierarchy.subtree_activity(spark, tables.org_people, tables.org_linked, counts)

@@ -7,11 +7,10 @@ session's checkpoint folder and return the table read back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, report
-from ..operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from ..session import work_path
 from ..sources import manifest
 from ..sources.tables import Tables
@@ -29,42 +28,25 @@ def latest_selection(tables: Tables) -> DataFrame:
     return manifest.latest_pulls(tables.export_pulls, with_count=False)
 
 
-def pull_facts(pulls: DataFrame) -> tuple[Column | None, bool]:
-    """A pushable pull_id range covering the selected pulls, and whether they are few.
+def rows_of(landed: DataFrame, pulls: DataFrame) -> DataFrame:
+    """``landed`` within the range of the pulls' ids.
 
-    Pull ids grow with time, so one run's pulls span a narrow id range and
-    the landed tables' row groups outside it are skipped at the scan; the
-    exact selection is still applied by the join with ``pulls``. The same
-    single aggregate counts the pulls, which proves whether they may be
-    broadcast.
+    Pull ids grow with time, so one run's pulls span a narrow range and row
+    groups outside it are skipped at the scan; joins with ``pulls`` make the
+    exact selection.
     """
-    lo, hi, n = pulls.agg(F.min("pull_id"), F.max("pull_id"), F.count(F.lit(1))).first()
-    small = n <= BROADCAST_MAX_ROWS
-    if lo is None:
-        return None, small
-    return F.col("pull_id").between(F.lit(lo), F.lit(hi)), small
-
-
-def pull_id_bounds(pulls: DataFrame) -> Column | None:
-    return pull_facts(pulls)[0]
+    first, last = pulls.agg(F.min("pull_id"), F.max("pull_id")).first()
+    return landed if first is None else landed.filter(F.col("pull_id").between(first, last))
 
 
 def cleaned_roster(tables: Tables, pulls: DataFrame, keep=()) -> DataFrame:
     comp = pulls.filter(F.col("feed") == "compliance")
-    bounds, small = pull_facts(comp)
-    roster = tables.roster_export if bounds is None else tables.roster_export.filter(bounds)
-    return cleaning.normalize_roster(roster, comp, keep, small=small)
+    return cleaning.normalize_roster(rows_of(tables.roster_export, comp), comp, keep)
 
 
 def report_for_pulls(tables: Tables, pulls: DataFrame, fanout: str = "multiply") -> DataFrame:
-    bounds, small = pull_facts(pulls)
-    roster, obs = tables.roster_export, tables.observations
-    if bounds is not None:
-        roster, obs = roster.filter(bounds), obs.filter(bounds)
-    clean = cleaning.normalize_roster(roster, pulls.filter(F.col("feed") == "compliance"),
-                                      small=small)
-    return report.build_report(clean, obs, pulls, tables.org_linked, tables.target_master,
-                               fanout, pulls_small=small)
+    return report.build_report(cleaned_roster(tables, pulls), rows_of(tables.observations, pulls), pulls,
+                               tables.org_linked, tables.target_master, fanout)
 
 
 # ---------------------------------------------------------------- queries
@@ -73,11 +55,8 @@ def write_run_quarantine(spark: SparkSession, tables: Tables, pulls: DataFrame,
                          output: str | None = None) -> str:
     """Write the rejected roster rows of the given pulls to a quarantine table."""
     comp = pulls.filter(F.col("feed") == "compliance").select("pull_id", "week_start")
-    bounds, small = pull_facts(comp)
-    roster = tables.roster_export if bounds is None else tables.roster_export.filter(bounds)
-    rows = cleaning.roster_quarantine(
-        roster.join(broadcast_if_small(comp.select("pull_id"), small=small), "pull_id",
-                    "left_semi"), comp, small=small)
+    roster = rows_of(tables.roster_export, comp).join(comp.select("pull_id"), "pull_id", "left_semi")
+    rows = cleaning.roster_quarantine(roster, comp)
     target = output or work_path(spark, "roster_quarantine")
     rows.write.mode("overwrite").parquet(target)
     return target

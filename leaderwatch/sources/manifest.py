@@ -6,7 +6,7 @@ export service's JSON reply; a usable one names the landed file in ``url``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import text_after
@@ -17,30 +17,29 @@ OBSERVATION_FEEDS = ["paired", "pandemic"]
 # Questionnaire each observation feed exports.
 FEED_QUESTIONNAIRE = {"paired": 5, "pandemic": 11}
 
-_ENVELOPE_SCHEMA = "url STRING, _corrupt_record STRING"
 
+def envelope_columns(envelope: Column) -> list[Column]:
+    """url, landed_path and status of an envelope's JSON text.
 
-def export_manifest_scan(pulls: DataFrame) -> DataFrame:
-    """Resolve each pull's envelope to the landed file path and classify it.
-
-    status is 'ok' (url present), 'no_url' (valid JSON without url),
-    'malformed' (not valid JSON) or 'missing' (no envelope). landed_path is
-    the url with everything up to and including the first '/files/' removed.
+    url is the top-level text field of that name. status is 'ok' (url present),
+    'no_url' (valid JSON without it), 'malformed' (not valid JSON) or 'missing'
+    (no envelope). landed_path is the url after the first '/files/'.
     """
-    parsed = F.from_json("envelope", _ENVELOPE_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    env = pulls.withColumn("_env", parsed)
-    bad_json = F.col("_env").isNull() | F.col("_env._corrupt_record").isNotNull()
-    url = F.when(~bad_json, F.col("_env.url"))
-    status = (F.when(F.col("envelope").isNull(), "missing")
-              .when(bad_json, "malformed")
-              .when(url.isNull(), "no_url")
-              .otherwise("ok"))
-    return (env.withColumn("url", url)
-            .withColumn("landed_path", text_after("url", "/files/"))
-            .withColumn("status", status)
-            .select("pull_id", "run_id", "scope", "feed", "week_start", "url",
-                    "landed_path", "status"))
+    # As the only element of a list, so that text after the JSON isn't ignored.
+    listed = F.try_parse_json(F.concat(F.lit("["), envelope, F.lit("]")))
+    value = F.try_variant_get(listed, "$[0]", "variant")
+    valid = value.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    field = F.try_variant_get(listed, "$[0].url", "variant")
+    url = F.when(valid & (F.schema_of_variant(field) == "STRING"), F.try_variant_get(listed, "$[0].url", "string"))
+    status = (F.when(envelope.isNull(), "missing").when(~valid, "malformed")
+              .when(url.isNull(), "no_url").otherwise("ok"))
+    return [url.alias("url"), text_after(url, "/files/").alias("landed_path"), status.alias("status")]
+
+
+def export_manifest_scan(pulls: DataFrame) -> DataFrame:
+    """Resolve each pull's envelope to the landed file path and classify it."""
+    return pulls.select("pull_id", "run_id", "scope", "feed", "week_start",
+                        *envelope_columns(F.col("envelope")))
 
 
 def latest_run_id(pulls: DataFrame) -> int:

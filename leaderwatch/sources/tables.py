@@ -108,3 +108,8 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.folder, name)
         return self._cache[name]
+
+    def replace(self, **tables: DataFrame) -> None:
+        """Use other DataFrames, with the declared columns, in place of the folder's tables."""
+        for name, df in tables.items():
+            self._cache[name] = check_columns(df, SCHEMAS[name], name)

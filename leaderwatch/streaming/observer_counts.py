@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.observations import curate_observations
+from ..operators.observations import current_values
 from .landing import land_batch, read_landed, read_stream, run_to_end
 
 COUNT_COLUMNS = ["observer_employee_id", "feed", "week_start", "observations"]
@@ -32,7 +32,7 @@ def recount_weeks(spark: SparkSession, landed_obs: DataFrame, pulls: DataFrame,
         return None, []
     in_weeks = (landed_obs.select("obs_id", "pull_id").join(tags, "pull_id")
                 .filter(F.col("week_start").isin(weeks)).select("obs_id").distinct())
-    chosen = curate_observations(landed_obs.join(in_weeks, "obs_id", "left_semi"), pulls)
+    chosen = current_values(landed_obs.join(in_weeks, "obs_id", "left_semi"), pulls, ["observer_employee_id"])
     counts = (chosen.filter(F.col("week_start").isin(weeks)
                             & F.col("observer_employee_id").isNotNull())
               .groupBy("observer_employee_id", "feed", "week_start")

@@ -2,11 +2,12 @@
 
 Roster and observation exports arrive as two file streams; the manifest,
 org link and target sheet are static. Every micro-batch is landed under its
-batch id. A landed pull restates its week when it is the newest pull of its
-(scope, feed, week) landed so far; the week is then rebuilt from the landed
-rows of each triple's current pull (per the manifest) and its partition of
-the output replaced. Once all input is consumed the output equals the
-all-weeks backfill, whatever the batching, order of arrival or restarts.
+batch id, with a small table of the pulls in it. A landed pull restates its
+week when it is the newest pull of its (scope, feed, week) landed so far: the
+week is rebuilt from the newest landed pulls and its partition of the output
+replaced. Once all input is consumed, weeks whose newest pull holds no rows
+are settled too, so the output equals the all-weeks backfill, whatever the
+batching, order of arrival or restarts.
 Each output week carries one marker row (null sap_id) so that a week whose
 rows all disappear is replaced too; ``read_report`` drops the markers.
 """
@@ -28,37 +29,29 @@ class StreamPaths:
         self.output = f"{work}{sep}report"
         self.roster = f"{work}{sep}landed_roster"
         self.obs = f"{work}{sep}landed_observations"
+        self.pulls = f"{work}{sep}landed_pulls"
         self.roster_checkpoint = f"{work}{sep}checkpoint_roster"
         self.obs_checkpoint = f"{work}{sep}checkpoint_observations"
 
 
-def _landed_pull_ids(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    parts = []
-    for landed, table in ((paths.roster, "roster_export"), (paths.obs, "observations")):
-        df = read_landed(spark, landed, table)
-        if df is not None:
-            parts.append(df.select("pull_id").distinct())
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
-
-
-def restated_weeks(spark: SparkSession, batch_pulls: DataFrame, landed_pulls: DataFrame,
-                   pulls: DataFrame) -> list:
-    """Weeks of batch pulls that are the newest landed pull of their triple."""
-    triple = ["scope", "feed", "week_start"]
-    landed = pulls.join(landed_pulls, "pull_id", "left_semi")
-    newest = latest_pulls(landed, with_count=False).select("pull_id")
-    hits = (pulls.join(batch_pulls, "pull_id", "left_semi")
-            .join(newest, "pull_id", "left_semi").select(*triple))
-    return sorted({r.week_start for r in hits.collect() if r.week_start is not None})
-
-
-def rebuild_weeks(spark: SparkSession, weeks: list, paths: StreamPaths, pulls: DataFrame,
-                  org: DataFrame, target: DataFrame) -> DataFrame:
-    """The report rows of ``weeks`` from the landed rows of each triple's current pull."""
-    current = latest_pulls(pulls, with_count=False).filter(F.col("week_start").isin(weeks))
+def landed_pulls(spark: SparkSession, paths: StreamPaths, pulls: DataFrame) -> DataFrame:
+    """The manifest rows of all pulls landed so far."""
+    seen = spark.read.schema("pull_id bigint").parquet(f"{paths.pulls}/*/*").distinct()
+    return pulls.join(seen, "pull_id", "left_semi")
+
+
+def restated_weeks(batch_pulls: DataFrame, current: DataFrame) -> list:
+    """Weeks of batch pulls that are among the newest landed pulls."""
+    hits = current.join(batch_pulls, "pull_id", "left_semi").select("week_start").distinct()
+    return sorted(r.week_start for r in hits.collect() if r.week_start is not None)
+
+
+def rebuild_weeks(spark: SparkSession, weeks: list, paths: StreamPaths, current: DataFrame,
+                  org: DataFrame, target: DataFrame) -> None:
+    """Replace the report rows of ``weeks`` by those of their current pulls."""
+    current = current.filter(F.col("week_start").isin(weeks))
+    # A few pulls per week; their ids keep the scans to the files that hold them.
+    wanted = F.col("pull_id").isin([r.pull_id for r in current.select("pull_id").collect()])
     roster = read_landed(spark, paths.roster, "roster_export")
     obs = read_landed(spark, paths.obs, "observations")
     if roster is None:
@@ -66,13 +59,14 @@ def rebuild_weeks(spark: SparkSession, weeks: list, paths: StreamPaths, pulls: D
     if obs is None:
         obs = spark.createDataFrame([], SCHEMAS["observations"])
     comp = current.filter(F.col("feed") == "compliance").select("pull_id", "week_start")
-    clean = cleaning.normalize_roster(roster, comp)
-    rows = report.build_report(clean, obs, current, org, target)
+    clean = cleaning.normalize_roster(roster.filter(wanted), comp)
+    rows = report.build_report(clean, obs.filter(wanted), current, org, target)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}"
                        for f in SCHEMAS["published_compliance"].fields)
     markers = spark.createDataFrame(
         [tuple([None] * 17 + [w]) for w in weeks], schema)
-    return rows.unionByName(markers)
+    (rows.unionByName(markers).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("week_start").parquet(paths.output))
 
 
 def read_report(spark: SparkSession, output: str) -> DataFrame:
@@ -86,20 +80,25 @@ def refresh_streams(spark: SparkSession, roster_stream: DataFrame, obs_stream: D
     """Run both streams to the end of their input; returns the report read back."""
     paths = StreamPaths(work)
 
-    def make(landed: str):
+    def make(name: str, landed: str):
         def process(batch: DataFrame, batch_id: int) -> None:
             session = batch.sparkSession
             land_batch(batch, landed, batch_id)
-            weeks = restated_weeks(session, batch.select("pull_id").distinct(),
-                                   _landed_pull_ids(session, paths), pulls)
+            batch_pulls = batch.select("pull_id").distinct()
+            land_batch(batch_pulls, f"{paths.pulls}/{name}", batch_id)
+            current = latest_pulls(landed_pulls(session, paths, pulls), with_count=False)
+            weeks = restated_weeks(batch_pulls, current)
             if weeks:
-                rows = rebuild_weeks(session, weeks, paths, pulls, org, target)
-                (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("week_start").parquet(paths.output))
+                rebuild_weeks(session, weeks, paths, current, org, target)
         return process
 
-    run_to_end(roster_stream, make(paths.roster), paths.roster_checkpoint)
-    run_to_end(obs_stream, make(paths.obs), paths.obs_checkpoint)
+    run_to_end(roster_stream, make("roster", paths.roster), paths.roster_checkpoint)
+    run_to_end(obs_stream, make("observations", paths.obs), paths.obs_checkpoint)
+    final = latest_pulls(pulls, with_count=False)
+    empty = final.join(landed_pulls(spark, paths, pulls), "pull_id", "left_anti").select("week_start").distinct()
+    weeks = [r.week_start for r in empty.collect() if r.week_start is not None]
+    if weeks:
+        rebuild_weeks(spark, weeks, paths, final, org, target)
     return read_report(spark, paths.output)
 
 
