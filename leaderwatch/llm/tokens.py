@@ -16,7 +16,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import cache, partial
-from itertools import chain, compress, count, islice, repeat
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -26,35 +26,36 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from leaderwatch.llm.words import groups_by_size
+from leaderwatch.llm.words import byte_table, groups_by_size, word_hashes
 
 #: Words whose ids a worker remembers.
-REMEMBERED = 200_000
+REMEMBERED = 1_500_000
 #: Text bytes encoded at a time.
 GROUP = 3 << 20
 #: Bytes of a row group and of a page.
 ROW_GROUP, PAGE = 16 << 20, 256 << 10
-#: Stands for the end of a document among the words.
-END = b" "
+#: Hash that stands for the end of a document among the words.
+END = np.uint64(1)
+LOWER = byte_table(lower=True)
 
 
 def parts_of(word: bytes) -> tuple[bytes, bytes]:
-    """A word without its closing stops and commas, and those, which are always encoded apart.
+    """A word without its closing stops and commas, and those, which are always encoded apart."""
+    core = word.rstrip(b".,")
+    return (core, word[len(core):]) if core[-1:].isalnum() else (word, b"")
 
-    Case is folded as the vocabulary does. Words that may hold a special token stay as they are.
-    """
-    if b"<|" in word:
-        return word, b""
-    lower = word.lower()
-    core = lower.rstrip(b".,")
-    return (core, lower[len(core):]) if core[-1:].isalnum() else (lower, b"")
+
+def ragged(values: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The stretches of ``values`` from ``firsts``, one after another."""
+    ends = np.cumsum(sizes)
+    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(firsts - (ends - sizes), sizes)]
 
 
 class WordEncoder:
-    """Token ids of white-space separated words; the vocabulary never joins words.
+    """Token ids of white-space separated words; the vocabulary folds case and never joins words.
 
-    ``words`` numbers the known words, ``pairs`` has the two parts of each, and
-    ``parts`` numbers the parts, whose ids lie one after another in ``flat``.
+    Known words are found by their 64-bit hash in the sorted ``keys``; their ids
+    are a stretch of ``flat``, in the order in which they were learned.
     """
 
     def __init__(self, vocabulary: str, end_id: int) -> None:
@@ -62,68 +63,84 @@ class WordEncoder:
         tokens = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(tokens.values()) + 1, bool)
         self.ends_word[[i for t, i in tokens.items() if t.endswith("</w>")]] = True
-        self.words, self.pairs = {END: 0}, np.array([[1, 0]])
-        self.parts, self.sizes = {b"": 0, END: 1}, np.array([0, 1])
-        self.flat = np.array([end_id], np.int32)
+        self.end_id, self.flat = end_id, np.array([end_id], np.int32)
+        self.keys, self.firsts, self.sizes = np.array([END]), np.array([0]), np.array([1])
 
     def ids_of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and how many each has."""
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64, len(found))
-
-    def learn_parts(self, parts: list[bytes]) -> None:
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.int32, sizes.sum()), sizes
+
+    def add(self, keys: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
+        order = np.argsort(keys)
+        at = np.searchsorted(self.keys, keys[order])
+        self.keys = np.insert(self.keys, at, keys[order])
+        self.firsts = np.insert(self.firsts, at, (len(self.flat) + np.cumsum(sizes) - sizes)[order])
+        self.sizes = np.insert(self.sizes, at, sizes[order])
+        self.flat = np.concatenate([self.flat, ids])
+
+    def places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the words stand in ``keys``, and which aren't there."""
+        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
+        return at, np.flatnonzero(self.keys[at] != hashes)
+
+    def learn_parts(self, parts: list[bytes], hashes: np.ndarray) -> None:
         texts = [p.decode() for p in parts]
         # Words of letters alone end with the one id that ends a word, so many are encoded as one text.
-        plain = [t.isalpha() for t in texts]
+        plain = np.fromiter(map(str.isalpha, texts), bool, len(texts))
         letters = list(compress(texts, plain))
         ids, _ = self.ids_of([" ".join(letters[i : i + 250]) for i in range(0, len(letters), 250)])
         ends = np.flatnonzero(self.ends_word[ids]) + 1
-        if len(ends) != len(letters):
-            plain = [False] * len(texts)
-            ids, ends = ids[:0], ends[:0]
-        others = [not p for p in plain]
-        more, sizes = self.ids_of(list(compress(texts, others)))
-        for part in chain(compress(parts, plain), compress(parts, others)):
-            self.parts[part] = len(self.parts)
-        self.flat = np.concatenate([self.flat, ids, more])
-        self.sizes = np.concatenate([self.sizes, np.diff(ends, prepend=0), sizes])
-
-    def learn(self, words: list[bytes]) -> None:
+        if len(ends) == len(letters):
+            self.add(hashes[plain], ids, np.diff(ends, prepend=0))
+        else:
+            plain[:] = False
+        self.add(hashes[~plain], *self.ids_of(list(compress(texts, ~plain))))
+
+    def learn(self, words: list[bytes], hashes: np.ndarray) -> None:
         pairs = [parts_of(w) for w in words]
-        new = [p for p in set(chain.from_iterable(pairs)) if p not in self.parts]
+        parts = list(set(chain.from_iterable(pairs)) - {b""})
+        part_hashes = word_hashes(b" ".join(parts))[0]
+        new = self.places(part_hashes)[1]
         for at in range(0, len(new), 1 << 15):
-            self.learn_parts(new[at : at + (1 << 15)])
-        numbers = np.fromiter(map(self.parts.__getitem__, chain.from_iterable(pairs)), np.int64, 2 * len(pairs))
-        self.pairs = np.concatenate([self.pairs, numbers.reshape(-1, 2)])
-        self.words.update(zip(words, count(len(self.words))))
+            chosen = new[at : at + (1 << 15)]
+            self.learn_parts([parts[i] for i in chosen.tolist()], part_hashes[chosen])
+        joined = np.flatnonzero(np.fromiter((bool(tail) for _, tail in pairs), bool, len(pairs)))
+        both = word_hashes(b" ".join(chain.from_iterable(pairs[i] for i in joined.tolist())))[0]
+        at = self.places(both)[0]
+        self.add(hashes[joined], ragged(self.flat, self.firsts[at], self.sizes[at]),
+                 self.sizes[at].reshape(-1, 2).sum(axis=1))
 
     def forget(self) -> None:
-        """Keep the words and parts learned first, which are the frequent ones."""
-        keep = REMEMBERED // 2
-        self.parts = dict(islice(self.parts.items(), keep))
-        self.flat, self.sizes = self.flat[: self.sizes[:keep].sum()], self.sizes[:keep]
-        known = np.flatnonzero((self.pairs < keep).all(axis=1))[:REMEMBERED]
-        words = list(self.words)
-        self.words, self.pairs = {words[i]: n for n, i in enumerate(known.tolist())}, self.pairs[known]
+        """Keep the words learned first, which are the frequent ones."""
+        last = np.sort(self.firsts)[REMEMBERED // 2]
+        kept = self.firsts < last
+        self.keys, self.firsts, self.sizes = self.keys[kept], self.firsts[kept], self.sizes[kept]
+        self.flat = self.flat[:last]
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and where each text's ids start (n + 1 offsets)."""
-        split = [[*(t or "").encode().split(), END] for t in texts]
-        words = list(chain.from_iterable(split))
-        numbers = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
-        missing = np.flatnonzero(numbers < 0).tolist()
-        if missing:
-            unknown = [words[i] for i in missing]
-            self.learn(list(dict.fromkeys(unknown)))
-            numbers[missing] = np.fromiter(map(self.words.__getitem__, unknown), np.int64, len(missing))
-        parts = self.pairs[numbers].ravel()
-        lengths = self.sizes[parts]
-        ends = np.append(0, np.cumsum(lengths))
-        firsts = np.cumsum(self.sizes) - self.sizes
-        ids = self.flat[np.arange(ends[-1]) + np.repeat(firsts[parts] - ends[:-1], lengths)]
-        if len(self.words) > 2 * REMEMBERED:
+        if any("<|" in (t or "") for t in texts):
+            # A special token may be meant, which is only known by its case.
+            ids, sizes = self.ids_of([t or "" for t in texts])
+            ends = np.cumsum(sizes)
+            return np.insert(ids, ends, self.end_id), np.append(0, ends + np.arange(1, len(texts) + 1))
+        parts = [(t or "").encode().translate(LOWER) for t in texts]
+        blob = b" ".join(parts)
+        hashes, firsts = word_hashes(blob)
+        unknown = self.places(hashes)[1]
+        if len(unknown):
+            new, at = np.unique(hashes[unknown], return_index=True)
+            words = [blob[i : end if (end := blob.find(b" ", i)) >= 0 else None] for i in firsts[unknown[at]].tolist()]
+            self.learn(words, new)
+        begins = np.searchsorted(firsts, np.cumsum([0] + [len(p) + 1 for p in parts]))
+        at = self.places(np.insert(hashes, begins[1:], END))[0]
+        ends = np.append(0, np.cumsum(self.sizes[at]))
+        ids = ragged(self.flat, self.firsts[at], self.sizes[at])
+        if len(self.keys) > REMEMBERED:
             self.forget()
-        return ids, ends[2 * np.cumsum([0] + [len(w) for w in split])]
+        return ids, ends[begins + np.arange(len(begins))]
 
 
 @cache
