@@ -25,6 +25,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -141,11 +142,22 @@ def shared(a: list[int], b: list[int]) -> tuple[set[int], set[int]]:
     return {own[0][i] for i, _ in pairs}, {own[1][j] for _, j in pairs}
 
 
+def line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of each page in compressed form, which is what is moved to bring neighbours together."""
+    squeeze = zstandard.ZstdCompressor(level=5)
+    for batch in batches:
+        packed = [squeeze.compress("\n".join(f"{kind}{text}" for text, kind in page_lines(page)).encode())
+                  for page in batch["html"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([*(batch[n] for n in ("page_id", "url", "place")), pa.array(packed, pa.binary())],
+                                         names=["page_id", "url", "place", "packed"])
+
+
 class Page:
     """A page with the lines that it shares with its neighbours so far."""
 
     def __init__(self, row: dict) -> None:
-        self.row, self.lines = row, page_lines(row["html"])
+        lines = zstandard.ZstdDecompressor().decompress(row["packed"]).decode()
+        self.row, self.lines = row, [(line[1:], int(line[0])) for line in lines.split("\n") if line]
         self.site = (row["place"] or "").partition("/")[0]
         self.hashes = [int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
                        for text, _ in self.lines]
@@ -201,9 +213,10 @@ def main_texts(pages: DataFrame) -> DataFrame:
                        ("kinds", pa.list_(pa.int32())), ("gone", pa.list_(pa.int32())), ("part", pa.int32()),
                        ("edge", pa.int32()), ("site", pa.string()), ("hashes", pa.list_(pa.int64()))])
     place = F.lower(F.regexp_replace(F.col("url").cast("string"), r"^[a-zA-Z]+://", ""))
-    compared = stored(pages.select("page_id", "url", "html", place.alias("place"))
-                      .repartitionByRange("place", "page_id").sortWithinPartitions("place", "page_id")
-                      .mapInArrow(partial(compare_batches, kinds=kinds), schema), "page-lines")
+    packed = pages.select("page_id", "url", "html", place.alias("place")).mapInArrow(line_batches, T.StructType(
+        [*ids, T.StructField("place", T.StringType()), T.StructField("packed", T.BinaryType())]))
+    compared = stored(packed.repartitionByRange("place", "page_id").sortWithinPartitions("place", "page_id")
+                      .mapInArrow(partial(compare_batches, kinds=kinds), schema), "page-lines", "zstd")
     across = pages.sparkSession.createDataFrame(edge_lines(compared), "part int, edge int, more array<int>") \
         .groupBy("part", "edge").agg(F.flatten(F.collect_list("more")).alias("more"))
     article = F.array_contains("kinds", ARTICLE)
