@@ -92,7 +92,7 @@ def window_batches(batches: Iterator[pa.RecordBatch], size: int, anchor: int, st
     """All windows that begin with an anchor hit or hold one near their start."""
     for batch in batches:
         for docs in groups_by_size(batch.filter(batch["places"].is_valid()), "text"):
-            yield run_blocks(docs, size, stretches, docs["places"].to_pylist(), size - anchor)
+            yield run_blocks(docs, size, stretches, docs["places"].to_pylist(), anchor)
 
 
 def repeat_batches(batches: Iterator[pa.RecordBatch], stretches: int) -> Iterator[pa.RecordBatch]:
