@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Zone the job's logs and local submission times are shown in.
@@ -54,3 +56,11 @@ def utc_wallclock_as_instant(ntz) -> Column:
 
 def hours_between(later_instant, earlier_instant) -> Column:
     return (F.unix_micros(_col(later_instant)) - F.unix_micros(_col(earlier_instant))) / 3.6e9
+
+
+def week_calendar(spark: SparkSession, as_of: dt.date, n: int = 3) -> DataFrame:
+    """The week of ``as_of`` and the ``n - 1`` before it: week_offset, week_start, week_end, period."""
+    monday = F.date_sub(week_monday(F.lit(as_of)), F.col("week_offset") * 7)
+    return (spark.range(n).select(F.col("id").cast("int").alias("week_offset"))
+            .withColumn("week_start", monday).withColumn("week_end", week_sunday("week_start"))
+            .withColumn("period", period_label("week_start", "week_end")))

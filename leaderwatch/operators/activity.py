@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import (hours_between, period_label, to_local_time,
-                               utc_wallclock_as_instant, week_monday)
+                               utc_wallclock_as_instant, week_calendar, week_monday)
 
 
 
@@ -102,11 +102,11 @@ def feed_window_counts(curated: DataFrame, as_of: dt.date, weeks: int = 3) -> Da
     hi = dt.datetime.combine(end, dt.time())
     rows = curated.filter((F.col("observed_at") >= F.lit(lo).cast("timestamp_ntz"))
                           & (F.col("observed_at") < F.lit(hi).cast("timestamp_ntz")))
-    monday = week_monday("observed_at")
-    offset = (F.datediff(F.lit(this_monday), monday) / 7).cast("int")
-    return (rows.groupBy(offset.alias("week_offset"), monday.alias("week_start"), "feed",
-                         "observer_employee_id")
-            .agg(F.count(F.lit(1)).alias("observations")))
+    counts = (rows.groupBy(week_monday("observed_at").alias("week_start"), "feed", "observer_employee_id")
+              .agg(F.count(F.lit(1)).alias("observations")))
+    weeks = week_calendar(curated.sparkSession, as_of, weeks).select("week_offset", "week_start")
+    return counts.join(weeks, "week_start").select(
+        "week_offset", "week_start", "feed", "observer_employee_id", "observations")
 
 
 def observer_feed_mix(curated: DataFrame) -> DataFrame:

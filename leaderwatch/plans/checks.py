@@ -205,8 +205,8 @@ def tables_equal_check(spark: SparkSession, folder: str, edit: str | None = None
     left = Tables(spark, folder).published_compliance
     right = left
     if edit is not None:
-        order = [F.asc_nulls_first(c) for c in ("week_start", "sap_id", "name", "period")]
-        first = left.orderBy(*order, *REPORT_COLUMNS).limit(1)
+        leading = [F.asc_nulls_first(c) for c in ("week_start", "sap_id", "name", "period")]
+        first = left.orderBy(*leading, *REPORT_COLUMNS).limit(1)
         if edit == "drop":
             right = left.exceptAll(first)
         elif edit == "duplicate":

@@ -6,12 +6,14 @@ import datetime as dt
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from build import obs_row, pull, roster_row, write_tables
-from leaderwatch.functions.dates import week_calendar
+from leaderwatch.functions.dates import (
+    instant_as_utc_wallclock, to_local_time, utc_wallclock_as_instant, week_calendar)
 from leaderwatch.functions.text import title_case
 from leaderwatch.operators import hierarchy, names, quality, reconcile
-from leaderwatch.plans import reporting
+from leaderwatch.plans import activity, reporting
 from leaderwatch.sinks import publish
 
 D = dt.date
@@ -23,13 +25,12 @@ def folder(tmp_path):
 
 
 def test_week_calendar_labels(spark):
-    for as_of in ("2024-01-22", "2024-01-24", "2024-01-28"):
+    for as_of in (D(2024, 1, 22), D(2024, 1, 24), D(2024, 1, 28)):
         rows = week_calendar(spark, as_of).orderBy("week_offset").collect()
-        assert [r.period_str for r in rows] == [
+        assert [r.period for r in rows] == [
             "1/22/2024 - 1/28/2024", "1/15/2024 - 1/21/2024", "1/8/2024 - 1/14/2024"]
-        assert [r.week for r in rows] == ["ThisWeek", "LastWeek", "WeekBeforeLast"]
-    rows = week_calendar(spark, "2025-01-01").orderBy("week_offset").collect()
-    assert [r.period_str for r in rows] == [
+    rows = week_calendar(spark, D(2025, 1, 1)).orderBy("week_offset").collect()
+    assert [r.period for r in rows] == [
         "12/30/2024 - 1/5/2025", "12/23/2024 - 12/29/2024", "12/16/2024 - 12/22/2024"]
 
 
@@ -284,3 +285,55 @@ def test_local_time_across_daylight_saving_in_any_session_zone(spark, session_zo
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [(dt.datetime(2024, 3, 10, 1, 30), 5.5), (dt.datetime(2024, 3, 10, 3, 30), 1.5)]
+
+
+def test_equal_tables_may_differ_in_order(spark):
+    left = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a")], "pos int, v string")
+    moved = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "pos int, v string")
+    later = spark.createDataFrame([(5, "a"), (6, "b"), (9, "a")], "pos int, v string")
+    assert reconcile.tables_equal(left, later, order=["pos"]).first().equal
+    assert not reconcile.tables_equal(left, moved, order=["pos"]).first().equal
+    assert reconcile.tables_equal(left.drop("pos"), moved.drop("pos")).first().equal
+
+
+def test_local_time_does_not_depend_on_the_session_zone(spark):
+    """05:30 and 06:30 UTC are both 1:30 in Detroit when its clocks go back."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for session in ("UTC", "America/Detroit", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", session)
+            df = spark.sql("SELECT explode(array(timestamp_micros(1699162200000000), timestamp_micros(1699165800000000))) t")
+            found = df.select(to_local_time("t").cast("string").alias("local"),
+                              F.unix_micros(utc_wallclock_as_instant(instant_as_utc_wallclock("t"))).alias("same")).collect()
+            assert [tuple(r) for r in found] == [("2023-11-05 01:30:00", 1699162200000000),
+                                                 ("2023-11-05 01:30:00", 1699165800000000)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_paths_with_missing_parts_are_reported(spark, folder):
+    rows = [roster_row(1, 10)]
+    rows[0] = (1, "landing/S1/compliance", *rows[0][2:])
+    write_tables(spark, folder, export_pulls=[pull(1, 1, "compliance", "2024-01-22")], roster_export=rows)
+    found = activity.source_file_consistency(spark, folder).collect()
+    assert [(r.pull_id, r.problem) for r in found] == [(1, "week")]
+
+
+def test_unmatched_observers(spark, folder):
+    """Observer 10 is on the roster, 11 isn't, one row has no observer, pull 3 was replaced by 4."""
+    write_tables(spark, folder, export_pulls=[
+        pull(1, 2, "compliance", "2024-01-22"), pull(3, 1, "paired", "2024-01-22"), pull(4, 2, "paired", "2024-01-22")],
+        roster_export=[roster_row(1, 10)],
+        observations=[obs_row(1, 4, 10), obs_row(2, 4, 11), obs_row(3, 4, 11), obs_row(4, 4, None), obs_row(5, 3, 12)])
+    found = {(r.observer_employee_id, r.obs_rows) for r in activity.unmatched_observers(spark, folder).collect()}
+    assert found == {(11, 2), (None, 1)}
+
+
+def test_missing_unusable_and_empty_exports(spark, folder):
+    pulls = [pull(k, 1, feed, week, envelope="{}" if k == 2 else None) for k, (feed, week) in enumerate(
+        (f, w) for f in ("compliance", "paired", "pandemic") for w in ("2024-01-22", "2024-01-15", "2024-01-08"))]
+    write_tables(spark, folder, export_pulls=pulls[:-1], roster_export=[roster_row(k, 5) for k in (0, 1, 2)],
+                 observations=[obs_row(1, k, 5) for k in (3, 4, 5, 6)])
+    found = {(r.feed, str(r.week_start), r.problem) for r in activity.pull_completeness(spark, folder).collect()}
+    assert found == {("compliance", "2024-01-08", "bad_envelope"), ("pandemic", "2024-01-15", "empty"),
+                     ("pandemic", "2024-01-08", "missing")}

@@ -52,3 +52,21 @@ def test_report_scans_only_needed_observation_columns(spark, folders):
     for line in obs_scans:
         schema = line.split("ReadSchema:")[1] if "ReadSchema:" in line else line
         assert "comments" not in schema and "answers" not in schema
+
+
+def test_counting_jobs_leave_wide_columns_unread(spark, folders, tmp_path):
+    text = plan_text(activity.observer_weekly_counts(spark, folders["sf0.001"]))
+    assert "observer_employee_id" in text and "answers" not in text and "comments" not in text
+    stored = str(tmp_path / "curated")
+    activity.curate_observations(spark, folders["sf0.001"], stored)
+    job = activity.feed_window_counts(spark, folders["sf0.001"], curated=stored)
+    assert "GreaterThanOrEqual(observed_at" in plan_text(job) and "answers" not in plan_text(job)
+    landed = activity.feed_window_counts(spark, folders["sf0.001"])
+    assert sorted(job.collect(), key=str) == sorted(landed.collect(), key=str)
+
+
+def test_one_run_reads_its_part_of_the_roster_only(spark, folders):
+    for job in (checks.roster_drift_check, checks.roster_history_append):
+        plan = plan_text(job(spark, folders["sf0.001"]))
+        if "roster_export.parquet" in plan:
+            assert "GreaterThanOrEqual(pull_id" in plan

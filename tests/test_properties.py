@@ -203,10 +203,20 @@ def test_names_with_a_hot_group_match_the_plain_numbering(spark, folders):
 
 def test_sketch_counts_are_exact_for_small_groups_with_null_keys(spark):
     from leaderwatch.operators.activity import approx_distinct
-    rows = [(None, 1), (None, 2), (None, 2), ("a", 1), ("a", None), ("b", 3)]
+    rows = [(None, 1), (None, 2), (None, 2), ("a", 1), ("a", None), ("b", 3), ("c", None)]
     df = spark.createDataFrame(rows, "scope string, v bigint")
-    got = {r.scope: r.n for r in approx_distinct(df, ["scope"], "v", "n").collect()}
-    assert got == {None: 2, "a": 1, "b": 1}
+    got = {r.scope: r.n for r in df.groupBy("scope").agg(approx_distinct("v").alias("n")).collect()}
+    assert got == {None: 2, "a": 1, "b": 1, "c": 0}
+
+
+def test_active_observers_are_close_to_the_exact_number(spark, folders):
+    tables = Tables(spark, folders["sf0.01"])
+    exact = {(r.scope, r.week_start): r.n for r in tables.observations.join(tables.export_pulls, "pull_id")
+             .groupBy("scope", "week_start").agg(F.countDistinct("observer_employee_id").alias("n")).collect()}
+    found = {(r.scope, r.week_start): r.active_observers
+             for r in activity.weekly_active_observers_approx(spark, folders["sf0.01"]).collect()}
+    assert set(found) == set(exact)
+    assert sum(abs(found[k] - n) <= 0.05 * n for k, n in exact.items()) >= 0.95 * len(exact)
 
 
 @settings(max_examples=12, deadline=None)

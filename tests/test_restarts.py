@@ -117,3 +117,65 @@ def test_accepted_drift_publishes_the_run(spark, folders, tmp_path):
     assert rows_of(published.filter(F.col("week_start").isin(weeks))) == report
     assert {r.published_rows for r in out.collect()} <= {
         sum(n for k, n in report.items() if k[-1] == w) for w in weeks}
+
+
+def test_a_failed_publish_leaves_an_existing_table_as_it_was(spark, folders, tmp_path):
+    from leaderwatch.plans import checks
+    folder, target = folders["odd"], str(tmp_path / "published")
+    checks.publish_replace_weeks(spark, folder, output=target)
+    during = publish.read_published(spark, target)
+    before = rows_of(during)
+    week = before.most_common(1)[0][0][-1]
+    with pytest.raises(publish.PublishError):
+        publish.replace_weeks(during.limit(0), target, [week])
+    assert rows_of(publish.read_published(spark, target)) == before
+    # Another run's publish keeps the weeks of the first; a reader from before sees whole old weeks.
+    publish.replace_weeks(during.filter(F.col("week_start") == week).limit(1), target, [week])
+    assert rows_of(during) == before
+    assert sum(n for r, n in rows_of(publish.read_published(spark, target)).items() if r[-1] == week) == 1
+
+
+def test_appending_history_twice_adds_its_rows_twice(spark, folders, tmp_path):
+    from leaderwatch.plans import checks
+    folder, target = folders["odd"], str(tmp_path / "history")
+    old = rows_of(Tables(spark, folder).compliance_history)
+    once = rows_of(checks.roster_history_append(spark, folder, output=target))
+    twice = rows_of(checks.roster_history_append(spark, folder, output=target))
+    assert once - old and twice == once + (once - old)
+
+
+def test_a_week_shows_its_newest_landed_pull_between_batches(spark, tmp_path):
+    """The older pull lands first, the newer one later; a newer pull without rows empties its week."""
+    from build import obs_row, pull, roster_row, write_tables
+    from leaderwatch.streaming import refresh as stream
+    folder = str(tmp_path / "tables")
+    write_tables(spark, folder, export_pulls=[
+        pull(1, 1, "compliance", "2024-01-22"), pull(2, 2, "compliance", "2024-01-22"),
+        pull(3, 1, "compliance", "2024-01-15"), pull(4, 2, "compliance", "2024-01-15"),
+        pull(5, 1, "paired", "2024-01-22")])
+    tables, source = Tables(spark, folder), tmp_path / "landing"
+
+    def land(name, *rows):
+        schema = Tables(spark, folder).roster_export.schema
+        spark.createDataFrame(list(rows), schema).coalesce(1).write.parquet(str(source / name))
+
+    spark.createDataFrame([obs_row(1, 5, 10)], tables.observations.schema).write.parquet(str(tmp_path / "obs"))
+    seen = []
+    rebuild = stream.rebuild_weeks
+
+    def watched(*args):
+        rebuild(*args)
+        seen.append({(r.name, str(r.week_start)) for r in stream.read_report(spark, args[2].output).collect()})
+
+    stream.rebuild_weeks = watched
+    try:
+        land("a", roster_row(1, 10, name="old"), roster_row(3, 10, name="gone"))
+        land("b", roster_row(2, 10, name="new"))
+        # Files land in the order of their times.
+        final = stream.refresh_stream(spark, str(source / "*"), str(tmp_path / "obs"), tables.export_pulls,
+                                      tables.org_linked, tables.target_master, str(tmp_path / "work"),
+                                      max_files_per_trigger=1)
+    finally:
+        stream.rebuild_weeks = rebuild
+    assert {("old", "2024-01-22"), ("gone", "2024-01-15")} in seen
+    assert {(r.name, str(r.week_start), r.paired) for r in final.collect()} == {("new", "2024-01-22", 1)}

@@ -1,55 +1,58 @@
-"""File sources and frame helpers: exact round trips and rejected layouts."""
+"""File sources: envelopes, CSV exports, workbooks, and layouts that are rejected."""
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import zipfile
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from leaderwatch.operators import frames
+from leaderwatch.plans import landed, refresh
+from leaderwatch.sinks import publish
 from leaderwatch.sources import files
-from leaderwatch.sources.manifest import export_manifest_scan
-from leaderwatch.sources.tables import SCHEMAS, Tables
-
-
-def test_csv_round_trip_and_reordered_header(spark, folders, tmp_path):
-    org = Tables(spark, folders["odd"]).org_lookup
-    out = str(tmp_path / "csv")
-    org.write.option("header", True).csv(out)
-    back = files.csv_scan(spark, out, SCHEMAS["org_lookup"])
-    def norm(df):
-        return sorted((r.row_pos, r.user_id, r.org_name or "") for r in df.collect())
-    assert norm(back) == norm(org)
-    bad = str(tmp_path / "bad")
-    org.select("user_id", "row_pos", "org_name").write.option("header", True).csv(bad)
-    with pytest.raises(Exception):
-        files.csv_scan(spark, bad, SCHEMAS["org_lookup"]).collect()
-
-
-def test_manifest_csv_scan_tags_rows_with_their_pull(spark, tmp_path):
-    import datetime as dt
-    root = tmp_path / "landing_root"
-    schema = T.StructType([T.StructField("sap_id", T.LongType()),
-                           T.StructField("name", T.StringType())])
-    pulls = []
-    for pid in (1, 2):
-        rel = f"landing/S1/compliance/2024-01-22_2024-01-28/{pid}.csv"
-        (root / rel).parent.mkdir(parents=True, exist_ok=True)
-        (root / rel).write_text(f"sap_id,name\n{pid}0,A\n{pid}1,NA\n")
-        url = f"https://exports.example.net/files/{rel}"
-        pulls.append((pid, 7, "S1", "compliance", dt.date(2024, 1, 22), dt.date(2024, 1, 28),
-                      dt.datetime(2024, 1, 24), f'{{"url": "{url}"}}'))
-    pulls.append((3, 7, "S1", "paired", dt.date(2024, 1, 22), dt.date(2024, 1, 28),
-                  dt.datetime(2024, 1, 24), None))
-    manifest = export_manifest_scan(spark.createDataFrame(pulls, SCHEMAS["export_pulls"]))
-    rows = files.export_manifest_csv_scan(spark, manifest, str(root), schema)
-    got = sorted((r.pull_id, r.sap_id, r.name) for r in rows.collect())
-    assert got == [(1, 10, "A"), (1, 11, None), (2, 20, "A"), (2, 21, None)]
-
-
-def write_xlsx(path, sheet, rows):
+from leaderwatch.sources.manifest import envelope_columns
+from leaderwatch.sources.tables import Tables, table_path
+
+
+@pytest.mark.parametrize("envelope, status, path", [
+    ('{"url": "https://x/files/a/files/b.csv"}', "ok", "a/files/b.csv"), ('{"url": 5}', "no_url", None),
+    ("123", "no_url", None), ('{"a": {"url": "x"}}', "no_url", None), ('{"url": "x"} more', "malformed", None),
+    ('{"url": "x"},{}', "malformed", None), ('{"url": "x', "malformed", None), ("", "malformed", None),
+    (None, "missing", None)])
+def test_envelopes(spark, envelope, status, path):
+    df = spark.createDataFrame([(envelope,)], "e string")
+    row = df.select(*envelope_columns(F.col("e"))).first()
+    assert (row.status, row.landed_path) == (status, path)
+
+
+HEADER = ("Observer Employee ID,Observation ID,Questionnaire ID,Observation Type,Observed At,Submitted At,Observer Name,"
+          "Observed Employee ID,Site Code,Work Group,Task,Crew Size,Safe Count,At Risk Count,Comments,Answers")
+
+
+def test_csv_exports_keep_line_breaks_and_set_bad_records_aside(spark, tmp_path):
+    """The exports are made up for the test, with broken records on purpose."""
+    folder = tmp_path / "files" / "landing/S1/paired/2024-01-22_2024-01-28"
+    folder.mkdir(parents=True)
+    good = '7,{},5,t,2024-01-23 08:00:00,2024-01-23T09:00:00Z,N/A,,,,,1,2,3,"said ""yes"",\nthen left ","Q1:Y|Q2:N"'
+    lines = [HEADER, good.format(1), good.format(1), good.format(""), good.format("x"), "1,2,3"]
+    (folder / "11.csv").write_text("\n".join(lines) + "\n")
+    (folder / "12.csv").write_text(HEADER + "\n" + good.format(9))
+    (folder / "11.json").write_text(json.dumps({"url": "https://x/files/landing/S1/paired/2024-01-22_2024-01-28/11.csv"}))
+    (folder / "12.json").write_text('{"error": "busy"}')
+    kept = str(tmp_path / "kept")
+    rows = landed.ingest_observation_files(spark, "", str(tmp_path / "files"), kept).collect()
+    assert [(r.obs_id, r.pull_id, r.observer_name, r.comments, r.answers) for r in rows] == [
+        (1, 11, None, 'said "yes",\nthen left ', ["Q1:Y", "Q2:N"])] * 2
+    assert rows[0].observed_at == dt.datetime(2024, 1, 23, 8)
+    problems = spark.read.parquet(f"{kept}/records").collect()
+    assert sorted((r.record, r.problem) for r in problems) == [(3, "null_key"), (4, "unfit_value"), (5, "field_count")]
+    unused = spark.read.parquet(f"{kept}/files").collect()
+    assert sorted((r.path[-7:], r.problem) for r in unused) == [("12.csv"[-7:].rjust(7, "/"), "no_envelope"), ("12.json", "no_url")]
+
+
+def write_xlsx(path, sheet, rows, settings=""):
     """A minimal workbook with shared strings, an inline string and a sparse cell."""
     strings = sorted({v for r in rows for v in r if isinstance(v, str)})
     idx = {s: i for i, s in enumerate(strings)}
@@ -57,6 +60,8 @@ def write_xlsx(path, sheet, rows):
     def cell(ref, v):
         if v is None:
             return ""
+        if isinstance(v, dt.date):
+            return f'<c r="{ref}" s="1"><v>{(v - dt.date(1899, 12, 30)).days}</v></c>'
         if isinstance(v, str):
             return f'<c r="{ref}" t="s"><v>{idx[v]}</v></c>'
         return f'<c r="{ref}"><v>{v}</v></c>'
@@ -67,7 +72,7 @@ def write_xlsx(path, sheet, rows):
     ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     rns = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
     with zipfile.ZipFile(path, "w") as z:
-        z.writestr("xl/workbook.xml", f'<workbook {ns} {rns}><sheets><sheet name="{sheet}" '
+        z.writestr("xl/workbook.xml", f'<workbook {ns} {rns}>{settings}<sheets><sheet name="{sheet}" '
                                       'sheetId="1" r:id="rId1"/></sheets></workbook>')
         z.writestr("xl/_rels/workbook.xml.rels",
                    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/'
@@ -79,37 +84,38 @@ def write_xlsx(path, sheet, rows):
                    f"<worksheet {ns}><sheetData>{body}</sheetData></worksheet>")
 
 
-def test_workbook_scan_reads_named_sheet_with_positions(spark, tmp_path):
-    write_xlsx(tmp_path / "a.xlsx", "Sheet1", [["row_pos_ignored", "user_id", "org_name"],
-                                               [None, "u1", "Ops"], [None, "u2", None],
-                                               [None, "u3", "Sales"]])
-    schema = T.StructType([T.StructField("user_id", T.StringType()),
-                           T.StructField("org_name", T.StringType())])
-    df = files.workbook_scan(spark, str(tmp_path / "*.xlsx"), "Sheet1", schema)
-    assert sorted((r.source_file, r.row_pos, r.user_id, r.org_name) for r in df.collect()) == [
-        ("a.xlsx", 2, "u1", "Ops"), ("a.xlsx", 3, "u2", None), ("a.xlsx", 4, "u3", "Sales")]
-    with pytest.raises(Exception):
-        files.workbook_scan(spark, str(tmp_path / "*.xlsx"), "Other", schema).collect()
-
-
-def test_frame_helpers(spark):
-    df = spark.createDataFrame([(1, "a", "x", 1.0), (None, "b", "y", float("nan"))],
-                               "id bigint, p string, q string, v double")
-    assert frames.drop_null_keys(df, ["id"]).count() == 1
-    with pytest.raises(KeyError):
-        frames.drop_columns(df, ["nope"])
-    assert frames.rename_at(df, 1, "P").columns == ["id", "P", "q", "v"]
-    assert frames.insert_column(df, 2, "z", F.lit(0)).columns == ["id", "p", "z", "q", "v"]
-    assert frames.slice_columns(df, None, -1).columns == ["id", "p", "q"]
-    assert frames.nan_to_null(df).filter(F.col("v").isNull()).count() == 1
-    rec = frames.recode_values(df, "p", {"a": "A"}).select("p").collect()
-    assert [r.p for r in rec] == ["A", "b"]
-    text = spark.createDataFrame([("1",), ("1.0",), ("50%",)], "n string")
-    assert [r.n for r in frames.strict_cast(text.filter(F.col("n") != "50%"), {"n": "bigint"}).collect()] == [1, 1]
-    with pytest.raises(Exception):
-        frames.strict_cast(text, {"n": "bigint"}).collect()
-    u = frames.union_all(df.select("id"), df.select("p"))
-    assert u.columns == ["id", "p"] and u.count() == 4
+def test_target_sheets_have_real_dates(spark, tmp_path):
+    header = ["User ID", "COVID Requirement", "DO ELEVATED", "JULY2020 Requirement", "Dec2020 Requirement", "Updated On"]
+    day = dt.date(2024, 1, 2)
+    write_xlsx(tmp_path / "a.xlsx", "Targets", [header, ["u1 ", "Y", None, "N/A", "N", day], [None] * 6, ["u2"]])
+    write_xlsx(tmp_path / "b.xlsx", "Targets", [header, ["u3", None, None, None, None, day]],
+               '<workbookPr date1904="1"/>')
+    write_xlsx(tmp_path / "c.xlsx", "Other", [header, ["u4"]])
+    (tmp_path / "d.xlsx").write_text("not a workbook")
+    bad = str(tmp_path / "bad")
+    rows = landed.load_target_workbooks(spark, "", str(tmp_path), bad).collect()
+    assert sorted(tuple(r) for r in rows) == [
+        ("a.xlsx", 2, "u1 ", "Y", None, None, "N", day), ("a.xlsx", 4, "u2", None, None, None, None, None),
+        ("b.xlsx", 2, "u3", None, None, None, None, dt.date(2028, 1, 3))]
+    assert [r.source_file for r in spark.read.parquet(bad).collect()] == ["d.xlsx"]
+
+
+def test_a_refresh_from_files_equals_one_from_tables(spark, folders, tmp_path):
+    folder, target = folders["sf0.01"], tmp_path / "landed"
+    for row in spark.read.parquet(table_path(folder, "landed_files")).collect():
+        (target / row.path).parent.mkdir(parents=True, exist_ok=True)
+        (target / row.path).write_bytes(row.content)
+    from_files = landed.refresh_from_landed_files(spark, folder, str(target), str(tmp_path / "state"))
+    tables, run_id = landed.landed_tables(spark, folder)
+    for name in ("export_pulls", "roster_export", "observations", "org_linked", "target_master", "compliance_history",
+                 "published_compliance"):
+        getattr(tables, name).write.parquet(table_path(str(tmp_path / "tables"), name))
+    state = str(tmp_path / "other")
+    weeks = refresh.weekly_compliance_refresh_accepting_drift(spark, str(tmp_path / "tables"), state_dir=state)
+    assert {r.published_rows > 0 for r in weeks.collect()} == {True}
+    published = publish.read_published(spark, refresh.RefreshState(state).published)
+    expected = published.join(weeks.select("week_start").distinct(), "week_start", "left_semi").select(*from_files.columns)
+    assert from_files.count() > 0 and from_files.exceptAll(expected).isEmpty() and expected.exceptAll(from_files).isEmpty()
 
 
 def test_declared_schema_rejects_a_reordered_export(spark, folders, tmp_path):
