@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck
-from leaderwatch.plans import activity, checks, org, reporting, streams
+from leaderwatch.plans import activity, checks, followup, org, reporting, streams
 
 CASES = {
     "compliance_report": (reporting.compliance_report, reporting.COMPLIANCE_REPORT_SQL),
@@ -37,6 +37,9 @@ CASES = {
     "observation_target_gap": (activity.observation_target_gap,
                                activity.OBSERVATION_TARGET_GAP_SQL),
     "unmatched_observers": (activity.unmatched_observers, activity.UNMATCHED_OBSERVERS_SQL),
+    "noncompliance_streaks": (followup.noncompliance_streaks, followup.NONCOMPLIANCE_STREAKS_SQL),
+    "worker_observation_gaps": (followup.worker_observation_gaps, followup.WORKER_OBSERVATION_GAPS_SQL),
+    "reused_comments": (followup.reused_comments, followup.REUSED_COMMENTS_SQL),
     "late_observations": (activity.late_observations, activity.LATE_OBSERVATIONS_SQL),
     "pull_row_counts": (activity.pull_row_counts, activity.PULL_ROW_COUNTS_SQL),
     "observation_quarantine": (activity.observation_quarantine,
