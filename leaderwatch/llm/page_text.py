@@ -1,18 +1,20 @@
 """The main text of web pages, by comparing each page with its neighbours.
 
 Pages of one site share their menus, notices and footers. Pages are sorted by
-host and path, and each is paired with the page before and the page after it:
-the nearest by URL. The lines of a pair are aligned by their longest common
-subsequence, and lines that both pages hold are deleted.
-
-Articles may quote each other, and adverts rotate, so the page's own markup is
-checked last: text inside its article element stays even if a neighbour has it,
-and text outside that element, or in a part marked as a menu, form, advert or the
-like, goes even if no neighbour has it. Pages without an article element keep all
-other lines that their neighbours don't share.
-
-Nulls: a null page has no text; a page with a null URL has no neighbours. Repeated
-pages are neighbours like any other. An empty table gives an empty result.
+host and path, and each is compared with the nearest page before it and the
+nearest one after it that have another text. The lines of a pair are aligned by
+their longest common subsequence, and lines that both pages hold are deleted.
+Pages in a row with the same text, such as one page under several query strings,
+are compared as one and lose the same lines.
+
+Articles may quote each other, and adverts rotate, so the page's own markup
+corrects single lines: a line inside an article element stays even if a neighbour
+has it, and a line in a part marked as a menu, form, advert or the like goes even
+if no neighbour has it. Other lines stay on pages without an article element unless
+a neighbour shares them.
+
+Nulls: a null page has no text; a page with a null URL has no neighbours. An empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ import re
 from collections.abc import Iterator
 from functools import partial
 from hashlib import blake2b
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -143,66 +146,95 @@ def shared(a: list[int], b: list[int]) -> tuple[set[int], set[int]]:
 
 
 def line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lines of each page in compressed form, which is what is moved to bring neighbours together."""
+    """The lines of each page that may be text, compressed, which is what is moved to bring neighbours together."""
     squeeze = zstandard.ZstdCompressor(level=5)
     for batch in batches:
-        packed = [squeeze.compress("\n".join(f"{kind}{text}" for text, kind in page_lines(page)).encode())
+        packed = [squeeze.compress("\n".join(f"{kind}{text}" for text, kind in page_lines(page) if kind != PART).encode())
                   for page in batch["html"].to_pylist()]
         yield pa.RecordBatch.from_arrays([*(batch[n] for n in ("page_id", "url", "place")), pa.array(packed, pa.binary())],
                                          names=["page_id", "url", "place", "packed"])
 
 
-class Page:
-    """A page with the lines that it shares with its neighbours so far."""
+class Run:
+    """Pages in a row with the same text, and the lines that they share with the pages beside them."""
 
-    def __init__(self, row: dict) -> None:
-        lines = zstandard.ZstdDecompressor().decompress(row["packed"]).decode()
-        self.row, self.lines = row, [(line[1:], int(line[0])) for line in lines.split("\n") if line]
-        self.site = (row["place"] or "").partition("/")[0]
-        self.hashes = [int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
-                       for text, _ in self.lines]
+    def __init__(self, site: str, lines: list[str]) -> None:
+        self.site, self.lines = site, lines
+        self.hashes = [int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little", signed=True) for text in lines]
         self.gone: set[int] = set()
+        self.pages: list[tuple] = []
 
-    def output(self, part: int, edge: int) -> dict:
-        """``edge``: 1 for the first page of a part, 2 for the last, 3 for the only one."""
-        return {"page_id": self.row["page_id"], "url": self.row["url"], "lines": [t for t, _ in self.lines],
-                "kinds": [k for _, k in self.lines], "gone": sorted(self.gone), "part": part, "edge": edge,
-                "site": self.site if edge else None, "hashes": self.hashes if edge else None}
+    def output(self, part: int, edge: int) -> Iterator[dict]:
+        """``edge``: 1 for the first run of a part, 2 for the last, 3 for the only one. Its first page describes it."""
+        for i, (page_id, url, kinds) in enumerate(self.pages):
+            told = edge and not i
+            yield {"page_id": page_id, "url": url, "lines": self.lines, "kinds": list(kinds), "gone": sorted(self.gone),
+                   "part": part, "edge": edge, "site": self.site if told else None, "hashes": self.hashes if told else None}
 
 
 PAGES = "lines array<string>, kinds array<int>, gone array<int>, part int, edge int, site string, hashes array<long>"
 
 
-def compare_batches(batches: Iterator[pa.RecordBatch], kinds: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Compare the pages of a part, which come in URL order, each with the next one."""
-    part, last, edge = TaskContext.get().partitionId(), None, 1
+#: Pages in a batch of the comparison's output.
+BATCH = 1000
+
+
+def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Run]:
+    """The pages of a part, which come in URL order, with copies that follow each other in one run."""
+    last = None
     for batch in batches:
-        done = []
         for row in batch.to_pylist():
-            page = Page(row)
-            if last:
-                if page.site and page.site == last.site:
-                    for known, new in zip((last, page), shared(last.hashes, page.hashes)):
-                        known.gone |= new
-                done.append(last.output(part, edge))
-                edge = 0
-            last = page
-        yield pa.RecordBatch.from_pylist(done, kinds)
+            packed = zstandard.ZstdDecompressor().decompress(row["packed"]).decode()
+            lines = [line for line in packed.split("\n") if line]
+            site, texts = (row["place"] or "").partition("/")[0], [line[1:] for line in lines]
+            if not last or (last.site, last.lines) != (site, texts):
+                if last:
+                    yield last
+                last = Run(site, texts)
+            last.pages.append((row["page_id"], row["url"], bytes(int(line[0]) for line in lines)))
+    if last:
+        yield last
+
+
+def compared_pages(batches: Iterator[pa.RecordBatch], part: int) -> Iterator[dict]:
+    """Compare each run of a part with the next one."""
+    last, edge = None, 1
+    for run in runs(batches):
+        if last:
+            if run.site and run.site == last.site:
+                for known, new in zip((last, run), shared(last.hashes, run.hashes)):
+                    known.gone |= new
+            yield from last.output(part, edge)
+            edge = 0
+        last = run
     if last:
-        yield pa.RecordBatch.from_pylist([last.output(part, edge | 2)], kinds)
+        yield from last.output(part, edge | 2)
+
+
+def compare_batches(batches: Iterator[pa.RecordBatch], kinds: pa.Schema) -> Iterator[pa.RecordBatch]:
+    pages = compared_pages(batches, TaskContext.get().partitionId())
+    while done := list(islice(pages, BATCH)):
+        yield pa.RecordBatch.from_pylist(done, kinds)
 
 
 def edge_lines(pages: DataFrame) -> list[tuple[int, int, list[int]]]:
-    """Lines that the last page of a part shares with the first one of the next: part, edge, places.
+    """Lines that the outermost runs of each part share with any neighbour: part, edge, places.
 
-    Only line hashes of the outermost pages of each task come to the driver.
+    A run that goes on in the next part is one group there too, so both lose what
+    either shares. Only line hashes of the outermost runs come to the driver.
     """
-    edges = sorted(pages.filter("edge > 0").select("part", "edge", "site", "hashes").collect())
-    found = []
-    for a, b in zip(edges, edges[1:]):
-        if a.part != b.part and a.site and a.site == b.site:
-            found += [(e.part, e.edge, sorted(places)) for e, places in zip((a, b), shared(a.hashes, b.hashes))]
-    return found
+    edges = sorted(pages.filter("hashes IS NOT NULL").select("part", "edge", "site", "hashes", "gone").collect())
+    gone = [set(e.gone) for e in edges]
+    for i, (a, b) in enumerate(zip(edges, edges[1:])):
+        if a.part == b.part or not a.site or a.site != b.site:
+            continue
+        if a.hashes == b.hashes:
+            gone[i].update(gone[i + 1])
+            gone[i + 1] = gone[i]
+        else:
+            for known, new in zip(gone[i : i + 2], shared(a.hashes, b.hashes)):
+                known.update(new)
+    return [(e.part, e.edge, sorted(places)) for e, places in zip(edges, gone)]
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -217,15 +249,13 @@ def main_texts(pages: DataFrame) -> DataFrame:
         [*ids, T.StructField("place", T.StringType()), T.StructField("packed", T.BinaryType())]))
     compared = stored(packed.repartitionByRange("place", "page_id").sortWithinPartitions("place", "page_id")
                       .mapInArrow(partial(compare_batches, kinds=kinds), schema), "page-lines", "zstd")
-    across = pages.sparkSession.createDataFrame(edge_lines(compared), "part int, edge int, more array<int>") \
-        .groupBy("part", "edge").agg(F.flatten(F.collect_list("more")).alias("more"))
+    across = pages.sparkSession.createDataFrame(edge_lines(compared), "part int, edge int, more array<int>")
     article = F.array_contains("kinds", ARTICLE)
     numbered = F.arrays_zip("lines", "kinds", F.sequence(F.lit(0), F.size("lines") - 1).alias("places"))
     gone = F.concat("gone", F.coalesce("more", F.array().cast("array<int>")))
-    kept = F.filter(numbered, lambda x: (x["kinds"] == ARTICLE) | (
-        ~article & (x["kinds"] == OTHER) & ~F.array_contains(gone, x["places"])))
+    kept = F.filter(numbered, lambda x: (x["kinds"] == ARTICLE) | ~article & ~F.array_contains(gone, x["places"]))
     text = F.when(F.size("lines") > 0, F.array_join(F.transform(kept, lambda x: x["lines"]), "\n\n")).otherwise("")
-    return compared.join(across, ["part", "edge"], "left").select("page_id", "url", text.alias("text"))
+    return compared.join(F.broadcast(across), ["part", "edge"], "left").select("page_id", "url", text.alias("text"))
 
 
 def pa_type(field: T.StructField) -> pa.DataType:

@@ -123,6 +123,22 @@ def test_page_texts(spark):
                      5: "alone", 6: "", 7: "text bolder"}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    """Made-up pages: one under many query strings with changing adverts, between two others, over several tasks."""
+    text = lambda own, n: page(f"<div>Home</div><div class='ad'>Buy {n}</div><p>{own}</p><p>Rights</p>")
+    rows = [(0, "http://a.org/a", text("First", 0)), (99, "http://a.org/c", text("Last", 99))]
+    rows += [(i, f"http://a.org/b?from={i}", text("Copied", i)) for i in range(1, 41)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    for together in ("true", "false"):
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", together)
+        try:
+            found = {r.page_id: r.text for r in page_text.main_texts(pages).collect()}
+        finally:
+            spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+        assert found == {0: "First", 99: "Last"} | {i: "Copied" for i in range(1, 41)}
+
+
 def test_longest_common_subsequence():
     rng = np.random.default_rng(2)
     for _ in range(40):
