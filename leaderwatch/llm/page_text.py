@@ -10,8 +10,8 @@ are compared as one and lose the same lines.
 Articles may quote each other, and adverts rotate, so the page's own markup
 corrects single lines: a line inside an article element stays even if a neighbour
 has it, and a line in a part marked as a menu, form, advert or the like goes even
-if no neighbour has it. Other lines stay on pages without an article element unless
-a neighbour shares them.
+if no neighbour has it. All other lines stay unless a neighbour shares them,
+whether or not the page has an article element.
 
 Nulls: a null page has no text; a page with a null URL has no neighbours. An empty
 table gives an empty result.
@@ -250,10 +250,9 @@ def main_texts(pages: DataFrame) -> DataFrame:
     compared = stored(packed.repartitionByRange("place", "page_id").sortWithinPartitions("place", "page_id")
                       .mapInArrow(partial(compare_batches, kinds=kinds), schema), "page-lines", "zstd")
     across = pages.sparkSession.createDataFrame(edge_lines(compared), "part int, edge int, more array<int>")
-    article = F.array_contains("kinds", ARTICLE)
     numbered = F.arrays_zip("lines", "kinds", F.sequence(F.lit(0), F.size("lines") - 1).alias("places"))
     gone = F.concat("gone", F.coalesce("more", F.array().cast("array<int>")))
-    kept = F.filter(numbered, lambda x: (x["kinds"] == ARTICLE) | ~article & ~F.array_contains(gone, x["places"]))
+    kept = F.filter(numbered, lambda x: (x["kinds"] == ARTICLE) | ~F.array_contains(gone, x["places"]))
     text = F.when(F.size("lines") > 0, F.array_join(F.transform(kept, lambda x: x["lines"]), "\n\n")).otherwise("")
     return compared.join(F.broadcast(across), ["part", "edge"], "left").select("page_id", "url", text.alias("text"))
 

@@ -123,6 +123,15 @@ def test_page_texts(spark):
                      5: "alone", 6: "", 7: "text bolder"}
 
 
+def test_text_beside_an_article_element_stays(spark):
+    """Made-up pages whose main text stands in a plain div beside a small card."""
+    rows = [(i, f"http://a.org/{i}", page(f"<div>Home</div><div>Long text {i}</div><article>Card {i}</article><p>Rights</p>"))
+            for i in range(3)]
+    found = {r.page_id: r.text for r in page_text.main_texts(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Long text {i}\n\nCard {i}" for i in range(3)}
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     """Made-up pages: one under many query strings with changing adverts, between two others, over several tasks."""
     text = lambda own, n: page(f"<div>Home</div><div class='ad'>Buy {n}</div><p>{own}</p><p>Rights</p>")
