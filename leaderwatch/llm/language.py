@@ -105,7 +105,7 @@ def windows_of(data: bytes) -> np.ndarray:
 
 
 def trained(labelled: DataFrame, texts: int = TEXTS, passes: int = PASSES) -> ByteNetwork | None:
-    """A network trained on up to ``texts`` texts per label of (text, lang), chosen by hash.
+    """A network trained on up to ``texts`` different texts per label of (text, lang), chosen by hash.
 
     The sample comes to the driver: at most ``texts`` x WINDOWS x LENGTH characters a label.
     """
@@ -115,7 +115,7 @@ def trained(labelled: DataFrame, texts: int = TEXTS, passes: int = PASSES) -> By
     sample = labelled.filter("lang is not null and text is not null").select(
         "lang", F.xxhash64("text").alias("place"),
         F.array(*[F.substring("text", s, F.lit(LENGTH)) for s in starts]).alias("windows")) \
-        .withColumn("rank", rank).filter(F.col("rank") <= texts).select("lang", "place", "windows").collect()
+        .dropDuplicates(["lang", "place"]).withColumn("rank", rank).filter(F.col("rank") <= texts).select("lang", "place", "windows").collect()
     read = [(r.lang, w) for r in sorted(sample, key=lambda r: (r.lang, r.place)) for w in r.windows if LETTER.search(w)]
     labels = sorted({lang for lang, _ in read})
     truth = np.array([labels.index(lang) for lang, _ in read])
