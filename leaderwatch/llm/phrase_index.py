@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leaderwatch.llm.storage import stored
+from leaderwatch.llm.storage import ROW, numbered, stored
 from leaderwatch.llm.words import byte_table, groups_by_size, hashed_texts
 
 #: Letters, digits and all bytes of other characters make words; case is folded for A-Z.
@@ -192,6 +192,13 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, slop: int
 
 
 def clean_documents(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFrame:
-    """The documents that aren't contaminated, with all their columns; those without doc_id stay."""
-    found = contamination(docs, items, window, slop=0).filter("contaminated").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti")
+    """The rows that aren't contaminated, with all their columns.
+
+    Rows that share a doc_id are one document, which goes as a whole. A row
+    without doc_id goes if its own text is contaminated.
+    """
+    rows = numbered(docs, "numbered-documents")
+    found = stored(contamination(rows.select(F.col(ROW).alias("doc_id"), "text"), items, window, slop=0)
+                   .filter("contaminated").select(F.col("doc_id").alias(ROW)), "contaminated-rows")
+    ids = rows.select(ROW, "doc_id").join(found, ROW).select("doc_id").distinct()
+    return rows.join(found, ROW, "left_anti").join(ids, "doc_id", "left_anti").select(*docs.columns)

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leaderwatch.llm.components import components, smallest_linked
-from leaderwatch.llm.storage import stored
+from leaderwatch.llm.storage import ROW, numbered, stored
 from leaderwatch.llm.words import byte_table
 
 SEED = 42
@@ -196,11 +196,15 @@ def near_duplicates(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
-    """The documents without near-duplicates of smaller doc_id, with all their columns.
+    """One row of each component of near-duplicates, with all its columns.
 
-    A document without doc_id has no place in that order and stays, unless
-    documents with one share its component.
+    It is the row with the smallest doc_id; rows without doc_id come last. Of rows
+    that repeat a doc_id or have none, one counts as the first.
     """
-    found = near_duplicates(docs, shingle, radius)
-    later = found.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti")
+    rows = numbered(docs, "numbered-documents")
+    found = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), shingle, radius) \
+        .select(F.col("doc_id").alias(ROW), "component_id").join(rows.select(ROW, "doc_id"), ROW)
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW)
+    first = found.groupBy("component_id").agg(F.min(order).getField(ROW).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    later = found.join(first, "component_id").filter(F.col(ROW) != F.col("first")).select(ROW)
+    return rows.join(later, ROW, "left_anti").select(*docs.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leaderwatch.session import work_path
 
@@ -23,5 +24,14 @@ def stored(df: DataFrame, name: str, codec: str = "snappy") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Column with the number of a row, which no two rows share.
+ROW = "row_number_in_store"
+
+
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as stored with a number for each row in ROW, which stays the same however often it is read."""
+    return stored(df.withColumn(ROW, F.monotonically_increasing_id()), name, "zstd")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -47,6 +47,18 @@ def test_fingerprints_and_groups(spark):
     assert simhash.near_duplicates(empty(spark), 3, 2).count() == 0
 
 
+def test_rows_with_repeated_or_missing_ids_are_dropped_too(spark):
+    copied, own, other = "one two three four five six", "a quite different text about apples", "nothing like the rest of them"
+    rows = [(7, copied), (7, copied), (None, copied), (3, copied), (None, own), (None, own), (7, other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.one_of_each(docs, 3, 2).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [(own, None), (other, 7), (copied, 3)]
+    items = spark.createDataFrame([(1, "two three four five")], "item_id long, text string")
+    clean = phrase_index.clean_documents(docs, items, window=3).collect()
+    # The other text with doc_id 7 belongs to a contaminated document.
+    assert sorted((r.text, r.doc_id) for r in clean) == [(own, None), (own, None)]
+
+
 @pytest.mark.parametrize("radius", [1, 2, 5])
 def test_bit_sliced_links_find_every_close_pair(spark, radius, monkeypatch):
     rng = np.random.default_rng(radius)
