@@ -1,12 +1,12 @@
-"""Supervisor hierarchy of the org chart: lookups, flattening, depth and subtrees.
+"""Supervisor hierarchy of the org chart: lookups, flattening and depth.
 
 A row's parent is the row whose user_id equals its supervisor_user_id
 ignoring case (lower-casing both), the one with the smallest row_pos when
 several match. Rows are identified by (source_file, row_pos).
 
-Bounded walks (at most nine levels) are a fixed number of joins. Unbounded
-walks (depth checks, subtrees, cycles) advance a frontier one step per
-round until it is empty, checkpointing each round so the lineage stays short.
+Bounded walks (at most nine levels) are a fixed number of joins. The unbounded
+walk of the depth check doubles its steps each round. Totals over whole
+branches are in ``branches``.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root, written
+from ..session import written
 from .joins import first_by_order, left_join_keyed
 
 MAX_LEVEL = 9
@@ -85,49 +85,6 @@ def supervisor_names(org_with_name2: DataFrame) -> DataFrame:
                       F.col("_a2").alias("grand_supervisor_name2"))
 
 
-def walk_up(spark: SparkSession, org: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Walk every row's supervisor chain to its top or until it repeats a row.
-
-    Returns ``(pairs, ends)``: pairs holds (_id, _anc) for every ancestor
-    reached, the row itself never included; ends holds one row per org row
-    with _depth (steps to the top, null in a cycle), _top (the last row
-    reached) and _cycle. Each round's frontier and the pairs so far are
-    checkpointed; the pieces of ``ends`` only read those, so their lineage
-    stays one round long.
-    """
-    checkpoint_root(spark)
-    nodes = parent_edges(org).select("_id", "_pid").checkpoint()
-    step_lookup = nodes.select(F.col("_id").alias("_lid"), F.col("_pid").alias("_lpid"))
-    ended = [nodes.filter(F.col("_pid").isNull()).select(
-        "_id", F.lit(0).alias("_depth"), F.col("_id").alias("_top"),
-        F.lit(False).alias("_cycle"))]
-    moved = nodes.filter(F.col("_pid").isNotNull()).select(
-        "_id", F.col("_pid").alias("_cur"), F.lit(1).alias("_step"))
-    pairs = moved.select("_id", F.col("_cur").alias("_anc")).limit(0)
-    while True:
-        seen = pairs.select("_id", F.col("_anc").alias("_cur"))
-        repeat = (moved.filter(F.col("_cur") == F.col("_id"))
-                  .unionByName(moved.join(seen, ["_id", "_cur"], "left_semi")))
-        ended.append(repeat.select("_id", F.lit(None).cast("int").alias("_depth"),
-                                   F.col("_cur").alias("_top"), F.lit(True).alias("_cycle")))
-        frontier = (moved.filter(F.col("_cur") != F.col("_id"))
-                    .join(seen, ["_id", "_cur"], "left_anti").checkpoint())
-        if frontier.limit(1).count() == 0:
-            break
-        pairs = pairs.unionByName(
-            frontier.select("_id", F.col("_cur").alias("_anc"))).checkpoint()
-        nxt = frontier.join(step_lookup, F.col("_cur") == F.col("_lid"))
-        ended.append(nxt.filter(F.col("_lpid").isNull()).select(
-            "_id", F.col("_step").alias("_depth"), F.col("_cur").alias("_top"),
-            F.lit(False).alias("_cycle")))
-        moved = nxt.filter(F.col("_lpid").isNotNull()).select(
-            "_id", F.col("_lpid").alias("_cur"), (F.col("_step") + 1).alias("_step"))
-    ends = ended[0]
-    for e in ended[1:]:
-        ends = ends.unionByName(e)
-    return pairs, ends
-
-
 def chain_ends(org: DataFrame) -> DataFrame:
     """Per row: _top (the chain's last row) and _depth (steps to it); both null in or below a cycle.
 
@@ -170,34 +127,6 @@ def depth_check(spark: SparkSession, org: DataFrame) -> DataFrame:
         F.coalesce(F.col("level") == F.col("_depth"), F.lit(False)).alias("level_matches"))
 
 
-def subtree_activity(spark: SparkSession, org: DataFrame, org_linked: DataFrame,
-                     observer_counts: DataFrame) -> DataFrame:
-    """Descendants and observations made within each row's subtree.
-
-    ``observer_counts`` holds (observer_employee_id, n) observation counts.
-    An observation counts once per ancestor however many links match.
-    """
-    pairs, _ = walk_up(spark, org)
-    descendants = pairs.groupBy(F.col("_anc").alias("_id")).agg(
-        F.count(F.lit(1)).alias("descendants"))
-    rows_by_user = _node(org).select("_id", F.lower("user_id").alias("_u")).filter(
-        F.col("_u").isNotNull())
-    links = (org_linked.filter(F.col("user_id").isNotNull())
-             .select(F.col("sapid").alias("observer_employee_id"), F.lower("user_id").alias("_u"))
-             .distinct())
-    observer_rows = links.join(rows_by_user, "_u").select("observer_employee_id", "_id")
-    reach = (observer_rows.unionByName(
-        observer_rows.join(pairs, "_id").select("observer_employee_id", F.col("_anc").alias("_id")))
-        .distinct())
-    activity = (reach.join(observer_counts, "observer_employee_id")
-                .groupBy("_id").agg(F.sum("n").alias("subtree_observations")))
-    out = (_node(org).join(descendants, "_id", "left").join(activity, "_id", "left"))
-    return out.select("source_file", "row_pos", "user_id",
-                      F.coalesce("descendants", F.lit(0)).cast("bigint").alias("descendants"),
-                      F.coalesce("subtree_observations", F.lit(0)).cast("bigint")
-                      .alias("subtree_observations"))
-
-
 def org_name_lookup(org: DataFrame, lookup: DataFrame) -> DataFrame:
     """Organisation name per org row from the lookup sheet; '' when missing or blank."""
     keyed = lookup.withColumn("_key", F.lower("user_id")).filter(F.col("_key").isNotNull())

@@ -65,3 +65,29 @@ def title_case_names(roster: DataFrame) -> DataFrame:
     """Each distinct non-null roster name with its title-cased form."""
     names = roster.select("name").filter(F.col("name").isNotNull()).distinct()
     return names.select("name", title_case("name").alias("titled"))
+
+
+def compared_names(org: DataFrame) -> DataFrame:
+    """Each org row's unique name by the global rule (name2) and by the spreadsheet's (sheet_name2)."""
+    sheet = disambiguate_adjacent(org).select("source_file", "row_pos", F.col("name2").alias("sheet_name2"))
+    return disambiguate_names(org).select("source_file", "row_pos", "name2").join(sheet, ["source_file", "row_pos"])
+
+
+def sheet_check(names: DataFrame) -> DataFrame:
+    """Per sheet of :func:`compared_names`: differing rows, and whether both lists hold the same names.
+
+    Names are compared as bags by counting each up for one list and down for the
+    other, so a large sheet is spread over many tasks.
+    """
+    changed = ~F.col("name2").eqNullSafe(F.col("sheet_name2"))
+    rows = names.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(changed).alias("changed"),
+        F.min(F.when(changed, F.col("row_pos"))).alias("first_changed_row"))
+    both = F.array(F.struct(F.col("name2").alias("name"), F.lit(1).alias("n")),
+                   F.struct(F.col("sheet_name2").alias("name"), F.lit(-1).alias("n")))
+    uneven = names.filter(changed).select("source_file", F.explode(both).alias("_")) \
+        .groupBy("source_file", "_.name").agg(F.sum("_.n").alias("n")).filter("n <> 0") \
+        .select("source_file").distinct().withColumn("_uneven", F.lit(True))
+    return rows.join(uneven, "source_file", "left").select(
+        "source_file", "rows", "changed", "first_changed_row", F.col("_uneven").isNull().alias("same_names"),
+        (F.col("changed") == 0).alias("same_order"))

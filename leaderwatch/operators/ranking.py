@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import checkpoint_root, written
 
 HOT_GROUP_ROWS = 1_000_000
 
@@ -57,3 +57,21 @@ def number_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[st
                 .withColumn(alias, (F.col("_off") + F.col("_local")).cast("int"))
                 .drop("_part", "_local", "_off"))
     return normal.unionByName(numbered)
+
+
+def running_totals(df: DataFrame, order: Sequence[str], value: str, alias: str) -> DataFrame:
+    """Add ``alias``: the sum of ``value`` over all rows before this one, by ``order`` with nulls first.
+
+    Rows are range-partitioned, summed within their partition and offset by the
+    sums of the partitions before it, so no task holds more than a partition.
+    The order must be total.
+    """
+    sort = [F.asc_nulls_first(c) for c in order]
+    before = [Window.unboundedPreceding, -1]
+    spread = df.repartitionByRange(*sort).withColumn("_part", F.spark_partition_id())
+    local = written(spread.withColumn("_local", F.coalesce(F.sum(value).over(
+        Window.partitionBy("_part").orderBy(*sort).rowsBetween(*before)), F.lit(0))), "running_totals")
+    parts = local.groupBy("_part").agg(F.sum(value).alias("_sum")).withColumn(
+        "_offset", F.coalesce(F.sum("_sum").over(Window.orderBy("_part").rowsBetween(*before)), F.lit(0)))
+    return local.join(parts.drop("_sum"), "_part") \
+        .withColumn(alias, F.col("_local") + F.col("_offset")).drop("_part", "_local", "_offset")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators import cleaning
+from ..operators import cleaning, restatements
 from ..sources.tables import Tables
 from . import reporting
 from .activity import CURATED_SQL, current_observations
@@ -30,6 +30,14 @@ def noncompliance_streaks(spark: SparkSession, folder: str) -> DataFrame:
             .select("sap_id", "first_week", "last_week", "weeks", (F.col("last_week") == F.lit(newest)).alias("ongoing")))
 
 
+def week_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How each week's leaders, compliance and observations changed from run to run."""
+    tables = Tables(spark, folder)
+    pulls = tables.export_pulls.select("pull_id", "run_id", "feed", "week_start")
+    roster = cleaning.normalize_roster(tables.roster_export, pulls.filter("feed = 'compliance'"), keep=["run_id"])
+    return restatements.week_restatements(roster, tables.observations, pulls)
+
+
 def worker_observation_gaps(spark: SparkSession, folder: str, curated: str | None = None) -> DataFrame:
     """When each worker was last observed, and the longest time that they went unobserved."""
     rows = current_observations(Tables(spark, folder), ["observed_at", "observer_employee_id", "observed_employee_id"], curated)
@@ -103,3 +111,42 @@ SELECT c.observer_employee_id, c.t, count(*), count(DISTINCT observed_employee_i
 FROM c JOIN totals ON totals.o = c.observer_employee_id WHERE t <> ''
 GROUP BY c.observer_employee_id, c.t HAVING count(*) > 1
 """
+
+WEEK_RESTATEMENTS_SQL = """
+WITH runs AS (
+  SELECT week_start, run_id, lag(run_id) OVER (PARTITION BY week_start ORDER BY run_id) AS previous_run_id
+  FROM (SELECT DISTINCT week_start, run_id FROM export_pulls WHERE feed = 'compliance')),
+leaders AS (
+  SELECT p.week_start, p.run_id, x.sap_id, max(x.leader_compliance = '100%') AS ok
+  FROM roster_export x JOIN export_pulls p ON x.pull_id = p.pull_id
+  WHERE p.feed = 'compliance' AND x.sap_id IS NOT NULL
+    AND x.leader_compliance IN ('100%', '0%', 'Indeterminate')
+    AND x.actual_weeks_compliant IS NOT NULL AND x.expected_weeks_compliant IS NOT NULL
+  GROUP BY ALL),
+made AS (
+  SELECT p.week_start, p.run_id, count(*) FILTER (WHERE p.feed = 'paired') AS paired,
+         count(*) FILTER (WHERE p.feed = 'pandemic') AS pandemic
+  FROM observations o JOIN export_pulls p ON o.pull_id = p.pull_id
+  JOIN leaders l ON l.week_start = p.week_start AND l.run_id = p.run_id AND l.sap_id = o.observer_employee_id
+  GROUP BY ALL),
+moved AS (
+  SELECT r.week_start, r.run_id, count(*) FILTER (WHERE b.sap_id IS NULL) AS new_leaders,
+         count(*) FILTER (WHERE a.sap_id IS NULL) AS gone_leaders,
+         count(*) FILTER (WHERE a.ok <> b.ok) AS flipped_leaders
+  FROM runs r JOIN (
+    SELECT r.week_start AS w, r.run_id AS r, l.sap_id FROM runs r JOIN leaders l
+      ON l.week_start = r.week_start AND l.run_id IN (r.run_id, r.previous_run_id) GROUP BY ALL) s
+    ON s.w = r.week_start AND s.r = r.run_id
+  LEFT JOIN leaders a ON a.week_start = r.week_start AND a.run_id = r.run_id AND a.sap_id = s.sap_id
+  LEFT JOIN leaders b ON b.week_start = r.week_start AND b.run_id = r.previous_run_id AND b.sap_id = s.sap_id
+  GROUP BY ALL),
+sizes AS (SELECT week_start, run_id, count(*) AS leaders, count(*) FILTER (WHERE ok) AS compliant
+          FROM leaders GROUP BY ALL)
+SELECT r.week_start, r.run_id, r.previous_run_id, coalesce(s.leaders, 0), coalesce(s.compliant, 0),
+       coalesce(m.paired, 0), coalesce(m.pandemic, 0),
+       CASE WHEN r.previous_run_id IS NOT NULL THEN coalesce(v.new_leaders, 0) END,
+       CASE WHEN r.previous_run_id IS NOT NULL THEN coalesce(v.gone_leaders, 0) END,
+       CASE WHEN r.previous_run_id IS NOT NULL THEN coalesce(v.flipped_leaders, 0) END
+FROM runs r LEFT JOIN sizes s USING (week_start, run_id) LEFT JOIN made m USING (week_start, run_id)
+LEFT JOIN moved v USING (week_start, run_id)
+"""

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import hierarchy, names, observations
+from ..operators import branches, hierarchy, links, names, observations
+from ..session import work_path, written
 from ..sources.tables import Tables
-from . import activity
+from . import activity, reporting
 
 
 def named_org(tables: Tables) -> DataFrame:
@@ -80,7 +81,40 @@ def org_subtree_activity(spark: SparkSession, folder: str) -> DataFrame:
     cur = observations.current_values(tables.observations, tables.export_pulls, ["observer_employee_id"])
     counts = (cur.filter(F.col("observer_employee_id").isNotNull())
               .groupBy("observer_employee_id").agg(F.count(F.lit(1)).alias("n")))
-    return hierarchy.subtree_activity(spark, tables.org_people, tables.org_linked, counts)
+    return branches.subtree_activity(tables.org_people, tables.org_linked, counts)
+
+
+def compliance_by_org_branch(spark: SparkSession, folder: str, unplaced: str | None = None) -> DataFrame:
+    """For every manager and week, the share of compliant leaders in their whole branch.
+
+    Each week's roster comes from its current pulls. Leaders without a place in the
+    org chart are written to ``unplaced`` (default a fresh folder).
+    """
+    tables = Tables(spark, folder)
+    roster = reporting.cleaned_roster(tables, reporting.latest_selection(tables))
+    leaders = written(roster.groupBy("week_start", "sap_id")
+                      .agg((F.max("leader_compliance") == 1).alias("compliant")), "leaders")
+    found, nowhere = branches.branch_compliance(tables.org_people, tables.org_linked, leaders)
+    nowhere.write.mode("overwrite").parquet(unplaced or work_path(spark, "unplaced_leaders"))
+    return found
+
+
+def suggest_org_links(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
+    """A user id for each leader of a run who has no org link, where exactly one person fits."""
+    tables = Tables(spark, folder)
+    _, pulls = reporting.run_selection(tables, run_id)
+    return links.suggest_links(reporting.cleaned_roster(tables, pulls), tables.org_people, tables.org_linked)
+
+
+def org_name_sheet_check(spark: SparkSession, folder: str, changes: str | None = None) -> DataFrame:
+    """Per org sheet, whether the names made unique here agree with those of its own formulas.
+
+    Rows whose two names differ are written to ``changes`` (default a fresh folder).
+    """
+    both = written(names.compared_names(Tables(spark, folder).org_people), "compared_names")
+    both.filter(~F.col("name2").eqNullSafe(F.col("sheet_name2"))) \
+        .write.mode("overwrite").parquet(changes or work_path(spark, "changed_names"))
+    return names.sheet_check(both)
 
 
 # ---------------------------------------------------------------- the same results in SQL
@@ -273,3 +307,63 @@ FROM org_people o
 LEFT JOIN des d ON d.a_file = o.source_file AND d.a_pos = o.row_pos
 LEFT JOIN act a ON a.a_file = o.source_file AND a.a_pos = o.row_pos
 """
+
+COMPLIANCE_BY_ORG_BRANCH_SQL = f"""
+WITH RECURSIVE {_WALK},
+cur AS (SELECT * FROM (SELECT *, row_number() OVER (
+          PARTITION BY scope, week_start ORDER BY run_id DESC, pull_id DESC) AS rk
+        FROM export_pulls WHERE feed = 'compliance') WHERE rk = 1),
+leaders AS (
+  SELECT p.week_start, x.sap_id, max(x.leader_compliance = '100%') AS ok
+  FROM roster_export x JOIN cur p ON x.pull_id = p.pull_id
+  WHERE x.sap_id IS NOT NULL AND x.leader_compliance IN ('100%', '0%', 'Indeterminate')
+    AND x.actual_weeks_compliant IS NOT NULL AND x.expected_weeks_compliant IS NOT NULL
+  GROUP BY ALL),
+held AS (
+  SELECT DISTINCT w.cur_file AS source_file, w.cur_pos AS row_pos, g.sapid
+  FROM walk w JOIN org_people o ON o.source_file = w.source_file AND o.row_pos = w.row_pos
+  JOIN org_linked g ON lower(g.user_id) = lower(o.user_id))
+SELECT o.source_file, o.row_pos, l.week_start, o.user_id, count(*) AS leaders,
+       count(*) FILTER (WHERE l.ok) AS compliant, count(*) FILTER (WHERE l.ok) / count(*) AS rate
+FROM org_people o JOIN held h ON h.source_file = o.source_file AND h.row_pos = o.row_pos
+JOIN leaders l ON l.sap_id = h.sapid
+GROUP BY ALL
+"""
+
+SUGGEST_ORG_LINKS_SQL = f"""
+WITH par AS ({_PARENT}),
+leaders AS (
+  SELECT DISTINCT x.sap_id, lower(trim(x.name)) AS name, lower(trim(x.title)) AS title,
+         lower(trim(x.direct_supervisor)) AS boss
+  FROM roster_export x JOIN export_pulls p ON x.pull_id = p.pull_id
+  WHERE p.feed = 'compliance' AND p.run_id = (SELECT max(run_id) FROM export_pulls)
+    AND x.sap_id IS NOT NULL AND x.leader_compliance IN ('100%', '0%', 'Indeterminate')
+    AND x.actual_weeks_compliant IS NOT NULL AND x.expected_weeks_compliant IS NOT NULL
+    AND x.sap_id NOT IN (SELECT sapid FROM org_linked WHERE user_id IS NOT NULL)),
+people AS (
+  SELECT upper(o.user_id) AS user_id, lower(trim(o.name)) AS name, lower(trim(o.title)) AS title,
+         lower(trim(b.name)) AS boss
+  FROM org_people o JOIN par p ON p.source_file = o.source_file AND p.row_pos = o.row_pos
+  JOIN org_people b ON b.source_file = p.p_file AND b.row_pos = p.p_pos
+  WHERE lower(o.user_id) NOT IN (SELECT lower(user_id) FROM org_linked WHERE user_id IS NOT NULL)),
+fits AS (
+  SELECT l.sap_id, count(DISTINCT p.user_id) AS candidates, min(p.user_id) AS user_id
+  FROM leaders l LEFT JOIN people p USING (name, title, boss) GROUP BY l.sap_id),
+chosen AS (SELECT sap_id, candidates, CASE WHEN candidates = 1 THEN user_id END AS user_id FROM fits)
+SELECT sap_id, candidates, user_id,
+       user_id IS NOT NULL AND count(*) OVER (PARTITION BY user_id) > 1 AS contested
+FROM chosen
+"""
+
+ORG_NAME_SHEET_CHECK_SQL = f"""
+WITH both_names AS (
+  SELECT a.source_file, a.row_pos, a.name2, b.name2 AS sheet
+  FROM ({_NAMED}) a JOIN ({DISAMBIGUATE_ADJACENT_NAMES_SQL}) b
+    ON a.source_file = b.source_file AND a.row_pos = b.row_pos)
+SELECT source_file, count(*) AS rows,
+       count(*) FILTER (WHERE name2 IS DISTINCT FROM sheet) AS changed,
+       min(row_pos) FILTER (WHERE name2 IS DISTINCT FROM sheet) AS first_changed_row,
+       list_sort(list(coalesce('.' || name2, ''))) = list_sort(list(coalesce('.' || sheet, ''))) AS same_names,
+       count(*) FILTER (WHERE name2 IS DISTINCT FROM sheet) = 0 AS same_order
+FROM both_names GROUP BY source_file
+"""

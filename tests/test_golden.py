@@ -12,7 +12,7 @@ from build import obs_row, pull, roster_row, write_tables
 from leaderwatch.functions.dates import (
     instant_as_utc_wallclock, to_local_time, utc_wallclock_as_instant, week_calendar)
 from leaderwatch.functions.text import title_case
-from leaderwatch.operators import hierarchy, names, quality, reconcile
+from leaderwatch.operators import branches, hierarchy, names, quality, reconcile
 from leaderwatch.plans import activity, reporting
 from leaderwatch.sinks import publish
 
@@ -147,7 +147,7 @@ def test_depth_check_finds_cycles_and_broken_links(spark):
     counts = spark.createDataFrame([(10, 5)], "observer_employee_id bigint, n bigint")
     links = spark.createDataFrame([(10, "E"), (10, "e"), (10, "b")], "sapid bigint, user_id string")
     sub = {r.user_id: (r.descendants, r.subtree_observations)
-           for r in hierarchy.subtree_activity(spark, org, links, counts).collect()}
+           for r in branches.subtree_activity(org, links, counts).collect()}
     assert sub["a"] == (1, 5) and sub["b"] == (0, 5)
     assert sub["c"] == (2, 5) and sub["d"] == (2, 5) and sub["e"] == (0, 5)
     assert sub["g"] == (0, 0)

@@ -64,6 +64,10 @@ CASES = {
                                    org.SUPERVISOR_SPAN_OF_CONTROL_SQL),
     "org_depth_check": (org.org_depth_check, org.ORG_DEPTH_CHECK_SQL),
     "org_subtree_activity": (org.org_subtree_activity, org.ORG_SUBTREE_ACTIVITY_SQL),
+    "compliance_by_org_branch": (org.compliance_by_org_branch, org.COMPLIANCE_BY_ORG_BRANCH_SQL),
+    "suggest_org_links": (org.suggest_org_links, org.SUGGEST_ORG_LINKS_SQL),
+    "org_name_sheet_check": (org.org_name_sheet_check, org.ORG_NAME_SHEET_CHECK_SQL),
+    "week_restatements": (followup.week_restatements, followup.WEEK_RESTATEMENTS_SQL),
     "pull_completeness": (activity.pull_completeness, activity.PULL_COMPLETENESS_SQL),
     "latest_history_record": (checks.latest_history_record, checks.LATEST_HISTORY_RECORD_SQL),
     "history_drift_series": (checks.history_drift_series, checks.HISTORY_DRIFT_SERIES_SQL),
