@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaderwatch.llm import (
-    host_rules, language, mixing, page_text, phrase_index, pitman_yor, repeats, sharding, simhash, tokens)
+    collocations, host_rules, language, mixing, page_text, phrase_index, pitman_yor, repeats, secrets, sharding, simhash,
+    tokens, whitening)
 from leaderwatch.llm.storage import read_table
 from leaderwatch.session import work_path
 
@@ -27,6 +28,9 @@ PASSAGE = 50
 #: Consecutive words of a benchmark item that count as copied.
 WINDOW = 13
 
+#: Directions of the embeddings that are whitened.
+COMPONENTS = 4
+
 
 def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
@@ -121,3 +125,24 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page and its length."""
     found = page_text.main_texts(read_table(spark, folder, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding along the four directions of largest spread, scaled to variance one."""
+    found = whitening.whitened(read_table(spark, folder, "embeddings"), COMPONENTS)
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words attract each other most."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds passwords, keys and random strings, and how many of each form."""
+    found = secrets.secrets(read_table(spark, folder, "documents"))
+    formed = F.filter("secrets", lambda s: s["kind"] != "random")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    number = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *[number(kind).alias(f"n_{kind}") for kind in secrets.FORMS],
+                        F.sha2(listed(formed), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
