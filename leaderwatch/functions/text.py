@@ -45,15 +45,6 @@ def suffix_if(flag, name, n) -> Column:
     return F.when(_col(flag), F.concat(_col(name), _col(n).cast("string"))).otherwise(_col(name))
 
 
-def default_if_missing(c, default: str = "") -> Column:
-    return F.coalesce(_col(c), F.lit(default))
-
-
-def blank_to_default(c, default: str = "") -> Column:
-    """``default`` when the value is null or the empty string; other values as stored."""
-    return F.when(_col(c).isNull() | (_col(c) == ""), F.lit(default)).otherwise(_col(c))
-
-
 def relative_change(prev, cur) -> Column:
     """|prev - cur| / prev, null when prev is 0 or null."""
     return F.abs(F.try_divide(_col(prev) - _col(cur), _col(prev)).cast("double"))

@@ -26,9 +26,13 @@ def _resolution_order(newest_first: bool):
 
 
 def leader_weeks(rows: DataFrame) -> DataFrame:
-    """One row per (sap_id, week_start): the row that wins within that week."""
-    order = [-F.col("run_id"), F.col("email").isNull(), F.col("email"), F.col("name").isNull(),
-             F.col("name")]
+    """One row per (sap_id, week_start): the row that wins within that week.
+
+    Rows that tie in email and name resolve to the smallest title, supervisor and director.
+    """
+    order = [-F.col("run_id")]
+    for c in ("email", "name", *VERSIONED):
+        order += [F.col(c).isNull(), F.col(c)]
     return first_by_order(rows.filter(F.col("sap_id").isNotNull()), ["sap_id", "week_start"],
                           order, [*ATTRIBUTES, "run_id"])
 

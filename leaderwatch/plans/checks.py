@@ -120,10 +120,9 @@ def published_week_over_week(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- reconciliation
 
 def roster_pull_pair(tables: Tables) -> DataFrame:
-    """Per (scope, week) with two or more compliance pulls: the latest and the one before.
+    """The latest compliance pull ('l') and the one before ('r') of each (scope, week) with two or more.
 
-    Returns roster rows tagged with scope, week_start and side ('l' or 'r'),
-    plus the pair's pull ids.
+    Returns pull_id, scope, week_start and _side; pulls without rows are among them.
     """
     comp = tables.export_pulls.filter(F.col("feed") == "compliance")
     w = Window.partitionBy("scope", "week_start").orderBy(F.desc("run_id"), F.desc("pull_id"))
@@ -131,17 +130,17 @@ def roster_pull_pair(tables: Tables) -> DataFrame:
                          F.row_number().over(w).alias("_rank"),
                          F.count(F.lit(1)).over(Window.partitionBy("scope", "week_start"))
                          .alias("_pulls"))
-    chosen = ranked.filter((F.col("_pulls") >= 2) & (F.col("_rank") <= 2)).select(
+    return ranked.filter((F.col("_pulls") >= 2) & (F.col("_rank") <= 2)).select(
         "pull_id", "scope", "week_start",
         F.when(F.col("_rank") == 1, "l").otherwise("r").alias("_side"))
-    return tables.roster_export.join(chosen, "pull_id")
 
 
 def _sides(tables: Tables):
-    rows = roster_pull_pair(tables)
+    pairs = roster_pull_pair(tables)
+    rows = tables.roster_export.join(pairs, "pull_id")
     cols = ["scope", "week_start", *ROSTER_COMPARED]
     return (rows.filter(F.col("_side") == "l").select(*cols),
-            rows.filter(F.col("_side") == "r").select(*cols), rows)
+            rows.filter(F.col("_side") == "r").select(*cols), pairs)
 
 
 def roster_pull_outer_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,12 +171,12 @@ def roster_pull_cell_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 def roster_pull_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """One reconciliation summary row per week comparing its two latest roster pulls."""
-    left, right, rows = _sides(Tables(spark, folder))
+    left, right, pairs = _sides(Tables(spark, folder))
     part = ["scope", "week_start"]
     summary = reconcile.summary_counts(left, right, ROSTER_COMPARED, part)
     cells = _roster_cells(left, right).groupBy(*part).agg(
         F.count(F.lit(1)).alias("changed_cells"))
-    pulls = rows.select(*part, "_side", "pull_id").distinct().groupBy(*part).agg(
+    pulls = pairs.groupBy(*part).agg(
         F.max(F.when(F.col("_side") == "l", F.col("pull_id"))).alias("left_pull_id"),
         F.max(F.when(F.col("_side") == "r", F.col("pull_id"))).alias("right_pull_id"))
     out = pulls.join(summary, part, "left").join(cells, part, "left")
@@ -395,14 +394,16 @@ FROM one GROUP BY GROUPING SETS ((week_start, director, title), (week_start, dir
                                  (week_start))
 """
 
-_PAIR = """
-  SELECT x.*, s.scope, s.week_start, s.side FROM roster_export x JOIN (
-    SELECT pull_id, scope, week_start, CASE WHEN rk = 1 THEN 'l' ELSE 'r' END AS side FROM (
-      SELECT pull_id, scope, week_start,
-             row_number() OVER (PARTITION BY scope, week_start
-                                ORDER BY run_id DESC, pull_id DESC) AS rk,
-             count(*) OVER (PARTITION BY scope, week_start) AS n
-      FROM export_pulls WHERE feed = 'compliance') WHERE n >= 2 AND rk <= 2) s
+_PAIR_PULLS = """
+  SELECT pull_id, scope, week_start, CASE WHEN rk = 1 THEN 'l' ELSE 'r' END AS side FROM (
+    SELECT pull_id, scope, week_start,
+           row_number() OVER (PARTITION BY scope, week_start
+                              ORDER BY run_id DESC, pull_id DESC) AS rk,
+           count(*) OVER (PARTITION BY scope, week_start) AS n
+    FROM export_pulls WHERE feed = 'compliance') WHERE n >= 2 AND rk <= 2"""
+
+_PAIR = f"""
+  SELECT x.*, s.scope, s.week_start, s.side FROM roster_export x JOIN ({_PAIR_PULLS}) s
   ON x.pull_id = s.pull_id"""
 
 _COLS = ("name, sap_id, email, title, direct_supervisor, director, extra, "
@@ -467,7 +468,7 @@ c AS (SELECT scope, week_start, count(*) AS changed_cells FROM ({ROSTER_PULL_CEL
       GROUP BY ALL),
 ids AS (SELECT scope, week_start, max(pull_id) FILTER (WHERE side = 'l') AS left_pull_id,
                max(pull_id) FILTER (WHERE side = 'r') AS right_pull_id
-        FROM (SELECT DISTINCT scope, week_start, side, pull_id FROM ({_PAIR})) GROUP BY ALL)
+        FROM ({_PAIR_PULLS}) GROUP BY ALL)
 SELECT i.scope, i.week_start, i.left_pull_id, i.right_pull_id,
        coalesce(s.left_rows, 0), coalesce(s.right_rows, 0), coalesce(s.outer_diff_rows, 0),
        coalesce(s.singleton_rows, 0), coalesce(c.changed_cells, 0), coalesce(s.equal, true)
@@ -509,7 +510,9 @@ WITH s AS ({LEADER_SOURCE_SQL}),
 wk AS (
   SELECT * FROM (SELECT *, row_number() OVER (
       PARTITION BY sap_id, week_start ORDER BY run_id DESC, email ASC NULLS LAST,
-                                              name ASC NULLS LAST) AS rk FROM s) WHERE rk = 1),
+                                              name ASC NULLS LAST, title ASC NULLS LAST,
+                                              direct_supervisor ASC NULLS LAST,
+                                              director ASC NULLS LAST) AS rk FROM s) WHERE rk = 1),
 f AS (
   SELECT *, CASE WHEN lag(week_start) OVER w IS NULL THEN true
                  ELSE (title, direct_supervisor, director) IS DISTINCT FROM

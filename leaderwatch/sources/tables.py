@@ -62,7 +62,6 @@ SCHEMAS: dict[str, T.StructType] = {
 
 # The published report: 17 warehouse columns bound by position, plus week_start.
 REPORT_COLUMNS = [f.name for f in SCHEMAS["published_compliance"].fields]
-WAREHOUSE_COLUMNS = REPORT_COLUMNS[:-1]
 ROSTER_COLUMNS = REPORT_COLUMNS[:11]
 TARGET_ATTRIBUTES = ["covid_requirement", "do_elevated", "july2020_requirement",
                      "dec2020_requirement"]

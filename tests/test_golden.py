@@ -13,7 +13,7 @@ from leaderwatch.functions.dates import (
     instant_as_utc_wallclock, to_local_time, utc_wallclock_as_instant, week_calendar)
 from leaderwatch.functions.text import title_case
 from leaderwatch.operators import branches, hierarchy, names, quality, reconcile
-from leaderwatch.plans import activity, reporting
+from leaderwatch.plans import activity, checks, reporting
 from leaderwatch.sinks import publish
 
 D = dt.date
@@ -337,3 +337,20 @@ def test_missing_unusable_and_empty_exports(spark, folder):
     found = {(r.feed, str(r.week_start), r.problem) for r in activity.pull_completeness(spark, folder).collect()}
     assert found == {("compliance", "2024-01-08", "bad_envelope"), ("pandemic", "2024-01-15", "empty"),
                      ("pandemic", "2024-01-08", "missing")}
+
+
+def test_an_empty_pull_does_not_hide_a_week_from_the_reconciliation(spark, folder):
+    weeks = ["2024-01-15", "2024-01-22"]
+    pulls = [pull(10 * run + i, run, "compliance", week) for run in (1, 2) for i, week in enumerate(weeks)]
+    write_tables(spark, folder, export_pulls=pulls, roster_export=[roster_row(10, 1), roster_row(10, 2)])
+    got = {str(r.week_start): tuple(r)[2:] for r in checks.roster_pull_reconcile(spark, folder).collect()}
+    assert got == {weeks[0]: (20, 10, 0, 2, 2, 2, 0, False), weeks[1]: (21, 11, 0, 0, 0, 0, 0, True)}
+
+
+def test_history_of_tied_leader_rows_does_not_depend_on_their_order(spark, folder):
+    row = list(roster_row(1, 7))
+    rows = [tuple(row[:5] + [title, boss] + row[7:]) for title, boss in ((None, "A"), ("B", "Z"), ("B", "C"), ("B", None))]
+    for i, given in enumerate((rows, rows[::-1])):
+        where = write_tables(spark, f"{folder}-{i}", export_pulls=[pull(1, 1, "compliance", "2024-01-22")], roster_export=given)
+        got = checks.leader_attribute_history(spark, where).collect()
+        assert [(r.title, r.direct_supervisor) for r in got] == [("B", "C")]

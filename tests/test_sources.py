@@ -127,3 +127,11 @@ def test_declared_schema_rejects_a_reordered_export(spark, folders, tmp_path):
     with pytest.raises(ValueError):
         read_table(spark, str(tmp_path), "roster_export")
     assert read_table(spark, folders["sf0.001"], "roster_export").columns == cols
+
+
+def test_an_envelope_that_is_not_text_is_malformed(spark):
+    path = "landing/S/paired/2024-01-01_2024-01-07/1"
+    rows = [(f"{path}.csv", b"Observation ID\n1\n"), (f"{path}.json", b'{"url": "\xff\xfe"}')]
+    known, useless = files.landed_exports(spark.createDataFrame(rows, "path string, content binary"))
+    assert known.count() == 0
+    assert {(r.path, r.problem) for r in useless.collect()} == {(f"{path}.csv", "no_envelope"), (f"{path}.json", "malformed")}
