@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from leaderwatch.llm.words import byte_table, groups_by_size, word_hashes
+from leaderwatch.llm.words import BYTES, SLICE, VALUES, byte_table, groups_by_size
 
-#: Words whose ids a worker remembers.
-REMEMBERED = 1_500_000
+#: Words whose ids a worker remembers before it starts anew, and the slots for them.
+REMEMBERED, INDEX_BITS = 1_500_000, 22
+#: New words encoded at a time.
+LEARNED_AT_ONCE = 1 << 15
 #: Text bytes encoded at a time.
 GROUP = 3 << 20
 #: Bytes of a row group and of a page.
@@ -37,12 +39,32 @@ ROW_GROUP, PAGE = 16 << 20, 256 << 10
 #: Hash that stands for the end of a document among the words.
 END = np.uint64(1)
 LOWER = byte_table(lower=True)
+#: ASCII letters and digits.
+PLAIN = np.array([bytes([b]).isalnum() for b in range(256)])
 
 
-def parts_of(word: bytes) -> tuple[bytes, bytes]:
-    """A word without its closing stops and commas, and those, which are always encoded apart."""
-    core = word.rstrip(b".,")
-    return (core, word[len(core):]) if core[-1:].isalnum() else (word, b"")
+def token_words(blob: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first byte and end of each word; a stop or comma that ends a word is one of its own.
+
+    The vocabulary always encodes those apart, and words are met far more often without them.
+    """
+    data = np.frombuffer(blob, np.uint8)
+    inside = np.zeros(len(data) + 2, bool)
+    np.not_equal(data, 32, out=inside[1:-1])
+    stops = np.flatnonzero((data == 46) | (data == 44)) if len(data) else np.zeros(0, np.int64)
+    stops = stops[~inside[stops + 2] & PLAIN[data[stops - 1]] & (stops > 0)]
+    change = inside[1:] != inside[:-1]
+    firsts, ends = change & inside[1:], change & inside[:-1]
+    firsts[stops] = ends[stops] = True
+    firsts, ends = np.flatnonzero(firsts), np.flatnonzero(ends)
+    hashes, at = np.zeros(len(firsts), np.uint64), 0
+    while at < len(firsts):
+        # Slices of about SLICE bytes, at least one word.
+        last = max(int(np.searchsorted(ends, firsts[at] + SLICE)), at + 1)
+        begin = firsts[at]
+        hashes[at:last] = BYTES.of(VALUES[data[begin : ends[last - 1]]], firsts[at:last] - begin, ends[at:last] - begin)
+        at = last
+    return hashes, firsts, ends
 
 
 def ragged(values: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -51,11 +73,41 @@ def ragged(values: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> np.ndar
     return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(firsts - (ends - sizes), sizes)]
 
 
+class HashIndex:
+    """Numbers of 64-bit keys, which are never zero; a key lies in its slot or the next free one after it."""
+
+    def __init__(self, bits: int) -> None:
+        self.shift, self.mask = np.uint64(64 - bits), (1 << bits) - 1
+        self.keys, self.numbers = np.zeros(1 << bits, np.uint64), np.zeros(1 << bits, np.int32)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each key, and which keys aren't there."""
+        slots = (keys >> self.shift).astype(np.int64)
+        left, unknown = np.flatnonzero(self.keys[slots] != keys), []
+        while len(left):
+            free = self.keys[slots[left]] == 0
+            unknown.append(left[free])
+            left = left[~free]
+            slots[left] = (slots[left] + 1) & self.mask
+            left = left[self.keys[slots[left]] != keys[left]]
+        return self.numbers[slots], np.sort(np.concatenate(unknown)) if unknown else left
+
+    def add(self, keys: np.ndarray, first: int) -> None:
+        """Number new, different keys from ``first`` on."""
+        slots, left = (keys >> self.shift).astype(np.int64), np.arange(len(keys))
+        while len(left):
+            free = left[self.keys[slots[left]] == 0]
+            at, chosen = np.unique(slots[free], return_index=True)
+            self.keys[at], self.numbers[at] = keys[free[chosen]], first + free[chosen]
+            left = left[self.keys[slots[left]] != keys[left]]
+            slots[left] = (slots[left] + 1) & self.mask
+
+
 class WordEncoder:
     """Token ids of white-space separated words; the vocabulary folds case and never joins words.
 
-    Known words are found by their 64-bit hash in the sorted ``keys``; their ids
-    are a stretch of ``flat``, in the order in which they were learned.
+    Words are numbered in the order in which they were learned. The ids of word i are
+    flat[firsts[i]:firsts[i + 1]].
     """
 
     def __init__(self, vocabulary: str, end_id: int) -> None:
@@ -63,8 +115,13 @@ class WordEncoder:
         tokens = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(tokens.values()) + 1, bool)
         self.ends_word[[i for t, i in tokens.items() if t.endswith("</w>")]] = True
-        self.end_id, self.flat = end_id, np.array([end_id], np.int32)
-        self.keys, self.firsts, self.sizes = np.array([END]), np.array([0]), np.array([1])
+        self.end_id = end_id
+        self.forget()
+
+    def forget(self) -> None:
+        self.index = HashIndex(INDEX_BITS)
+        self.firsts, self.flat = np.zeros(1, np.int64), np.zeros(0, np.int32)
+        self.add(np.array([END]), np.array([self.end_id], np.int32), np.array([1]))
 
     def ids_of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and how many each has."""
@@ -73,20 +130,12 @@ class WordEncoder:
         return np.fromiter(chain.from_iterable(found), np.int32, sizes.sum()), sizes
 
     def add(self, keys: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
-        order = np.argsort(keys)
-        at = np.searchsorted(self.keys, keys[order])
-        self.keys = np.insert(self.keys, at, keys[order])
-        self.firsts = np.insert(self.firsts, at, (len(self.flat) + np.cumsum(sizes) - sizes)[order])
-        self.sizes = np.insert(self.sizes, at, sizes[order])
+        self.index.add(keys, len(self.firsts) - 1)
+        self.firsts = np.concatenate([self.firsts, len(self.flat) + np.cumsum(sizes)])
         self.flat = np.concatenate([self.flat, ids])
 
-    def places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the words stand in ``keys``, and which aren't there."""
-        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-        return at, np.flatnonzero(self.keys[at] != hashes)
-
-    def learn_parts(self, parts: list[bytes], hashes: np.ndarray) -> None:
-        texts = [p.decode() for p in parts]
+    def learn(self, words: list[bytes], hashes: np.ndarray) -> None:
+        texts = [w.decode() for w in words]
         # Words of letters alone end with the one id that ends a word, so many are encoded as one text.
         plain = np.fromiter(map(str.isalpha, texts), bool, len(texts))
         letters = list(compress(texts, plain))
@@ -98,27 +147,6 @@ class WordEncoder:
             plain[:] = False
         self.add(hashes[~plain], *self.ids_of(list(compress(texts, ~plain))))
 
-    def learn(self, words: list[bytes], hashes: np.ndarray) -> None:
-        pairs = [parts_of(w) for w in words]
-        parts = list(set(chain.from_iterable(pairs)) - {b""})
-        part_hashes = word_hashes(b" ".join(parts))[0]
-        new = self.places(part_hashes)[1]
-        for at in range(0, len(new), 1 << 15):
-            chosen = new[at : at + (1 << 15)]
-            self.learn_parts([parts[i] for i in chosen.tolist()], part_hashes[chosen])
-        joined = np.flatnonzero(np.fromiter((bool(tail) for _, tail in pairs), bool, len(pairs)))
-        both = word_hashes(b" ".join(chain.from_iterable(pairs[i] for i in joined.tolist())))[0]
-        at = self.places(both)[0]
-        self.add(hashes[joined], ragged(self.flat, self.firsts[at], self.sizes[at]),
-                 self.sizes[at].reshape(-1, 2).sum(axis=1))
-
-    def forget(self) -> None:
-        """Keep the words learned first, which are the frequent ones."""
-        last = np.sort(self.firsts)[REMEMBERED // 2]
-        kept = self.firsts < last
-        self.keys, self.firsts, self.sizes = self.keys[kept], self.firsts[kept], self.sizes[kept]
-        self.flat = self.flat[:last]
-
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and where each text's ids start (n + 1 offsets)."""
         if any("<|" in (t or "") for t in texts):
@@ -126,21 +154,25 @@ class WordEncoder:
             ids, sizes = self.ids_of([t or "" for t in texts])
             ends = np.cumsum(sizes)
             return np.insert(ids, ends, self.end_id), np.append(0, ends + np.arange(1, len(texts) + 1))
+        if len(self.firsts) > REMEMBERED:
+            self.forget()
         parts = [(t or "").encode().translate(LOWER) for t in texts]
         blob = b" ".join(parts)
-        hashes, firsts = word_hashes(blob)
-        unknown = self.places(hashes)[1]
+        hashes, firsts, ends = token_words(blob)
+        numbers, unknown = self.index.find(hashes)
         if len(unknown):
             new, at = np.unique(hashes[unknown], return_index=True)
-            words = [blob[i : end if (end := blob.find(b" ", i)) >= 0 else None] for i in firsts[unknown[at]].tolist()]
-            self.learn(words, new)
+            at = unknown[at]
+            for i in range(0, len(new), LEARNED_AT_ONCE):
+                some = at[i : i + LEARNED_AT_ONCE]
+                self.learn([blob[a:b] for a, b in zip(firsts[some].tolist(), ends[some].tolist())], hashes[some])
+            numbers[unknown] = self.index.find(hashes[unknown])[0]
         begins = np.searchsorted(firsts, np.cumsum([0] + [len(p) + 1 for p in parts]))
-        at = self.places(np.insert(hashes, begins[1:], END))[0]
-        ends = np.append(0, np.cumsum(self.sizes[at]))
-        ids = ragged(self.flat, self.firsts[at], self.sizes[at])
-        if len(self.keys) > REMEMBERED:
-            self.forget()
-        return ids, ends[begins + np.arange(len(begins))]
+        numbers = np.insert(numbers, begins[1:], 0)
+        starts = self.firsts[numbers]
+        sizes = self.firsts[numbers + 1] - starts
+        offsets = np.append(0, np.cumsum(sizes))
+        return ragged(self.flat, starts, sizes), offsets[begins + np.arange(len(begins))]
 
 
 @cache
