@@ -115,6 +115,7 @@ def twisted_vectors(diagonal: np.ndarray, upper: np.ndarray, value: float) -> li
             z[i] = -down[i] * z[i + 1]
         for i in range(k, d - 1):
             z[i + 1] = -up[i] * z[i]
+        z /= np.abs(z).max()
         found.append(z / np.linalg.norm(z))
     return found
 
