@@ -8,6 +8,8 @@ unless ``work`` names one, and passing the same ``work`` again resumes.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import work_path
@@ -17,14 +19,19 @@ from ..streaming import observer_counts, refresh
 from ..streaming.landing import single_file_glob
 
 
-def refresh_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """The weekly report kept current from streamed roster and observation exports."""
+def refresh_stream(spark: SparkSession, folder: str, work: str | None = None, as_of: dt.date | None = None,
+                   weeks: int = 3) -> DataFrame:
+    """The weekly report kept current from streamed roster and observation exports.
+
+    With ``as_of``, only its week and the ``weeks - 1`` before it can still change.
+    """
+    open_from = as_of and as_of - dt.timedelta(as_of.weekday() + 7 * (weeks - 1))
     tables = Tables(spark, folder)
     return refresh.refresh_stream(
         spark, single_file_glob(table_path(folder, "roster_export")),
         single_file_glob(table_path(folder, "observations")), tables.export_pulls,
         tables.org_linked, tables.target_master, work or work_path(spark, "refresh_stream"),
-        base_path=folder)
+        base_path=folder, open_from=open_from)
 
 
 def observer_weekly_counts_stream(spark: SparkSession, folder: str,

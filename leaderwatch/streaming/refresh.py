@@ -8,12 +8,16 @@ week is rebuilt from the newest landed pulls and its partition of the output
 replaced. Once all input is consumed, weeks whose newest pull holds no rows
 are settled too, so the output equals the all-weeks backfill, whatever the
 batching, order of arrival or restarts.
+Weeks before an optional date are frozen: rows that still arrive for them are kept
+aside in ``late`` and change nothing.
 Each output week carries one marker row (null sap_id) so that a week whose
 rows all disappear is replaced too; ``read_report`` drops the markers.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +34,7 @@ class StreamPaths:
         self.roster = f"{work}{sep}landed_roster"
         self.obs = f"{work}{sep}landed_observations"
         self.pulls = f"{work}{sep}landed_pulls"
+        self.late = f"{work}{sep}late"
         self.roster_checkpoint = f"{work}{sep}checkpoint_roster"
         self.obs_checkpoint = f"{work}{sep}checkpoint_observations"
 
@@ -76,13 +81,22 @@ def read_report(spark: SparkSession, output: str) -> DataFrame:
 
 def refresh_streams(spark: SparkSession, roster_stream: DataFrame, obs_stream: DataFrame,
                     pulls: DataFrame, org: DataFrame, target: DataFrame,
-                    work: str) -> DataFrame:
-    """Run both streams to the end of their input; returns the report read back."""
+                    work: str, open_from: dt.date | None = None) -> DataFrame:
+    """Run both streams to the end of their input; returns the report read back.
+
+    Weeks that start before ``open_from`` are frozen.
+    """
     paths = StreamPaths(work)
+    if open_from:
+        frozen = pulls.filter(F.col("week_start") < F.lit(open_from)).select("pull_id")
+        pulls = pulls.filter(F.col("week_start") >= F.lit(open_from))
 
     def make(name: str, landed: str):
         def process(batch: DataFrame, batch_id: int) -> None:
             session = batch.sparkSession
+            if open_from:
+                land_batch(batch.join(frozen, "pull_id", "left_semi"), f"{paths.late}/{name}", batch_id)
+                batch = batch.join(frozen, "pull_id", "left_anti")
             land_batch(batch, landed, batch_id)
             batch_pulls = batch.select("pull_id").distinct()
             land_batch(batch_pulls, f"{paths.pulls}/{name}", batch_id)
@@ -104,8 +118,8 @@ def refresh_streams(spark: SparkSession, roster_stream: DataFrame, obs_stream: D
 
 def refresh_stream(spark: SparkSession, roster_source: str, obs_source: str, pulls: DataFrame,
                    org: DataFrame, target: DataFrame, work: str, base_path: str | None = None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None, open_from: dt.date | None = None) -> DataFrame:
     """Stream landed roster and observation files into the weekly report under ``work``."""
     roster = read_stream(spark, roster_source, "roster_export", base_path, max_files_per_trigger)
     obs = read_stream(spark, obs_source, "observations", base_path, max_files_per_trigger)
-    return refresh_streams(spark, roster, obs, pulls, org, target, work)
+    return refresh_streams(spark, roster, obs, pulls, org, target, work, open_from)

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 
 import pytest
+from build import pull, roster_row, write_tables
 from pyspark.sql import functions as F
 
 from leaderwatch.operators.quality import DriftError
-from leaderwatch.plans import activity, refresh, reporting
+from leaderwatch.plans import activity, refresh, reporting, streams
 from leaderwatch.sinks import history as history_sink
 from leaderwatch.sinks import publish
-from leaderwatch.sources.tables import Tables
+from leaderwatch.sources.tables import SCHEMAS, Tables, table_path
 from leaderwatch.streaming import observer_counts
 
 
@@ -179,3 +181,19 @@ def test_a_week_shows_its_newest_landed_pull_between_batches(spark, tmp_path):
         stream.rebuild_weeks = rebuild
     assert {("old", "2024-01-22"), ("gone", "2024-01-15")} in seen
     assert {(r.name, str(r.week_start), r.paired) for r in final.collect()} == {("new", "2024-01-22", 1)}
+
+
+def test_frozen_weeks_keep_their_report_and_late_rows_stand_aside(spark, tmp_path):
+    """The week of 1 January is published, frozen, and then pulled once more."""
+    old, new = "2024-01-01", "2024-01-22"
+    first = write_tables(spark, str(tmp_path / "first"), export_pulls=[pull(1, 1, "compliance", old)], roster_export=[roster_row(1, 7)])
+    work, as_of = str(tmp_path / "work"), dt.date(2024, 1, 24)
+    published = streams.refresh_stream(spark, first, work)
+    assert [(r.sap_id, str(r.week_start)) for r in published.collect()] == [(7, old)]
+    more = {"export_pulls": [pull(2, 2, "compliance", old), pull(3, 2, "compliance", new)],
+            "roster_export": [roster_row(2, 8), roster_row(3, 9)]}
+    for name, rows in more.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.mode("append").parquet(table_path(first, name))
+    report = streams.refresh_stream(spark, first, work, as_of=as_of)
+    assert {(r.sap_id, str(r.week_start)) for r in report.collect()} == {(7, old), (9, new)}
+    assert [r.sap_id for r in spark.read.parquet(f"{work}/late/roster").collect()] == [8]
