@@ -1,7 +1,7 @@
 """Deal documents to shards so that bytes, words and rows are balanced together.
 
 Documents with equal texts form a group, which stays in one shard unless it is
-large against a shard. Groups are packed as vectors of bytes, words and rows,
+larger than one. Groups are packed as vectors of bytes, words and rows,
 largest first: each goes to the shard whose free capacity has the highest dot
 product with it, that is, which has room for what this group is heavy in.
 
@@ -29,9 +29,9 @@ from leaderwatch.llm.storage import stored
 OVERHEAD = 8
 MEASURES = ["size", "words", "rows"]
 #: Bytes must come out even; words and rows decide between shards that are about as full.
-WEIGHTS = np.array([1.0, 0.1, 0.1])
-#: A group over 1/SPLIT of a shard is dealt out in PIECES; over 1/LARGE it is packed first.
-SPLIT, PIECES, LARGE = 8, 64, 256
+WEIGHTS = np.array([1.0, 0.01, 0.01])
+#: A group larger than a whole shard is dealt out in PIECES; one over 1/LARGE of a shard is packed first.
+PIECES, LARGE = 64, 256
 #: Groups that one task packs.
 TASK_GROUPS = 100_000
 #: Parts of a shard in which places are numbered apart.
@@ -101,8 +101,8 @@ def sharded(docs: DataFrame, n_shards: int) -> DataFrame:
         F.regexp_count(text, F.lit(r"[^ \t-\r]+")).cast("long").alias("words"), F.xxhash64("text").alias("text_hash")), "sizes")
     totals = sized.agg(F.sum("size"), F.count("*")).first()
     split = sized.groupBy("text_hash").agg(F.sum("size").alias("held"), F.count("*").alias("n")) \
-        .filter((F.col("n") > 1) & ((F.col("held") * (SPLIT * n_shards) > (totals[0] or 0))
-                                    | (F.col("n") * (SPLIT * n_shards) > totals[1]))) \
+        .filter((F.col("n") > 1) & ((F.col("held") * n_shards > (totals[0] or 0))
+                                    | (F.col("n") * n_shards > totals[1]))) \
         .select("text_hash", F.lit(True).alias("split"))
     dealt = sized.join(stored(split, "split-groups"), "text_hash", "left").withColumn(
         "piece", F.when(F.col("split"), F.pmod(F.xxhash64("doc_id"), F.lit(PIECES)).cast("int")).otherwise(0)).drop("split")

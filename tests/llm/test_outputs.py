@@ -159,3 +159,19 @@ def test_longest_common_subsequence():
         pairs = page_text.aligned(a, b)
         assert len(pairs) == best[-1, -1] and all(a[i] == b[j] for i, j in pairs)
         assert all(p < q and r < s for (p, r), (q, s) in zip(pairs, pairs[1:]))
+
+
+def test_small_groups_of_copies_stay_together_and_shards_are_even(spark):
+    """Twelve groups of five copies fit into four shards whole; one group of 300 fits into none."""
+    texts = [f"text {i} " + "word " * (20 + i) for i in range(12)] * 5
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sharding.sharded(docs, 4).collect()
+    homes = {}
+    for row in found:
+        homes.setdefault(row.text_crc32, set()).add(row.shard)
+    assert all(len(shards) == 1 for shards in homes.values())
+    many = docs.unionByName(spark.createDataFrame([(1000 + i, "many " * 20) for i in range(300)], docs.schema))
+    held = {}
+    for row in sharding.sharded(many, 4).collect():
+        held[row.shard] = held.get(row.shard, 0) + row.size
+    assert len(held) == 4 and max(held.values()) < 1.1 * min(held.values())
