@@ -36,7 +36,8 @@ from pyspark.sql import types as T
 
 from leaderwatch.llm.storage import stored
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+#: A comment, a declaration or a tag. A tag that isn't closed before the next one is text, so no text is scanned again and again.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*+>|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>""", re.S)
 MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Elements whose content isn't markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg"}
@@ -83,7 +84,7 @@ def page_lines(page: str | None) -> list[tuple[str, int]]:
             continue
         end, name, attributes = bool(token[1]), token[2].lower(), token[3]
         if name in RAW and not end:
-            stop = re.compile(f"</{name}[^>]*>", re.I).search(page, at)
+            stop = re.compile(f"</{name}[^<>]*+>", re.I).search(page, at)
             at = stop.end() if stop else len(page)
             continue
         if name in SPACED:
@@ -106,8 +107,9 @@ def page_lines(page: str | None) -> list[tuple[str, int]]:
             if held and not starts_line:
                 close()
             skipped, depth = name, 1
-    rest = page[at:]
-    held.append(re.sub(r"<[a-zA-Z/!][^>]*\Z", "", rest))
+    # A tag that the page's end cuts off isn't text.
+    cut = re.compile("<[a-zA-Z/!]").search(page, max(at, page.rfind(">") + 1))
+    held.append(page[at : cut.start() if cut else len(page)])
     close()
     return lines
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -175,3 +176,13 @@ def test_small_groups_of_copies_stay_together_and_shards_are_even(spark):
     for row in sharding.sharded(many, 4).collect():
         held[row.shard] = held.get(row.shard, 0) + row.size
     assert len(held) == 4 and max(held.values()) < 1.1 * min(held.values())
+
+
+def test_broken_pages_are_scanned_once():
+    """A megabyte of tags without an end, with odd quotes or within a script takes well under a second each."""
+    pages = ["<a " * 350_000, "<b '\">" * 150_000, "<!" * 500_000, "<script>" + "</script " * 100_000, "<p>ok " + "<i it's " * 120_000]
+    for page in pages:
+        began = time.process_time()
+        page_text.page_lines(page)
+        assert time.process_time() - began < 2
+    assert page_text.page_lines("<p>one <a <b>two</b> three</p><i") == [("one <a two three", page_text.OTHER)]
