@@ -48,13 +48,13 @@ def read_landed(spark: SparkSession, landed: str, table: str) -> DataFrame | Non
     return df.select(*[f.name for f in SCHEMAS[table].fields])
 
 
-def run_to_end(stream: DataFrame, process, checkpoint: str) -> None:
+def run_to_end(stream: DataFrame, process, checkpoint: str, mode: str = "append") -> None:
     """Consume everything available now through ``process`` and stop.
 
     Progress is kept in ``checkpoint``; a stopped job started again resumes
     after the last committed batch.
     """
-    query = (stream.writeStream.foreachBatch(process)
+    query = (stream.writeStream.outputMode(mode).foreachBatch(process)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

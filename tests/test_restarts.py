@@ -197,3 +197,22 @@ def test_frozen_weeks_keep_their_report_and_late_rows_stand_aside(spark, tmp_pat
     report = streams.refresh_stream(spark, first, work, as_of=as_of)
     assert {(r.sap_id, str(r.week_start)) for r in report.collect()} == {(7, old), (9, new)}
     assert [r.sap_id for r in spark.read.parquet(f"{work}/late/roster").collect()] == [8]
+
+
+def test_an_observation_moves_between_weeks_and_copies_resolve_as_in_the_curated_table(spark, tmp_path):
+    """Made-up copies: a later pull moves an observation, ties differ in comments, and an older pull comes last."""
+    from build import obs_row
+    weeks = {1: "2024-01-15", 2: "2024-01-22", 3: "2024-01-22"}
+    landings = [[obs_row(1, 1, 10), obs_row(2, 1, 10), obs_row(3, 1, None)],
+                [obs_row(1, 2, 10), obs_row(2, 3, 20, comments="ab"), obs_row(2, 3, 21, comments="a")],
+                [obs_row(2, 3, 22), obs_row(3, 3, 30), obs_row(1, 1, 11)]]
+    folder = write_tables(spark, str(tmp_path / "tables"), export_pulls=[pull(n, n, "paired", w) for n, w in weeks.items()],
+                          observations=[row for rows in landings for row in rows])
+    tables, work, seen = Tables(spark, folder), str(tmp_path / "work"), []
+    for number, rows in enumerate(landings):
+        spark.createDataFrame(rows, SCHEMAS["observations"]).coalesce(1).write.parquet(str(tmp_path / f"src/{number}"))
+        counts = observer_counts.observer_weekly_counts_stream(spark, str(tmp_path / "src/*"), tables.export_pulls, work)
+        seen.append({(r.observer_employee_id, str(r.week_start), r.observations) for r in counts.collect()})
+    assert seen == [{(10, "2024-01-15", 2)}, {(10, "2024-01-22", 1), (21, "2024-01-22", 1)},
+                    {(10, "2024-01-22", 1), (21, "2024-01-22", 1), (30, "2024-01-22", 1)}]
+    assert rows_of(counts) == rows_of(activity.observer_weekly_counts(spark, folder).drop("avg_4wk"))
