@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .joins import first_by_order
+from .joins import first_by_order, left_join_keyed
 
 ATTRIBUTES = ["name", "email", "title", "direct_supervisor", "director"]
 VERSIONED = ["title", "direct_supervisor", "director"]
@@ -112,6 +112,30 @@ def attribute_history(rows: DataFrame) -> DataFrame:
                            nxt.isNull().alias("is_current"))
 
 
+def credited_observations(obs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Observations with their observer's title, supervisor and director in that week.
+
+    They come from the observer's newest roster row that isn't later than the
+    observation's week (roster_week); current_director is the newest of all. Rows are
+    looked up once per observer and week, not per observation.
+    """
+    weekly = leader_weeks(rows)
+    newest = weekly.groupBy("sap_id").agg(F.max_by("director", "week_start").alias("current_director"))
+    asked = (obs.select(F.col("observer_employee_id").alias("sap_id"), "week_start").dropna().distinct()
+             .join(newest.select("sap_id"), "sap_id", "left_semi"))
+    known = F.when(F.col("_known"), F.struct(F.col("week_start").alias("roster_week"), *VERSIONED))
+    so_far = Window.partitionBy("sap_id").orderBy("week_start")
+    held = (weekly.withColumn("_known", F.lit(True)).join(asked, ["sap_id", "week_start"], "full")
+            .withColumn("_held", F.last(known, ignorenulls=True).over(so_far))
+            .join(newest, "sap_id")
+            .select(F.struct("sap_id", "week_start").alias("_key"), "_held.*", "current_director"))
+    found = ["roster_week", *VERSIONED, "current_director"]
+    key = F.when(F.col("observer_employee_id").isNotNull(), F.struct(
+        F.col("observer_employee_id").alias("sap_id"), "week_start"))
+    return left_join_keyed(obs, held, key, F.col("_key"), found).select(
+        "obs_id", "feed", "week_start", "site_code", "observer_employee_id", *found)
+
+
 class DimensionStore:
     """A dimension table kept as immutable versions under one folder.
 

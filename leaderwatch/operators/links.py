@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .hierarchy import parent_edges
+from .joins import left_join_keyed
 
 
 def comparable(c: str) -> Column:
@@ -57,3 +58,11 @@ def suggest_links(roster: DataFrame, org: DataFrame, org_linked: DataFrame) -> D
     return leaders.join(found, "said", "left").select(
         "sap_id", F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates"), "user_id",
         F.coalesce("_contested", F.lit(False)).alias("contested"))
+
+
+def with_employee_numbers(people: DataFrame, org: DataFrame) -> DataFrame:
+    """People with sap_ids: the employee numbers linked to their user id, ignoring case, in ascending order."""
+    numbers = (org.filter("user_id is not null").groupBy(F.lower("user_id").alias("_user"))
+               .agg(F.array_sort(F.collect_set("sapid")).alias("sap_ids")))
+    joined = left_join_keyed(people, numbers, F.lower("user_id"), F.col("_user"), ["sap_ids"], "_link")
+    return joined.withColumn("sap_ids", F.coalesce("sap_ids", F.array().cast("array<bigint>")))

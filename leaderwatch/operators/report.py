@@ -125,3 +125,21 @@ def target_conflicts(target: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).cast("bigint").alias("variants"))
             .filter(F.col("rows") >= 2)
             .withColumn("conflicting", F.col("variants") > 1))
+
+
+def requirement_follow_up(report: DataFrame) -> DataFrame:
+    """Per week, target requirement and value: its leaders, and those who were compliant or made observations.
+
+    Values are compared without outer white space and in upper case; blank ones count as null.
+    """
+    def value(column: str):
+        text = F.upper(F.regexp_replace(column, r"^\s+|\s+$", ""))
+        return F.struct(F.lit(column).alias("requirement"), F.when(text != "", text).alias("value"))
+
+    did = {"compliant": F.col("leader_compliance") == 1, "paired_leaders": F.col("paired") > 0,
+           "pandemic_leaders": F.col("pandemic") > 0}
+    rows = report.select("week_start", "sap_id", *[c.alias(n) for n, c in did.items()],
+                         F.explode(F.array(*[value(c) for c in TARGET_ATTRIBUTES])).alias("_"))
+    leaders = rows.groupBy("week_start", "_.requirement", "_.value", "sap_id").agg(*[F.max(n).alias(n) for n in did])
+    return leaders.groupBy("week_start", "requirement", "value").agg(
+        F.count("sap_id").alias("leaders"), *[F.count_if(n).alias(n) for n in did])

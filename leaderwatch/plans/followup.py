@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, restatements
-from ..sources.tables import Tables
-from . import reporting
+from ..operators import cleaning, dimension, planning, report, restatements, sittings
+from ..session import work_path
+from ..sources.tables import TARGET_ATTRIBUTES, Tables
+from . import activity, checks, reporting
 from .activity import CURATED_SQL, current_observations
 
 
@@ -68,6 +69,41 @@ def reused_comments(spark: SparkSession, folder: str, curated: str | None = None
             .withColumn("share", F.col("observations") / total).filter("observations > 1"))
 
 
+def attribute_observations(spark: SparkSession, folder: str, curated: str | None = None,
+                           output: str | None = None) -> DataFrame:
+    """Each observation with the supervisor and director that its observer had at that time.
+
+    Totals by director stay right after people move. Written partitioned by week_start.
+    """
+    tables = Tables(spark, folder)
+    obs = current_observations(tables, ["site_code", "observer_employee_id"], curated)
+    rows = dimension.credited_observations(obs, checks.leader_source_rows(tables))
+    target = output or work_path(spark, "credited_observations")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("week_start").parquet(target)
+    return spark.read.schema(rows.schema).parquet(target).select(*rows.columns)
+
+
+def requirement_follow_up(spark: SparkSession, folder: str) -> DataFrame:
+    """For each target requirement and week, how many of its leaders complied and observed."""
+    return report.requirement_follow_up(reporting.compliance_report_all_weeks(spark, folder))
+
+
+def late_entry_sittings(spark: SparkSession, folder: str, gap_minutes: int = 30, curated: str | None = None) -> DataFrame:
+    """Sittings in which an observer entered observations of several days, maybe from memory."""
+    rows = current_observations(Tables(spark, folder), ["observer_employee_id", "observed_at", "site_code"], curated)
+    return sittings.late_entry_sittings(rows, gap_minutes)
+
+
+def plan_next_observations(spark: SparkSession, folder: str, curated: str | None = None) -> DataFrame:
+    """Which worker each leader should observe next week: those at their site who have waited longest."""
+    gaps = activity.observation_target_gap(spark, folder, curated)
+    newest = gaps.agg(F.max("week_start")).first()[0]
+    leaders = gaps.filter(F.col("week_start") == F.lit(newest)).select("sap_id", "expected_per_week")
+    rows = current_observations(Tables(spark, folder), [
+        "observer_employee_id", "observed_employee_id", "observed_at", "site_code"], curated)
+    return planning.plan_observations(leaders, rows)
+
+
 # ---------------------------------------------------------------- the same results in SQL
 # DuckDB statements of the same results, tables registered as views.
 
@@ -150,3 +186,49 @@ SELECT r.week_start, r.run_id, r.previous_run_id, coalesce(s.leaders, 0), coales
 FROM runs r LEFT JOIN sizes s USING (week_start, run_id) LEFT JOIN made m USING (week_start, run_id)
 LEFT JOIN moved v USING (week_start, run_id)
 """
+
+ATTRIBUTE_OBSERVATIONS_SQL = f"""
+WITH wk AS (
+  SELECT * FROM (SELECT *, row_number() OVER (
+      PARTITION BY sap_id, week_start ORDER BY run_id DESC, email ASC NULLS LAST, name ASC NULLS LAST,
+        title ASC NULLS LAST, direct_supervisor ASC NULLS LAST, director ASC NULLS LAST) AS rk
+    FROM ({checks.LEADER_SOURCE_SQL})) WHERE rk = 1),
+newest AS (SELECT sap_id, director FROM wk QUALIFY row_number() OVER (PARTITION BY sap_id ORDER BY week_start DESC) = 1)
+SELECT o.obs_id, o.feed, o.week_start, o.site_code, o.observer_employee_id, w.week_start AS roster_week,
+       w.title, w.direct_supervisor, w.director, n.director AS current_director
+FROM ({CURATED_SQL}) o ASOF LEFT JOIN wk w ON w.sap_id = o.observer_employee_id AND w.week_start <= o.week_start
+LEFT JOIN newest n ON n.sap_id = o.observer_employee_id
+"""
+
+REQUIREMENT_FOLLOW_UP_SQL = "WITH r AS (" + reporting.COMPLIANCE_REPORT_ALL_WEEKS_SQL + ")" + " UNION ALL ".join(f"""
+SELECT week_start, '{name}' AS requirement, nullif(upper(trim({name})), '') AS value, count(DISTINCT sap_id),
+       count(DISTINCT sap_id) FILTER (WHERE leader_compliance = 1), count(DISTINCT sap_id) FILTER (WHERE paired > 0),
+       count(DISTINCT sap_id) FILTER (WHERE pandemic > 0)
+FROM r GROUP BY ALL""" for name in TARGET_ATTRIBUTES)
+
+LATE_ENTRY_SITTINGS_SQL = f"""
+WITH c AS (SELECT * FROM ({CURATED_SQL}) WHERE observer_employee_id IS NOT NULL),
+starts AS (SELECT *, coalesce(submitted_at - lag(submitted_at) OVER w > INTERVAL 30 MINUTE, false) AS fresh
+           FROM c WINDOW w AS (PARTITION BY observer_employee_id ORDER BY submitted_at, obs_id)),
+numbered AS (SELECT *, sum(fresh::INT) OVER (PARTITION BY observer_employee_id ORDER BY submitted_at, obs_id) AS s FROM starts)
+SELECT observer_employee_id, min(submitted_at), max(submitted_at), count(*), count(DISTINCT observed_at::DATE) AS days,
+       count(DISTINCT site_code), min(observed_at)
+FROM numbered GROUP BY observer_employee_id, s HAVING days >= 2
+"""
+
+PLAN_NEXT_OBSERVATIONS_SQL = f"""
+WITH c AS (SELECT * FROM ({CURATED_SQL})),
+g AS (SELECT * FROM ({activity.OBSERVATION_TARGET_GAP_SQL}) QUALIFY week_start = max(week_start) OVER ()),
+seen AS (SELECT observed_employee_id AS p, max(observed_at)::DATE AS last_day,
+           arg_max(site_code, (observed_at, obs_id)) FILTER (WHERE site_code IS NOT NULL) AS site
+         FROM c WHERE observed_employee_id IS NOT NULL GROUP BY ALL),
+queue AS (SELECT *, row_number() OVER (PARTITION BY site ORDER BY last_day, p) AS turn
+          FROM seen WHERE site IS NOT NULL AND p NOT IN (SELECT sap_id FROM g)),
+homes AS (SELECT observer_employee_id AS sap_id, arg_max(site_code, (observed_at, obs_id)) AS site
+          FROM c WHERE observer_employee_id IS NOT NULL AND site_code IS NOT NULL GROUP BY ALL),
+seats AS (SELECT sap_id, site, expected_per_week AS quota,
+            sum(expected_per_week) OVER (PARTITION BY site ORDER BY sap_id) AS upto
+          FROM g JOIN homes USING (sap_id) WHERE expected_per_week >= 1)
+SELECT q.site, q.turn, q.p, q.last_day, s.sap_id
+FROM queue q JOIN seats s ON s.site = q.site AND q.turn <= s.upto AND q.turn > s.upto - s.quota
+"""

@@ -117,6 +117,21 @@ def org_name_sheet_check(spark: SparkSession, folder: str, changes: str | None =
     return names.sheet_check(both)
 
 
+def build_linked_org_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The finished org table: unique names, organisation, supervisors per level and employee numbers."""
+    tables = Tables(spark, folder)
+    people = written(named_org(tables), "named_people")
+    place = ["source_file", "row_pos"]
+    rows = (people.join(hierarchy.org_name_lookup(people, tables.org_lookup).select(*place, "organization_name"), place)
+            .join(hierarchy.flatten_hierarchy(people).drop("user_id", "level"), place))
+    table = links.with_employee_numbers(rows, tables.org_linked).select(
+        *place, "level", "user_id", "name", "name2", "supervisor_user_id", "title", "organization_name",
+        *[f"level{n}_supv" for n in range(1, hierarchy.MAX_LEVEL + 1)], "sap_ids")
+    target = output or work_path(spark, "linked_org_table")
+    table.write.mode("overwrite").parquet(target)
+    return spark.read.schema(table.schema).parquet(target)
+
+
 # ---------------------------------------------------------------- the same results in SQL
 # DuckDB statements of the same results, tables registered as views.
 
@@ -367,3 +382,13 @@ SELECT source_file, count(*) AS rows,
        count(*) FILTER (WHERE name2 IS DISTINCT FROM sheet) = 0 AS same_order
 FROM both_names GROUP BY source_file
 """
+
+BUILD_LINKED_ORG_TABLE_SQL = f"""
+SELECT n.source_file, n.row_pos, n.level, n.user_id, n.name, n.name2, n.supervisor_user_id, n.title, l.organization_name,
+       f.level1_supv, f.level2_supv, f.level3_supv, f.level4_supv, f.level5_supv, f.level6_supv, f.level7_supv,
+       f.level8_supv, f.level9_supv, coalesce(k.sap_ids, [])
+FROM ({_NAMED}) n JOIN ({ORG_NAME_LOOKUP_SQL}) l USING (source_file, row_pos)
+JOIN ({FLATTEN_ORG_HIERARCHY_SQL}) f USING (source_file, row_pos)
+LEFT JOIN (SELECT lower(user_id) AS u, list_sort(list(DISTINCT sapid)) AS sap_ids FROM org_linked
+           WHERE user_id IS NOT NULL AND sapid IS NOT NULL GROUP BY ALL) k ON k.u = lower(n.user_id)
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import work_path
 from . import activity, reporting
 from ..sources.tables import Tables, table_path
-from ..streaming import observer_counts, refresh
+from ..streaming import exports, observer_counts, refresh
 from ..streaming.landing import single_file_glob
 
 
@@ -43,6 +43,18 @@ def observer_weekly_counts_stream(spark: SparkSession, folder: str,
         work or work_path(spark, "observer_counts_stream"), base_path=folder)
 
 
+def load_exports_stream(spark: SparkSession, folder: str, work: str | None = None, source: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Load exports as they and their envelopes land; returns the register of all exports.
+
+    ``source`` is a glob of Parquet files of (path, content), by default the table
+    landed_files. Loaded rows are found under ``work`` (see ``streaming.exports``).
+    """
+    return exports.load_exports_stream(
+        spark, source or single_file_glob(table_path(folder, "landed_files")), work or work_path(spark, "loaded_exports"),
+        None if source else folder, max_files_per_trigger)
+
+
 # ---------------------------------------------------------------- the same results in SQL
 # Once all input is consumed the streams equal these batch statements (DuckDB).
 

@@ -67,6 +67,11 @@ CASES = {
     "compliance_by_org_branch": (org.compliance_by_org_branch, org.COMPLIANCE_BY_ORG_BRANCH_SQL),
     "suggest_org_links": (org.suggest_org_links, org.SUGGEST_ORG_LINKS_SQL),
     "org_name_sheet_check": (org.org_name_sheet_check, org.ORG_NAME_SHEET_CHECK_SQL),
+    "build_linked_org_table": (org.build_linked_org_table, org.BUILD_LINKED_ORG_TABLE_SQL),
+    "attribute_observations": (followup.attribute_observations, followup.ATTRIBUTE_OBSERVATIONS_SQL),
+    "requirement_follow_up": (followup.requirement_follow_up, followup.REQUIREMENT_FOLLOW_UP_SQL),
+    "late_entry_sittings": (followup.late_entry_sittings, followup.LATE_ENTRY_SITTINGS_SQL),
+    "plan_next_observations": (followup.plan_next_observations, followup.PLAN_NEXT_OBSERVATIONS_SQL),
     "week_restatements": (followup.week_restatements, followup.WEEK_RESTATEMENTS_SQL),
     "pull_completeness": (activity.pull_completeness, activity.PULL_COMPLETENESS_SQL),
     "latest_history_record": (checks.latest_history_record, checks.LATEST_HISTORY_RECORD_SQL),
