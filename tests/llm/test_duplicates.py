@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 import xxhash
@@ -9,6 +11,7 @@ from corpus import ascii_lower, documents, empty, words
 
 from leaderwatch.llm import phrase_index, repeats, simhash
 from leaderwatch.llm.components import components
+from leaderwatch.session import checkpoint_root
 
 
 def plain_fingerprint(text, shingle=3):
@@ -120,3 +123,11 @@ def test_phrases_and_near_phrases(spark):
     assert {r.doc_id for r in clean.collect()} == {2, 3, 4}
     assert phrase_index.phrase_matches(empty(spark), items).count() == 0
     assert phrase_index.contamination(docs, items.limit(0)).filter("contaminated").count() == 0
+
+
+def test_phrases_are_found_without_an_index_on_disk(spark):
+    docs, items = documents(spark), documents(spark).limit(5).withColumnRenamed("doc_id", "item_id")
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(root.iterdir())
+    assert phrase_index.contamination(docs, items).filter("contaminated").count() >= 5
+    assert set(root.iterdir()) == before
