@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.text import row_digest
 from ..sources.manifest import FEEDS, export_manifest_scan
 from ..sources.tables import SCHEMAS
 
@@ -13,11 +14,15 @@ OBS_ALL = [f.name for f in SCHEMAS["observations"].fields]
 
 
 def _volume(rows: DataFrame, columns, key: str) -> DataFrame:
-    """Per pull_id: raw rows, distinct whole rows and rows with a null key."""
-    distinct = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    """Per pull_id: raw rows, distinct whole rows and rows with a null key.
+
+    Rows are compared by their digests, so that whole rows needn't be moved.
+    """
+    distinct = (rows.groupBy("pull_id", F.col(key).isNull().alias("_null"), row_digest(rows.select(*columns)).alias("_row"))
+                .agg(F.count(F.lit(1)).alias("_n")))
     return (distinct.groupBy("pull_id")
             .agg(F.sum("_n").alias("raw_rows"), F.count(F.lit(1)).alias("distinct_rows"),
-                 F.sum(F.when(F.col(key).isNull(), F.col("_n")).otherwise(0)).alias("null_key_rows")))
+                 F.sum(F.when(F.col("_null"), F.col("_n")).otherwise(0)).alias("null_key_rows")))
 
 
 def pull_row_counts(pulls: DataFrame, roster: DataFrame, obs: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from build import obs_row, pull, roster_row, write_tables
 from leaderwatch.functions.dates import (
     instant_as_utc_wallclock, to_local_time, utc_wallclock_as_instant, week_calendar)
-from leaderwatch.functions.text import title_case
-from leaderwatch.operators import branches, hierarchy, names, quality, reconcile
+from leaderwatch.functions.text import row_digest, title_case
+from leaderwatch.operators import branches, hierarchy, names, pull_health, quality, reconcile
 from leaderwatch.plans import activity, checks, reporting
 from leaderwatch.sinks import publish
 
@@ -354,3 +354,28 @@ def test_history_of_tied_leader_rows_does_not_depend_on_their_order(spark, folde
         where = write_tables(spark, f"{folder}-{i}", export_pulls=[pull(1, 1, "compliance", "2024-01-22")], roster_export=given)
         got = checks.leader_attribute_history(spark, where).collect()
         assert [(r.title, r.direct_supervisor) for r in got] == [("B", "C")]
+
+
+def shuffle_keys(df, capsys) -> str:
+    """The columns that rows are dealt by, as the plan names them."""
+    df.explain()
+    return " ".join(line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line)
+
+
+def test_digests_are_equal_for_equal_rows_only(spark):
+    rows = [("ab", "c", ["x", "y"]), ("a", "bc", ["x", "y"]), ("ab", "c", ["xy"]), ("ab", "c", None), ("ab", "c", []),
+            ("ab", "c", [None]), ("ab", "c", [""]), (None, "ab", ["x"]), ("ab", None, ["x"]), ("", "ab", ["x"])]
+    df = spark.createDataFrame(rows * 2, "a string, b string, c array<string>")
+    groups = df.groupBy(row_digest(df)).agg(F.count("*").alias("n"), F.count_distinct(F.struct("a", "b", "c")).alias("rows"))
+    assert sorted(map(tuple, groups.select("n", "rows").collect())) == [(2, 1)] * len(rows)
+
+
+def test_pulls_are_counted_without_moving_whole_rows(spark, folder, capsys):
+    write_tables(spark, folder, export_pulls=[pull(1, 1, "paired", "2024-01-22"), pull(2, 1, "compliance", "2024-01-22")],
+                 observations=[obs_row(1, 1, 10), obs_row(1, 1, 10), obs_row(1, 1, None), obs_row(2, 1, None, comments="x")],
+                 roster_export=[roster_row(2, 10), roster_row(2, 10), roster_row(2, None, name="No id")])
+    tables = [spark.read.parquet(f"{folder}/{t}.parquet") for t in ("export_pulls", "roster_export", "observations")]
+    found = pull_health.pull_row_counts(*tables)
+    assert sorted((r.pull_id, r.raw_rows, r.distinct_rows, r.null_key_rows) for r in found.collect()) == [(1, 4, 3, 2), (2, 3, 2, 1)]
+    keys = shuffle_keys(found, capsys)
+    assert "pull_id" in keys and "comments" not in keys and "email" not in keys
