@@ -12,7 +12,7 @@ from build import obs_row, pull, roster_row, write_tables
 from leaderwatch.functions.dates import (
     instant_as_utc_wallclock, to_local_time, utc_wallclock_as_instant, week_calendar)
 from leaderwatch.functions.text import row_digest, title_case
-from leaderwatch.operators import branches, hierarchy, names, pull_health, quality, reconcile
+from leaderwatch.operators import branches, hierarchy, names, observations, pull_health, quality, reconcile
 from leaderwatch.plans import activity, checks, reporting
 from leaderwatch.sinks import publish
 
@@ -379,3 +379,13 @@ def test_pulls_are_counted_without_moving_whole_rows(spark, folder, capsys):
     assert sorted((r.pull_id, r.raw_rows, r.distinct_rows, r.null_key_rows) for r in found.collect()) == [(1, 4, 3, 2), (2, 3, 2, 1)]
     keys = shuffle_keys(found, capsys)
     assert "pull_id" in keys and "comments" not in keys and "email" not in keys
+
+
+def test_repeated_lines_are_found_without_moving_whole_rows(spark, folder, capsys):
+    write_tables(spark, folder, observations=[
+        obs_row(1, 1, 10), obs_row(1, 1, 10), obs_row(1, 2, 10), obs_row(2, 1, 10, answers=["a", None]),
+        obs_row(2, 1, 10, answers=[None, "a"]), *[obs_row(3, 1, None)] * 3])
+    found = observations.duplicate_observation_rows(spark.read.parquet(f"{folder}/observations.parquet"))
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 2), (1, 3, 3)]
+    keys = shuffle_keys(found, capsys)
+    assert "pull_id" in keys and "comments" not in keys
