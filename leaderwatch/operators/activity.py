@@ -74,18 +74,22 @@ def site_risk_summary(curated: DataFrame) -> DataFrame:
 
 
 def answer_breakdown(curated: DataFrame) -> DataFrame:
-    """Answers per (feed, question, value): elements and distinct observations."""
-    elems = (curated.select("obs_id", "feed", F.explode("answers").alias("a"))
-             .filter(F.col("a").isNotNull()))
+    """Answers per (feed, question, value): elements and distinct observations.
+
+    Each element is listed once as an answer, and each different one of an
+    observation once more for the observation. So no observation is grouped.
+    """
+    listed = F.concat(F.transform("answers", lambda a: F.struct(a.alias("a"), F.lit(False).alias("once"))),
+                      F.transform(F.array_distinct("answers"), lambda a: F.struct(a.alias("a"), F.lit(True).alias("once"))))
+    counts = (curated.select("feed", F.explode(listed).alias("e")).select("feed", "e.a", "e.once")
+              .filter(F.col("a").isNotNull()).groupBy("feed", "a")
+              .agg(F.count_if(~F.col("once")).alias("answers"), F.count_if("once").alias("observations")))
     pos = F.instr("a", ":")
-    split = elems.select(
-        "obs_id", "feed",
+    return counts.select(
+        "feed",
         F.when(pos > 0, F.substring("a", F.lit(1), pos - 1)).otherwise(F.col("a")).alias("question"),
-        F.when(pos > 0, F.substring("a", pos + 1, F.lit(1 << 30))).alias("value"))
-    per_obs = split.groupBy("feed", "question", "value", "obs_id").agg(F.count(F.lit(1)).alias("n"))
-    return (per_obs.groupBy("feed", "question", "value")
-            .agg(F.sum("n").cast("bigint").alias("answers"),
-                 F.count(F.lit(1)).alias("observations")))
+        F.when(pos > 0, F.substring("a", pos + 1, F.lit(1 << 30))).alias("value"),
+        "answers", "observations")
 
 
 def feed_window_counts(curated: DataFrame, as_of: dt.date, weeks: int = 3) -> DataFrame:

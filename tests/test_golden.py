@@ -12,6 +12,7 @@ from build import obs_row, pull, roster_row, write_tables
 from leaderwatch.functions.dates import (
     instant_as_utc_wallclock, to_local_time, utc_wallclock_as_instant, week_calendar)
 from leaderwatch.functions.text import row_digest, title_case
+from leaderwatch.operators import activity as counts
 from leaderwatch.operators import branches, hierarchy, names, observations, pull_health, quality, reconcile
 from leaderwatch.plans import activity, checks, reporting
 from leaderwatch.sinks import publish
@@ -389,3 +390,14 @@ def test_repeated_lines_are_found_without_moving_whole_rows(spark, folder, capsy
     assert sorted(map(tuple, found.collect())) == [(1, 1, 2), (1, 3, 3)]
     keys = shuffle_keys(found, capsys)
     assert "pull_id" in keys and "comments" not in keys
+
+
+def test_answers_are_counted_without_grouping_observations(spark, capsys):
+    rows = [(1, "paired", ["Q1:Safe", "Q1:Safe", "Q1", None, ":x", "Q1:"]), (2, "paired", ["Q1:Safe", "Q1:a:b"]),
+            (3, "pandemic", None), (4, "pandemic", [])]
+    found = counts.answer_breakdown(spark.createDataFrame(rows, "obs_id long, feed string, answers array<string>"))
+    assert {(r.question, r.value): (r.feed, r.answers, r.observations) for r in found.collect()} == {
+        ("Q1", "Safe"): ("paired", 3, 2), ("Q1", None): ("paired", 1, 1), ("", "x"): ("paired", 1, 1),
+        ("Q1", ""): ("paired", 1, 1), ("Q1", "a:b"): ("paired", 1, 1)}
+    keys = shuffle_keys(found, capsys)
+    assert "feed" in keys and "obs_id" not in keys
