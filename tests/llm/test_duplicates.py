@@ -131,3 +131,13 @@ def test_phrases_are_found_without_an_index_on_disk(spark):
     before = set(root.iterdir())
     assert phrase_index.contamination(docs, items).filter("contaminated").count() >= 5
     assert set(root.iterdir()) == before
+
+
+def test_clean_documents_stay_where_they_are(spark):
+    """Only the numbers of contaminated rows are sent between tasks, never texts."""
+    docs = documents(spark)
+    items = docs.filter("length(text) > 300").limit(2).withColumnRenamed("doc_id", "item_id")
+    clean = phrase_index.clean_documents(docs, items)
+    assert 0 < clean.count() < docs.count()
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
